@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.dates import hour_number
 from stayflow.operators.asof import join_as_of
+from stayflow.operators.joins import lookup
 from stayflow.operators.running import max_before, min_after, sum_before, with_running
 from stayflow.sources.scratch import materialize
 
@@ -58,9 +59,9 @@ def prices_at_booking(bookings: DataFrame, listings: DataFrame, updates: DataFra
     updated, listed = F.col("update").isNotNull(), F.col("snapshot").isNotNull()
     price = F.when(updated, F.col("update.base_price")).otherwise(F.col("snapshot.base_price"))
     origin = F.when(updated, "update").when(listed, "snapshot").otherwise("none")
+    dated = join_as_of(made, changes, "property_id", "created_at", "updated_at", into="update")
     return (
-        join_as_of(made, changes, "property_id", "created_at", "updated_at", into="update")
-        .join(snapshot, "property_id", "left")
+        lookup(dated, snapshot, ["property_id"])
         .select(
             *made.columns,
             price.alias("price_at_booking"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayflow.changes.merge import BOOKINGS, LISTINGS, REVIEWS, Merge, plan_merge, store_snapshot
 from stayflow.layers.performance import listing_activity, performance_columns
 from stayflow.layers.silver import located_listings, valid_bookings
+from stayflow.operators.joins import lookup
 from stayflow.plans.tables import PERFORMANCE
 from stayflow.session import side_by_side
 from stayflow.sources.inputs import Sources
@@ -49,7 +50,7 @@ def apply_updates(
         return
     touched = materialize(touched_listings(merges))
     inputs = (
-        merge.applied_to(target.read(merge.table.name)).join(touched, "property_id", "semi")
+        merge.applied_to(lookup(target.read(merge.table.name), touched, ["property_id"], "semi"))
         for merge in merges
     )
     untouched = target.read(CURRENT_PERFORMANCE).join(touched, "property_id", "anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A Han character or a symbol such as an emoji is a word by itself; other words are runs of letters.
 _WORD = r"[\p{IsHan}\p{So}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\p{So}]+"
 _SENTENCE_END = r"[.!?;\n。！？]+\s*"
 
 
@@ -20,6 +21,12 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def fingerprint(text: Column) -> Column:
+    """A hash that ignores case, spacing and punctuation; null if nothing else is there."""
+    essence = F.regexp_replace(F.lower(text), _BETWEEN_WORDS, "")
+    return F.when(text.rlike(_WORD), F.xxhash64(essence))
+
+
 def sentences(text: Column) -> Column:
     """The non-empty sentences, without their closing punctuation."""
     return F.array_remove(F.split(text, _SENTENCE_END), "")

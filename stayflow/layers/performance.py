@@ -64,18 +64,20 @@ def measures(revenue: Revenue = "reported") -> dict[str, Column]:
     """The published figures, from booking and review totals that are null for idle listings."""
     if revenue not in ("reported", "exact"):
         raise ValueError(f"revenue must be 'reported' or 'exact', not {revenue!r}")
-    earned = F.coalesce("true_revenue", F.lit(0)).cast(MONEY_TOTAL)
     times_counted = F.greatest("live_review_rows", F.lit(1)) if revenue == "reported" else 1
     return {
-        "booking_count": F.coalesce("booking_count", F.lit(0)),
-        "review_count": F.coalesce("review_count", F.lit(0)),
-        "live_review_rows": F.coalesce("live_review_rows", F.lit(0)),
-        "true_revenue": earned,
-        "total_revenue": (earned * times_counted).cast(MONEY_TOTAL),
+        **_zero_if_null("booking_count", "true_revenue", "review_count", "live_review_rows"),
+        "total_revenue": (F.zeroifnull("true_revenue") * times_counted).cast(MONEY_TOTAL),
         "avg_review_rating": round_measure(F.col("mean_rating"), 2),
     }
 
 
+def listing_bookings(properties: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Every row of ``properties`` with the ``booking_count`` and ``true_revenue`` of its stays."""
+    joined = properties.join(booking_totals(bookings), "property_id", "left")
+    return joined.withColumns(_zero_if_null("booking_count", "true_revenue"))
+
+
 def listing_activity(
     properties: DataFrame, bookings: DataFrame, reviews: DataFrame, revenue: Revenue = "reported"
 ) -> DataFrame:
@@ -112,3 +114,7 @@ def gold_property_performance(
         .agg(over_copies("total_revenue").alias("total_revenue"))
         .select(*per_row.columns)
     )
+
+
+def _zero_if_null(*names: str) -> dict[str, Column]:
+    return {name: F.zeroifnull(name) for name in names}

@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.layers.performance import Revenue, listing_activity, performance_columns
+from stayflow.layers.performance import (
+    Revenue,
+    listing_activity,
+    listing_bookings,
+    performance_columns,
+)
 from stayflow.layers.silver import located_listings, valid_bookings
 from stayflow.pricing.advice import advise
 from stayflow.pricing.segments import with_peer_totals
@@ -21,10 +26,18 @@ def located(sources: Sources) -> DataFrame:
     return located_listings(sources.listings, sources.destinations)
 
 
+def booked(sources: Sources) -> DataFrame:
+    """Those listings with their number of bookings and true revenue. Reviews are not needed."""
+    return listing_bookings(located(sources), valid_bookings(sources.bookings))
+
+
 def activity(sources: Sources, revenue: Revenue = "reported") -> DataFrame:
     """Those listings with their booking, revenue and rating figures."""
-    bookings = valid_bookings(sources.bookings)
-    return listing_activity(located(sources), bookings, sources.reviews, revenue)
+    bookings, listings, reviews, destinations = sources.read_all(
+        "bookings", "property_listings", "reviews", "destinations"
+    )
+    homes = located_listings(listings, destinations)
+    return listing_activity(homes, valid_bookings(bookings), reviews, revenue)
 
 
 def performance(sources: Sources, revenue: Revenue = "reported") -> DataFrame:

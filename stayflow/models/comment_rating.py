@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.exact import clamp
 from stayflow.functions.text import has_text, words
-from stayflow.layers.performance import live_reviews
 from stayflow.models.holdout import data_role, is_train
-from stayflow.operators.latest import latest_rows
+from stayflow.quality.verification import current_reviews
 from stayflow.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
@@ -29,47 +28,55 @@ def has_valid_rating() -> Column:
 
 def commented_reviews(reviews: DataFrame) -> DataFrame:
     """The latest row of each review, if it is live and has a comment."""
-    return live_reviews(latest_rows(reviews, "review_id")).where(has_text(F.col("comment")))
+    return current_reviews(reviews).where(has_text(F.col("comment")))
+
+
+def with_text_features(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``features``: the hashed words and word pairs of the whole text, scaled to length 1."""
+    worded = rows.withColumn("_words", words(F.col(text)))
+    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(worded)
+    terms = paired.withColumn("_terms", F.concat("_words", "_pairs"))
+    counted = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=2**16).transform(terms)
+    scaled = Normalizer(inputCol="_counts", outputCol="features").transform(counted)
+    return scaled.select(*rows.columns, "features")
 
 
 @dataclass(frozen=True)
 class ToneModel:
-    """A ridge regression of ratings on the words and word pairs of the whole comment."""
+    """A ridge regression of ratings on text features. Its size does not grow with the text."""
 
     mean_rating: float
     regression: LinearRegressionModel | None
 
     @classmethod
-    def fit(cls, rated: DataFrame) -> ToneModel:
-        """Learn from ``comment`` and ``rating``. With no rows, all text gets the middle rating."""
-        size, mean = rated.agg(F.count("*"), F.avg("rating")).first()
+    def fit(cls, examples: DataFrame) -> ToneModel:
+        """Learn from ``features``, ``rating`` and ``weight``; with no rows, predict the middle."""
+        weight = F.col("weight")
+        size, stars = examples.agg(F.sum(weight), F.sum(weight * F.col("rating"))).first()
         if not size:
             return cls((LOWEST_RATING + HIGHEST_RATING) / 2, None)
         regression = LinearRegression(
-            labelCol="rating", regParam=_PENALTY / size, standardization=False, maxIter=25
+            labelCol="rating",
+            weightCol="weight",
+            regParam=_PENALTY / size,
+            standardization=False,
+            maxIter=25,
+            tol=1e-4,
         )
-        return cls(mean, regression.fit(_with_features(rated, "comment")))
+        return cls(stars / size, regression.fit(examples))
 
-    def rate(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``predicted_rating``, which depends on the column ``text`` alone."""
+    def rate(self, rows: DataFrame) -> DataFrame:
+        """Replace the column ``features`` by ``predicted_rating``."""
+        kept = rows.drop("features").columns
         if self.regression is None:
-            return rows.withColumn("predicted_rating", F.lit(self.mean_rating))
+            return rows.select(*kept, F.lit(self.mean_rating).alias("predicted_rating"))
         on_scale = clamp(F.col("prediction"), LOWEST_RATING, HIGHEST_RATING)
-        predicted = self.regression.transform(_with_features(rows, text))
-        return predicted.select(*rows.columns, on_scale.alias("predicted_rating"))
+        return self.regression.transform(rows).select(*kept, on_scale.alias("predicted_rating"))
 
 
 def rate_comments(reviews: DataFrame) -> DataFrame:
     """A predicted rating for every live review with a comment, rated or not."""
     role = data_role("review_id", has_valid_rating(), "unrated")
-    rows = materialize(commented_reviews(reviews).select("review_id", role, "rating", "comment"))
-    return ToneModel.fit(rows.where(is_train())).rate(rows, "comment").drop("comment")
-
-
-def _with_features(rows: DataFrame, text: str) -> DataFrame:
-    """Hashing the terms needs no vocabulary, so nothing grows with the amount of text."""
-    worded = rows.withColumn("_words", words(F.col(text)))
-    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(worded)
-    terms = paired.withColumn("_terms", F.concat("_words", "_pairs"))
-    counted = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=2**17).transform(terms)
-    return Normalizer(inputCol="_counts", outputCol="features").transform(counted)
+    encoded = with_text_features(commented_reviews(reviews), "comment")
+    rows = materialize(encoded.select("review_id", role, "rating", "features"))
+    return ToneModel.fit(rows.where(is_train()).withColumn("weight", F.lit(1))).rate(rows)

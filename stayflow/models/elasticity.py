@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stayflow.pricing.segments import SEGMENT
 
 
-def price_elasticity(activity: DataFrame, min_listings: int = 10) -> DataFrame:
-    """The least-squares line of log(1 + bookings) on log price, from ``listing_activity``.
+def price_elasticity(booked: DataFrame, min_listings: int = 10) -> DataFrame:
+    """The least-squares line of log(1 + bookings) on log price, from ``listing_bookings``.
 
     Segments with fewer than ``min_listings`` priced listings, or only one price, are left out.
     """
@@ -17,7 +17,7 @@ def price_elasticity(activity: DataFrame, min_listings: int = 10) -> DataFrame:
     x, y = F.log(price), F.log1p(bookings)
     demand_varies = F.min(bookings) < F.max(bookings)
     return (
-        activity.where((price > 0) & F.col("property_type").isNotNull())
+        booked.where((price > 0) & F.col("property_type").isNotNull())
         .groupBy(*SEGMENT)
         .agg(
             F.count("*").alias("property_count"),

@@ -40,7 +40,7 @@ def learned_price_model(spark: SparkSession, source: str) -> DataFrame:
 
 def demand_price_elasticity(spark: SparkSession, source: str) -> DataFrame:
     """How strongly bookings respond to the listed price in each segment."""
-    return price_elasticity(views.activity(Sources(spark, source)))
+    return price_elasticity(views.booked(Sources(spark, source)))
 
 
 def dynamic_nightly_prices(

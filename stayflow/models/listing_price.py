@@ -14,12 +14,13 @@ from stayflow.models.holdout import data_role, is_train
 from stayflow.operators.joins import lookup
 from stayflow.operators.quantiles import exact_quantiles
 from stayflow.pricing.segments import SEGMENT
-from stayflow.sources.scratch import materialize_measured
+from stayflow.sources.scratch import materialize, materialize_measured
 
 SIZES = ("max_guests", "bedrooms", "bathrooms")
 
 # Training prices are pulled to within this factor of their segment's median, to tame typing errors.
 _MAX_PLAUSIBLE_RATIO = 4
+_MAX_PLAUSIBLE_SIZE = 30
 
 
 def learn_prices(listings: DataFrame) -> DataFrame:
@@ -59,17 +60,27 @@ def _with_baseline(typed: DataFrame) -> DataFrame:
 
 
 def _with_log_price(rows: DataFrame) -> DataFrame:
+    """Listings with equal attributes form one weighted example, which gives the same fit."""
+    attributes = [*SEGMENT, *SIZES]
+    centre, reach = F.log("baseline_price"), math.log(_MAX_PLAUSIBLE_RATIO)
+    label = F.when(is_train(), clamp(F.log("base_price"), centre - reach, centre + reach))
+    examples = rows.groupBy(*attributes).agg(
+        F.avg(label).alias("label"), F.count(label).alias("weight")
+    )
+    features = _features()
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**15)
+    encoded = materialize(hasher.transform(examples.withColumns(features)).drop(*features))
+    regression = LinearRegression(weightCol="weight", regParam=0.002, maxIter=25, tol=1e-4)
+    predicted = regression.fit(encoded.where(F.col("weight") > 0)).transform(encoded)
+    prices = predicted.select(*attributes, F.col("prediction").alias("log_price"))
+    return lookup(rows, prices, attributes)
+
+
+def _features() -> dict[str, Column]:
     features = {"place": F.col("destination_id").cast("string"), "kind": kind_of_home()}
     for size in SIZES:
-        bounded = clamp(F.col(size), 0, 30).cast("double")
-        features |= {
-            f"{size}_linear": bounded,
-            f"{size}_log": F.log1p(bounded),
-            f"{size}_unknown": bounded.isNull().cast("double"),
-        }
-    centre, reach = F.log("baseline_price"), math.log(_MAX_PLAUSIBLE_RATIO)
-    label = clamp(F.log("base_price"), centre - reach, centre + reach)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**16)
-    encoded = hasher.transform(rows.withColumns({**features, "label": label}))
-    regression = LinearRegression(predictionCol="log_price", regParam=0.002, maxIter=25)
-    return regression.fit(encoded.where(is_train())).transform(encoded)
+        bounded = clamp(F.col(size), 0, _MAX_PLAUSIBLE_SIZE).cast("double")
+        features[f"{size}_linear"] = bounded
+        features[f"{size}_log"] = F.log1p(bounded)
+        features[f"{size}_unknown"] = bounded.isNull().cast("double")
+    return features

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.functions.text import words
+from stayflow.functions.text import fingerprint
 from stayflow.models.comment_rating import has_valid_rating
 from stayflow.operators.joins import lookup
-from stayflow.quality.verification import verified_reviews
-from stayflow.sources.scratch import materialize_measured
+from stayflow.quality.verification import current_reviews, with_verdict
+from stayflow.sources.scratch import materialize, materialize_measured
 
 # How strongly each signal alone suggests manipulation. Signals add up as independent chances.
 SIGNAL_WEIGHTS = {
@@ -35,26 +36,21 @@ _CLUMPS = {
     "burst_at_listing": ("property_id", "day"),
     "burst_by_author": ("user_id", "day"),
 }
-# A clump counts if chance would produce it less often than this.
+# A clump counts once if chance would produce it this rarely, twice at the square of it, and so on.
 _CLUMP_ODDS = 1e-6
 _FAR_STARS, _MIN_OTHER_RATINGS = 2.0, 3
 
 
 def suspicious_reviews(reviews: DataFrame, bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """Every live review with a score from 0 to 1 and the names of the signals behind it."""
-    wording = F.array_join(words(F.col("comment")), " ")
+    traits = {
+        "wording": fingerprint(F.col("comment")),
+        "day": F.unix_date(F.to_date("created_at")).cast("bigint"),
+    }
+    described = current_reviews(reviews).withColumns(traits).drop("comment")
+    kept = ("review_id", "property_id", "user_id", "booking_id", "rating", "verdict", *traits)
     live, measured = materialize_measured(
-        verified_reviews(reviews, bookings).select(
-            "review_id",
-            "property_id",
-            "user_id",
-            "booking_id",
-            "rating",
-            "verdict",
-            F.when(wording != "", F.xxhash64(wording)).alias("wording"),
-            F.unix_date(F.to_date("created_at")).cast("bigint").alias("day"),
-        ),
-        size=F.count("*"),
+        with_verdict(described, bookings).select(*kept), size=F.count("*")
     )
     ratings = (
         live.where(has_valid_rating() & F.col("property_id").isNotNull())
@@ -65,34 +61,32 @@ def suspicious_reviews(reviews: DataFrame, bookings: DataFrame, listings: DataFr
     evidence = (
         lookup(live, homes, ["property_id"])
         .join(_clumped(live, measured["size"]), "review_id", "left")
-        .withColumns(_signals())
-    )
-    innocence = math.prod(
-        F.when(F.col(signal), 1 - weight).otherwise(1.0) for signal, weight in SIGNAL_WEIGHTS.items()
+        .withColumns({name: F.zeroifnull(raised.cast("double")) for name, raised in _signals()})
     )
+    score = 1 - math.prod((1 - weight) ** F.col(name) for name, weight in SIGNAL_WEIGHTS.items())
+    names = (F.when(F.col(name) > 0, name) for name in SIGNAL_WEIGHTS)
     return evidence.select(
         "review_id",
         "property_id",
         "user_id",
         "rating",
-        (1 - innocence).alias("suspicion_score"),
-        (1 - innocence >= SUSPICIOUS_FROM).alias("is_suspicious"),
-        F.concat_ws(",", *(F.when(F.col(name), name) for name in SIGNAL_WEIGHTS)).alias("signals"),
+        score.alias("suspicion_score"),
+        (score >= SUSPICIOUS_FROM).alias("is_suspicious"),
+        F.concat_ws(",", *names).alias("signals"),
     )
 
 
-def _signals() -> dict[str, Column]:
+def _signals() -> Iterator[tuple[str, Column]]:
+    """Each signal with whether it is raised or, for a clump, how many times it counts."""
     verdict, rating, others = F.col("verdict"), F.col("rating"), F.col("others")
     others_mean = F.when(others >= _MIN_OTHER_RATINGS, (F.col("stars") - rating) / others)
-    return {
-        **{signal: F.array_contains("clumps", signal) for signal in _CLUMPS},
-        "written_by_host": F.col("user_id") == F.col("host_id"),
-        "no_matching_stay": verdict.isin("unknown_booking", "other_property", "no_stay"),
-        "written_before_checkout": (verdict == "too_early") & F.col("day").isNotNull(),
-        "rating_off_scale": ~has_valid_rating(),
-        "rating_far_from_others": has_valid_rating() & (F.abs(rating - others_mean) >= _FAR_STARS),
-        "no_booking": verdict == "no_booking",
-    }
+    yield from ((signal, F.col(signal)) for signal in _CLUMPS)
+    yield "written_by_host", F.col("user_id") == F.col("host_id")
+    yield "no_matching_stay", verdict.isin("unknown_booking", "other_property", "no_stay")
+    yield "written_before_checkout", (verdict == "too_early") & F.col("day").isNotNull()
+    yield "rating_off_scale", ~has_valid_rating()
+    yield "rating_far_from_others", has_valid_rating() & (F.abs(rating - others_mean) >= _FAR_STARS)
+    yield "no_booking", verdict == "no_booking"
 
 
 def _clumped(live: DataFrame, size: int) -> DataFrame:
@@ -102,22 +96,34 @@ def _clumped(live: DataFrame, size: int) -> DataFrame:
     or day is overall, so stock phrases and busy resorts raise nothing. Groups are only counted;
     reviews are never compared in pairs. Companions on one booking count as one voice.
     """
-    views = (
-        F.struct(F.lit(signal).alias("signal"), F.col(who).alias("who"), F.col(what).alias("what"))
-        for signal, (who, what) in _CLUMPS.items()
-    )
+    views = (F.struct(F.col(a).alias("who"), F.col(b).alias("what")) for a, b in _CLUMPS.values())
     voice = F.xxhash64("booking_id", F.when(F.col("booking_id").isNull(), F.col("review_id")))
-    seen = live.select("review_id", voice.alias("voice"), F.inline(F.array(*views))).dropna()
+    seen = (
+        live.select("review_id", voice.alias("voice"), F.posexplode(F.array(*views)))
+        .select("review_id", "voice", F.col("pos").alias("signal"), "col.*")
+        .dropna()
+    )
     clump = ["signal", "who", "what"]
-    groups = seen.groupBy(*clump).agg((F.count_distinct("voice") - 1).alias("echoes"))
-    groups = groups.where(F.col("echoes") > 0)
-    for margin in ("who", "what"):
-        totals = seen.groupBy("signal", margin).agg(F.count("*").alias(f"{margin}_total"))
-        groups = lookup(groups, totals, ["signal", margin])
+    echoes = (F.count_distinct("voice") - 1).alias("echoes")
+    groups = materialize(seen.groupBy(*clump).agg(echoes, F.count("*").alias("reviews")))
+    flagged = seen.join(materialize(_improbable(groups, size).select(*clump, "strength")), clump)
+    return flagged.groupBy("review_id").agg(
+        *(
+            F.max(F.when(F.col("signal") == number, F.col("strength"))).alias(name)
+            for number, name in enumerate(_CLUMPS)
+        )
+    )
+
+
+def _improbable(groups: DataFrame, size: int) -> DataFrame:
+    """The groups that chance does not explain, with the ``strength`` of that evidence."""
     echoes = F.col("echoes")
+    repeated = groups.where(echoes > 0)
+    for margin in ("who", "what"):
+        totals = groups.groupBy("signal", margin).agg(F.sum("reviews").alias(f"{margin}_total"))
+        repeated = lookup(repeated, totals, ["signal", margin], "inner")
     expected = (F.col("who_total") - 1) * (F.col("what_total") / max(size, 1))
     # Minus the logarithm of the Chernoff bound on a Poisson tail.
-    surprise = echoes * F.log(echoes / expected) - (echoes - expected)
-    improbable = groups.where((echoes > expected) & (surprise > -math.log(_CLUMP_ODDS)))
-    flagged = lookup(seen, improbable.select(*clump), clump, "semi")
-    return flagged.groupBy("review_id").agg(F.collect_set("signal").alias("clumps"))
+    surprise = echoes * F.log(F.try_divide(echoes, expected)) - (echoes - expected)
+    strength = surprise / -math.log(_CLUMP_ODDS)
+    return repeated.where((echoes > expected) & (strength >= 1)).withColumn("strength", strength)

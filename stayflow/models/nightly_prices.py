@@ -115,17 +115,14 @@ def _homes(listings: DataFrame, reviews: DataFrame, destinations: DataFrame) ->
 def _sales(stays: DataFrame, homes: DataFrame) -> tuple[DataFrame, _Market]:
     """Stays summed per listing, arrival week and day of booking, with those held before then."""
     ratio = F.log(F.col("total_amount").cast("double") / nights() / F.col("listed_price"))
-    shares = (
-        F.avg(F.floor((nights() + F.pmod(F.weekday("check_in") - day - 1, F.lit(7))) / 7) / nights())
-        for day in range(7)
-    )
+    shares = (F.avg(_nights_on(weekday) / nights()) for weekday in range(7))
     keys = {
         "week": _week(F.col("check_in")),
         "month": F.month("check_in"),
         "made_on": F.to_date("created_at"),
     }
     days = (
-        stays.join(homes, "property_id")
+        lookup(stays, homes, ["property_id"], "inner")
         .groupBy("property_id", "destination_id", "rating_lead", *_named(keys))
         .agg(
             F.count("*").alias("stays"),
@@ -185,6 +182,12 @@ def _pace(held: Column, days_ahead: Column, market: _Market) -> Column:
     return F.log((held + 1) / (usual + 1))
 
 
+def _nights_on(weekday: int) -> Column:
+    """How many nights of a stay fall on a weekday, counted from Monday as 0."""
+    wait = F.pmod(weekday - F.weekday("check_in"), F.lit(7))
+    return F.ceil((nights() - wait) / 7)
+
+
 def _season(month: Column) -> Column:
     return F.zeroifnull(F.col("seasons")[month])
 

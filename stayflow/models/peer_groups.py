@@ -41,9 +41,8 @@ def learn_peer_groups(listings: DataFrame, groups: int = 8) -> DataFrame:
     tasks = math.ceil(measured["size"] / _POINTS_PER_TASK)
     points = points.repartition(tasks, *_ATTRIBUTES).sortWithinPartitions(*_ATTRIBUTES)
     points = points.withColumn("features", features)
-    model = KMeans(
-        k=groups, weightCol="count", predictionCol="segment_no", seed=1, maxIter=40, tol=0.005
-    ).fit(points)
+    k_means = KMeans(weightCol="count", predictionCol="segment_no", seed=1, maxIter=40, tol=0.005)
+    model = k_means.setK(min(groups, measured["size"])).setSolver("row").fit(points)
 
     weight = F.col("count")
     centre = F.array(*(F.sum(value * weight) / F.sum(weight) for value in coordinates))

@@ -21,14 +21,15 @@ from stayflow.sources.scratch import materialize
 
 # Imaginary members who booked nothing, so that a circle of two does not look certain.
 _PRIOR_MEMBERS = 3
-_MEMBERS_PER_BAND = 10_000
+_VOTES_PER_BAND = 20_000
 _FIRST_PAGE = 16
+_PAIR = ("user_id", "property_id")
 
 
 def booking_history(bookings: DataFrame, listings: DataFrame, before: date) -> DataFrame:
     """The distinct guests and known listings of the valid ``bookings`` made before a day."""
     made = bookings.where((F.to_date("created_at") < F.lit(before)) & F.col("user_id").isNotNull())
-    return made.join(listings, "property_id", "semi").select("user_id", "property_id").distinct()
+    return lookup(made, listings, ["property_id"], "semi").select(*_PAIR).distinct()
 
 
 def recommend(history: DataFrame, n: int = 10, hashes: int = 8) -> DataFrame:
@@ -43,11 +44,11 @@ def recommend(history: DataFrame, n: int = 10, hashes: int = 8) -> DataFrame:
     offered = (
         lookup(wanted, favourites, ["circle", "page"], "inner")
         .where(F.col("position") < depth)
-        .select("user_id", "property_id", "score")
+        .select(*_PAIR, "score")
     )
     unseen = (
         offered.unionByName(history, allowMissingColumns=True)
-        .groupBy("user_id", "property_id")
+        .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("known"))
         .where(~F.col("known"))
     )
@@ -68,16 +69,17 @@ def circles(history: DataFrame, hashes: int) -> DataFrame:
 def _ranked_favourites(history: DataFrame, members: DataFrame) -> DataFrame:
     """Every listing booked in a circle, with its score and its position from 0 in that circle."""
     votes = history.join(members, "user_id").groupBy("circle", "property_id").count()
-    sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
+    sizes = members.groupBy("circle").agg(
+        F.count("*").alias("members"), F.ceil(F.sum("booked") / _VOTES_PER_BAND).alias("bands")
+    )
     sized = materialize(lookup(votes, sizes, ["circle"]))
     # Most listings tie on few votes. A hash orders them, and cuts a large circle's ties into bands.
     draw = F.xxhash64("property_id") / 2.0**64 + 0.5
-    bands = F.ceil(F.col("members") / _MEMBERS_PER_BAND)
     ranked = with_running(
         sized,
         ["circle"],
         order=F.struct(-F.col("count"), draw, "property_id"),
-        band=F.struct(-F.col("count"), F.floor(draw * bands)),
+        band=F.struct(-F.col("count"), F.floor(draw * F.col("bands"))),
         position=sum_before(F.lit(1)),
     )
     score = F.col("count") / (F.col("members") + _PRIOR_MEMBERS)

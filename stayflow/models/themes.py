@@ -15,29 +15,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions.text import sentences, words
-from stayflow.models.comment_rating import ToneModel, commented_reviews, has_valid_rating
+from stayflow.models.comment_rating import (
+    ToneModel,
+    commented_reviews,
+    has_valid_rating,
+    with_text_features,
+)
+from stayflow.operators.joins import lookup
 from stayflow.operators.ranking import largest_first, top_k, top_k_per_group
 from stayflow.sources.scratch import materialize
 
 # Themes are made of this many most used words, which fixes the size of the model.
 VOCABULARY_SIZE = 1000
-# A sentence is praise or a complaint if its tone is this many stars from the mean rating.
-TONE_MARGIN = 0.3
+# A sentence is praise or a complaint if reviews with such wording are this many stars off the mean.
+TONE_MARGIN = 0.25
 
 _LABEL_WORDS = 4
 
 
 def listing_themes(reviews: DataFrame, listings: DataFrame, per_listing: int = 3) -> DataFrame:
     """The themes most often mentioned at each known listing, with the praise and complaints."""
-    comments = materialize(
-        commented_reviews(reviews)
-        .join(listings, "property_id", "semi")
-        .select("property_id", "rating", "comment")
+    stars = F.when(has_valid_rating(), F.col("rating"))
+    said = materialize(
+        lookup(commented_reviews(reviews), listings, ["property_id"], "semi")
+        .withColumn("sentence", F.explode(sentences(F.col("comment"))))
+        .select("property_id", "sentence", "rating")
     )
-    said = comments.select("property_id", F.explode(sentences(F.col("comment"))).alias("sentence"))
-    distinct = materialize(_with_terms(said.groupBy("sentence").count()))
-    tone = ToneModel.fit(comments.where(has_valid_rating()))
-    meanings = materialize(tone.rate(_vote(distinct, word_themes(distinct)), "sentence"))
+    distinct = said.groupBy("sentence").agg(
+        F.count("*").alias("count"), F.avg(stars).alias("rating"), F.count(stars).alias("weight")
+    )
+    distinct = materialize(with_text_features(_with_terms(distinct), "sentence"))
+    tone = ToneModel.fit(distinct.where(F.col("weight") > 0))
+    toned = tone.rate(distinct.select("sentence", "features"))
+    meanings = materialize(toned.join(_vote(distinct, word_themes(distinct)), "sentence"))
 
     lean = F.col("predicted_rating") - tone.mean_rating
     balance = F.col("praise_count") - F.col("complaint_count")

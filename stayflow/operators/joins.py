@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_lookup_key"
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to an aggregated ``table``. As in a grouping, a null key matches a null key.
+    """A join that stays parallel next to an aggregation on its keys. Null keys match each other.
 
-    When a join reuses the partitioning of an aggregation, adaptive execution can neither see the
-    aggregate's final size nor split a skewed partition, and a hot key lands on a single task.
-    Joining on the keys packed into a struct gives ``table`` a stage of its own. Spark then
-    broadcasts it if its measured size is small, and otherwise splits the hot partitions.
+    When a join shares its partitioning with an aggregation before or after it, adaptive execution
+    cannot split a skewed partition, and a hot key lands on a single task. Null-safe equality
+    partitions differently, so both sides get a stage of their own. Spark then broadcasts ``table``
+    if its measured size is small, and otherwise splits the hot partitions.
     """
-    key = F.struct(*keys)
-    packed = table.withColumn(_KEY, key).drop(*keys)
-    return rows.withColumn(_KEY, key).join(packed, _KEY, how).drop(_KEY)
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

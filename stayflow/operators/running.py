@@ -59,7 +59,8 @@ def with_running(
 
     ``order`` must be unique within a group. ``rows`` is read twice.
     """
-    slice_id = F.struct(*keys, "_band").alias("_slice")
+    # The struct lets null keys match; the hash before it gives sorting a cheap first comparison.
+    slice_id = {"_hash": F.xxhash64(*keys, "_band"), "_slice": F.struct(*keys, "_band")}
     banded = rows.withColumn("_band", band)
     summaries = banded.groupBy(*keys, "_band").agg(
         *(result.aggregate(result.value).alias(name) for name, result in results.items())
@@ -68,15 +69,16 @@ def with_running(
         result.aggregate(F.col(name)).over(_window(keys, F.col("_band"), result.span)).alias(name)
         for name, result in results.items()
     )
-    carried = summaries.select(slice_id, F.struct(*across).alias("_across"))
+    carried = summaries.withColumns(slice_id).select(*slice_id, F.struct(*across).alias("_across"))
     combined = (
         result.combine(
             F.col(f"_across.{name}"),
-            result.aggregate(result.value).over(_window(["_slice"], order, result.span)),
+            result.aggregate(result.value).over(_window(list(slice_id), order, result.span)),
         ).alias(name)
         for name, result in results.items()
     )
-    return banded.select("*", slice_id).join(carried, "_slice").select(*rows.columns, *combined)
+    sliced = banded.withColumns(slice_id).join(carried, list(slice_id))
+    return sliced.select(*rows.columns, *combined)
 
 
 def _window(keys: Sequence[str], order: Column, span: str) -> WindowSpec:

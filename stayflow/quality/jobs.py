@@ -82,7 +82,8 @@ def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
 def review_verification(spark: SparkSession, source: str) -> DataFrame:
     """Whether each live review was written by the booking guest after staying at that listing."""
     sources = Sources(spark, source)
-    verified = verification.verified_reviews(sources.reviews, sources.bookings)
+    reviews = verification.current_reviews(sources.reviews)
+    verified = verification.with_verdict(reviews, sources.bookings)
     return verified.select("review_id", "property_id", "booking_id", "verdict")
 
 

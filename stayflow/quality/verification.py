@@ -11,8 +11,13 @@ from stayflow.operators.latest import latest_rows
 from stayflow.stays.selection import is_stay
 
 
-def verified_reviews(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The latest row of each live review with a ``verdict``: the first check it fails, if any."""
+def current_reviews(reviews: DataFrame) -> DataFrame:
+    """The latest row of each review, if it is live."""
+    return live_reviews(latest_rows(reviews, "review_id"))
+
+
+def with_verdict(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Add ``verdict``: the first check against its booking's latest row that a review fails."""
     booked = latest_rows(bookings, "booking_id").select(
         "booking_id",
         F.struct("property_id", "user_id", "check_out", is_stay().alias("is_stay")).alias("booked"),
@@ -26,7 +31,6 @@ def verified_reviews(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
         "too_early": F.to_date("created_at") >= F.col("booked.check_out"),
     }
     failures = (F.when(~passes.eqNullSafe(True), name) for name, passes in checks.items())
-    current = live_reviews(latest_rows(reviews, "review_id"))
-    return lookup(current, booked, ["booking_id"]).select(
+    return lookup(reviews, booked, ["booking_id"]).select(
         *reviews.columns, F.coalesce(*failures, F.lit("verified")).alias("verdict")
     )

@@ -96,12 +96,12 @@ def property_true_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 def top_properties_per_destination(spark: SparkSession, source: str) -> DataFrame:
     """The 20 top earners of every destination, with their share of its revenue."""
-    return revenue.top_earners_per_destination(views.activity(Sources(spark, source)))
+    return revenue.top_earners_per_destination(views.booked(Sources(spark, source)))
 
 
 def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
     """All listings ranked by revenue, with the running share of the total."""
-    return revenue.revenue_concentration(views.activity(Sources(spark, source)))
+    return revenue.revenue_concentration(views.booked(Sources(spark, source)))
 
 
 def host_portfolios(spark: SparkSession, source: str) -> DataFrame:

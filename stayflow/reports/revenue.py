@@ -1,6 +1,6 @@
 """Revenue as the plain sum of bookings: per listing, per destination and across the market.
 
-The input is ``listing_activity``, whose ``true_revenue`` does not depend on reviews.
+The input is listings with their ``true_revenue``, which does not depend on reviews.
 """
 
 from __future__ import annotations

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.session import side_by_side
 from stayflow.sources import schemas
 from stayflow.sources.files import Folder
 
@@ -51,7 +51,11 @@ class Sources:
     def read(self, table: str) -> DataFrame:
         """A table's declared columns, in their declared types. Further columns are ignored."""
         raw = self._raw(table)
-        return raw.select(*_declared_columns(table, raw))
+        return raw.selectExpr(*_declared_columns(table, raw))
+
+    def read_all(self, *tables: str) -> list[DataFrame]:
+        """Several tables, whose files are listed and checked at the same time."""
+        return side_by_side(self.spark, self.read, tables)
 
     def stream(self, table: str, **options: str | int) -> DataFrame:
         """The same columns as a stream. ``options`` go to the reader: ``maxFilesPerTrigger=8``."""
@@ -62,7 +66,7 @@ class Sources:
         else:
             # Unlike a plain path, a glob may name a single file as well as a folder.
             arriving = reader.schema(raw.schema).parquet(f"{self.location}/{{{table}.parquet}}")
-        return arriving.select(*_declared_columns(table, raw))
+        return arriving.selectExpr(*_declared_columns(table, raw))
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped for other rows, as for a what-if."""
@@ -99,12 +103,12 @@ class Sources:
         raise SourceError(f"source table {table} does not exist at {address}")
 
 
-def _declared_columns(table: str, raw: DataFrame) -> list[Column | str]:
+def _declared_columns(table: str, raw: DataFrame) -> list[str]:
     found = {name.lower(): kind for name, kind in raw.dtypes}
     declared = schemas.TABLES[table]
     if missing := [name for name in declared if name not in found]:
         raise SourceError(f"source table {table} lacks the columns {', '.join(missing)}")
     return [
-        name if found[name] == kind else F.col(name).cast(kind).alias(name)
+        name if found[name] == kind else f"CAST({name} AS {kind}) AS {name}"
         for name, kind in declared.items()
     ]

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stayflow.session import is_local
 from stayflow.sources.files import Folder
 
 _application_folders: WeakKeyDictionary = WeakKeyDictionary()
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if folder := configured or spark.sparkContext.getCheckpointDir():
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark.sparkContext.master):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -39,8 +39,8 @@ def monthly_destination_revenue(stays: DataFrame, listings: DataFrame) -> DataFr
 def realized_rates(stays: DataFrame, listings: DataFrame) -> DataFrame:
     """Per segment, the nightly rates that guests paid, and their ratio to the listed prices."""
     amount, price = F.col("total_amount"), F.col("base_price")
-    priced = listings.where((price > 0) & F.col("property_type").isNotNull())
-    sold = stays.where(amount > 0).join(priced.select("property_id", *SEGMENT, price), "property_id")
+    priced = listings.where(price > 0).select("property_id", *SEGMENT, price).dropna()
+    sold = stays.where(amount > 0).join(priced, "property_id")
     percents = {"p25_rate": 25, "median_rate": 50, "p75_rate": 75}
     sums = {"stay_count": F.lit(1), "paid": amount, "nights": nights(), "listed": nights() * price}
     paid = F.col("paid").cast("double")

@@ -31,7 +31,9 @@ def deliver(folder: str | Path, table: str, rows: Iterable[dict]) -> None:
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in schemas.TABLES[table].items())
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / f"{uuid4().hex}.parquet")
+    # Spark skips names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / "_incoming")
+    (path / "_incoming").rename(path / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder: str | Path, **tables: Iterable[dict]) -> str:
