@@ -73,26 +73,38 @@ QUALIFY row_number() OVER (
     ORDER BY {newest_first("u.updated_at u.received_at u.base_price")}) = 1
 """
 
-CURRENT_PERFORMANCE = f"""
-WITH merged_bookings AS ({MERGED_BOOKINGS}), merged_reviews AS ({MERGED_REVIEWS}),
-     merged_listings AS ({MERGED_LISTINGS})
-FROM (WITH bookings AS (FROM merged_bookings), reviews AS (FROM merged_reviews),
-           property_listings AS (FROM merged_listings)
-      FROM ({PROPERTY_PERFORMANCE}))
-"""
 
-CHANGED_ADVICE = f"""
-WITH merged_listings AS ({MERGED_LISTINGS}), earlier AS ({PRICING_ADVICE}),
-     later AS (WITH property_listings AS (FROM merged_listings) FROM ({PRICING_ADVICE}))
+def reading(query: str, **tables: str) -> str:
+    """SQL that runs ``query`` with some source tables replaced by the rows of other queries."""
+    stand_ins = ", ".join(f"other_{name} AS ({rows})" for name, rows in tables.items())
+    renamed = ", ".join(f"{name} AS (FROM other_{name})" for name in tables)
+    return f"WITH {stand_ins} FROM (WITH {renamed} FROM ({query}))"
+
+
+def changed_advice(**tables: str) -> str:
+    """SQL for the listings whose advice differs when some source tables are replaced."""
+    return f"""
 SELECT property_id,
        CASE WHEN earlier.label IS NULL THEN 'added' WHEN later.label IS NULL THEN 'removed'
             ELSE 'relabelled' END AS change_kind,
        earlier.actual_price AS old_actual_price, later.actual_price AS new_actual_price,
        earlier.proposal AS old_predicted_price, later.proposal AS new_predicted_price,
        earlier.label AS old_recommendation, later.label AS new_recommendation
-FROM earlier FULL JOIN later USING (property_id) WHERE earlier.label IS DISTINCT FROM later.label
+FROM ({PRICING_ADVICE}) AS earlier
+FULL JOIN ({reading(PRICING_ADVICE, **tables)}) AS later USING (property_id)
+WHERE earlier.label IS DISTINCT FROM later.label
 """
 
+
+CURRENT_PERFORMANCE = reading(
+    PROPERTY_PERFORMANCE,
+    bookings=MERGED_BOOKINGS,
+    reviews=MERGED_REVIEWS,
+    property_listings=MERGED_LISTINGS,
+)
+
+CHANGED_ADVICE = changed_advice(property_listings=MERGED_LISTINGS)
+
 BACKFILLED_MONTHS = """
 SELECT date_trunc('month', check_in)::DATE AS check_in_month, count(*) AS row_count,
        count(received_at) AS added_rows, sum(check_out - check_in)::BIGINT AS nights,

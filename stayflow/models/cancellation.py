@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.functions.dates import lead_days, nights
+from stayflow.functions.dates import lead_days, month_start, nights
+from stayflow.functions.exact import money_sum_or_zero
 from stayflow.models.holdout import data_role, is_train
-from stayflow.models.listing_price import kind_of_home
 from stayflow.operators.ranking import largest_first, top_k
+from stayflow.quality.cleaning import kind_of_home
 from stayflow.sources.scratch import materialize_measured
 from stayflow.stays.selection import is_cancelled
 
@@ -19,13 +20,14 @@ _QUANTITIES = ("lead_days", "nights", "guests_count", "total_amount", "base_pric
 _KINDS = 20
 
 
-def cancellation_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame:
+def with_cancellation_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame:
     """A probability for every reservation at a known listing, by logistic regression.
 
     Only completed and cancelled bookings have an outcome to learn from; the rest are ``open``.
     """
     outcome = F.when(F.col("status").isin("cancelled", "completed"), is_cancelled())
-    homes = listings.select("property_id", kind_of_home().alias("kind"), "base_price")
+    kind = kind_of_home().alias("kind")
+    homes = listings.select("property_id", "destination_id", kind, "base_price")
     rows, train = materialize_measured(
         reservations.join(homes, "property_id")
         .withColumns({"lead_days": lead_days(), "nights": nights()})
@@ -33,6 +35,8 @@ def cancellation_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame
             "booking_id",
             data_role("booking_id", outcome.isNotNull(), "open"),
             outcome.alias("was_cancelled"),
+            "destination_id",
+            "check_in",
             "kind",
             *_QUANTITIES,
         ),
@@ -44,8 +48,23 @@ def cancellation_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame
     else:
         # With one outcome or none there is nothing to tell apart: use the smoothed share.
         probability = F.lit((train["cancelled"] + 1) / (train["size"] + 2))
-    return rows.select(
-        "booking_id", "data_role", "was_cancelled", probability.alias("cancel_probability")
+    return rows.withColumn("cancel_probability", probability)
+
+
+def revenue_at_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per destination and arrival month, the open bookings' amount and what will likely be lost."""
+    amount = F.col("total_amount")
+    lost = F.sum(amount * F.col("cancel_probability"))
+    return (
+        with_cancellation_risk(reservations, listings)
+        .where(F.col("data_role") == "open")
+        .groupBy("destination_id", month_start("check_in").alias("check_in_month"))
+        .agg(
+            F.count("*").alias("open_bookings"),
+            money_sum_or_zero(amount).alias("open_amount"),
+            F.sum("cancel_probability").alias("expected_cancellations"),
+            F.zeroifnull(lost).alias("expected_loss"),
+        )
     )
 
 

@@ -6,26 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.exact import clamp
 from stayflow.functions.text import has_text, words
 from stayflow.models.holdout import data_role, is_train
-from stayflow.quality.verification import current_reviews
+from stayflow.quality.cleaning import RATING_SCALE, current_reviews, has_valid_rating
 from stayflow.sources.scratch import materialize
 
-LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
-
 # The ridge penalty, in reviews: its pull on a term fades as the training set grows.
 _PENALTY = 2.0
 
 
-def has_valid_rating() -> Column:
-    """Whether a review's rating lies on the scale."""
-    return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
-
-
 def commented_reviews(reviews: DataFrame) -> DataFrame:
     """The latest row of each review, if it is live and has a comment."""
     return current_reviews(reviews).where(has_text(F.col("comment")))
@@ -54,7 +47,7 @@ class ToneModel:
         weight = F.col("weight")
         size, stars = examples.agg(F.sum(weight), F.sum(weight * F.col("rating"))).first()
         if not size:
-            return cls((LOWEST_RATING + HIGHEST_RATING) / 2, None)
+            return cls(sum(RATING_SCALE) / 2, None)
         regression = LinearRegression(
             labelCol="rating",
             weightCol="weight",
@@ -70,7 +63,7 @@ class ToneModel:
         kept = rows.drop("features").columns
         if self.regression is None:
             return rows.select(*kept, F.lit(self.mean_rating).alias("predicted_rating"))
-        on_scale = clamp(F.col("prediction"), LOWEST_RATING, HIGHEST_RATING)
+        on_scale = clamp(F.col("prediction"), *RATING_SCALE)
         return self.regression.transform(rows).select(*kept, on_scale.alias("predicted_rating"))
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.layers import views
 from stayflow.layers.silver import valid_bookings
-from stayflow.models import manipulation, recommendations
+from stayflow.models import cancellation, manipulation, recommendations
 from stayflow.models.arrivals import forecast_arrivals
-from stayflow.models.cancellation import cancellation_risk
 from stayflow.models.comment_rating import rate_comments
 from stayflow.models.elasticity import price_elasticity
 from stayflow.models.listing_price import learn_prices
@@ -55,7 +54,14 @@ def dynamic_nightly_prices(
 def cancellation_risk_model(spark: SparkSession, source: str) -> DataFrame:
     """The probability that each booking is cancelled, to discount the revenue on the books."""
     sources = Sources(spark, source)
-    return cancellation_risk(reservations(sources.bookings), sources.listings)
+    scored = cancellation.with_cancellation_risk(reservations(sources.bookings), sources.listings)
+    return scored.select("booking_id", "data_role", "was_cancelled", "cancel_probability")
+
+
+def revenue_at_risk(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each destination's open bookings is expected to be cancelled, month by month."""
+    sources = Sources(spark, source)
+    return cancellation.revenue_at_risk(reservations(sources.bookings), sources.listings)
 
 
 def destination_demand_forecast(

@@ -14,6 +14,7 @@ from stayflow.models.holdout import data_role, is_train
 from stayflow.operators.joins import lookup
 from stayflow.operators.quantiles import exact_quantiles
 from stayflow.pricing.segments import SEGMENT
+from stayflow.quality.cleaning import kind_of_home
 from stayflow.sources.scratch import materialize, materialize_measured
 
 SIZES = ("max_guests", "bedrooms", "bathrooms")
@@ -46,11 +47,6 @@ def learn_prices(listings: DataFrame) -> DataFrame:
     )
 
 
-def kind_of_home() -> Column:
-    """The property type with odd spellings folded together."""
-    return F.lower(F.trim("property_type"))
-
-
 def _with_baseline(typed: DataFrame) -> DataFrame:
     train, price = typed.where(is_train()), F.col("base_price")
     by_segment = exact_quantiles(train, SEGMENT, price, {"median": 50})

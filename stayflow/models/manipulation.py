@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.text import fingerprint
-from stayflow.models.comment_rating import has_valid_rating
 from stayflow.operators.joins import lookup
-from stayflow.quality.verification import current_reviews, with_verdict
+from stayflow.quality.cleaning import current_reviews, has_valid_rating
+from stayflow.quality.verification import with_verdict
 from stayflow.sources.scratch import materialize, materialize_measured
 
 # How strongly each signal alone suggests manipulation. Signals add up as independent chances.

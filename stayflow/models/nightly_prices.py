@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from stayflow.functions.dates import lead_days, nights
 from stayflow.functions.exact import MONEY, clamp
 from stayflow.layers.performance import live_reviews
-from stayflow.models.comment_rating import has_valid_rating
 from stayflow.operators.joins import lookup
 from stayflow.pricing.segments import SEGMENT
+from stayflow.quality.cleaning import has_valid_rating
 from stayflow.sources.scratch import materialize, materialize_measured
 
 # Imaginary average stays and reviews that keep thin evidence from moving a price far.

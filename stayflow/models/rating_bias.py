@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.layers.performance import live_reviews
-from stayflow.models.comment_rating import has_valid_rating
 from stayflow.operators.joins import lookup
+from stayflow.quality.cleaning import has_valid_rating
 from stayflow.sources.scratch import materialize, materialize_measured
 
 _MAX_STEPS = 200

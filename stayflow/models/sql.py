@@ -35,6 +35,13 @@ SELECT booking_id,
 FROM ({RESERVATIONS}) SEMI JOIN property_listings USING (property_id)
 """
 
+OPEN_BOOKINGS = f"""
+SELECT destination_id, check_in_month, count(*) AS open_bookings,
+       coalesce(sum(total_amount), 0) AS open_amount
+FROM ({RESERVATIONS}) JOIN property_listings USING (property_id)
+WHERE (status IN ('cancelled', 'completed')) IS NOT TRUE GROUP BY 1, 2
+"""
+
 COMMENTED_REVIEWS = f"""
 SELECT review_id,
        CASE WHEN (rating BETWEEN 1 AND 5) IS NOT TRUE THEN 'unrated'

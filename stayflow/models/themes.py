@@ -15,14 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions.text import sentences, words
-from stayflow.models.comment_rating import (
-    ToneModel,
-    commented_reviews,
-    has_valid_rating,
-    with_text_features,
-)
+from stayflow.models.comment_rating import ToneModel, commented_reviews, with_text_features
 from stayflow.operators.joins import lookup
 from stayflow.operators.ranking import largest_first, top_k, top_k_per_group
+from stayflow.quality.cleaning import has_valid_rating
 from stayflow.sources.scratch import materialize
 
 # Themes are made of this many most used words, which fixes the size of the model.

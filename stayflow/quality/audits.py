@@ -1,10 +1,14 @@
-"""Audits that work on any table: column profiles, repeated keys and broken foreign keys."""
+"""Audits that work on any table: column profiles, repeated keys, broken links and delays."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.operators.quantiles import exact_quantiles
+
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls and exact distinct values, and for text the blanks and the longest.
@@ -52,6 +56,23 @@ def foreign_key_health(child: DataFrame, parent: DataFrame, key: str) -> DataFra
     )
 
 
+def delivery_lag(updates: DataFrame, keys: Sequence[str], late_hours: int = 72) -> DataFrame:
+    """Per ``keys`` and day of arrival, the whole minutes from ``updated_at`` to ``received_at``."""
+    minutes = F.timestamp_diff("MINUTE", "updated_at", "received_at")
+    counted = {
+        "row_count": F.lit(True),
+        "undated_rows": minutes.isNull(),
+        "late_rows": minutes > late_hours * 60,
+    }
+    return exact_quantiles(
+        updates.withColumn("received_on", F.to_date("received_at")),
+        [*keys, "received_on"],
+        minutes.cast("double"),
+        {"median_minutes": 50, "p95_minutes": 95, "max_minutes": 100},
+        sums={name: F.when(applies, 1).otherwise(0) for name, applies in counted.items()},
+    )
+
+
 def _profile(name: str, is_text: bool) -> Column:
     value = F.col(name)
     blanks = F.count_if(F.trim(value) == "") if is_text else F.lit(None)

@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow.changes.notifications import changed_advice
+from stayflow.layers import views
+from stayflow.operators.latest import RECENCY
 from stayflow.plans.tables import OWNERSHIP
-from stayflow.quality import audits, booking_rules, relistings, verification
+from stayflow.quality import audits, booking_rules, cleaning, relistings, verification
 from stayflow.sources import schemas
 from stayflow.sources.inputs import Sources
 from stayflow.sources.target import Target
@@ -82,7 +85,7 @@ def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
 def review_verification(spark: SparkSession, source: str) -> DataFrame:
     """Whether each live review was written by the booking guest after staying at that listing."""
     sources = Sources(spark, source)
-    reviews = verification.current_reviews(sources.reviews)
+    reviews = cleaning.current_reviews(sources.reviews)
     verified = verification.with_verdict(reviews, sources.bookings)
     return verified.select("review_id", "property_id", "booking_id", "verdict")
 
@@ -92,6 +95,19 @@ def relisted_home_groups(spark: SparkSession, source: str) -> DataFrame:
     return relistings.relisted_home_groups(Sources(spark, source).listings)
 
 
+def advice_after_cleaning(spark: SparkSession, source: str) -> DataFrame:
+    """The listings whose pricing advice rests on repeats, cancellations or typing errors."""
+    raw = Sources(spark, source)
+    return changed_advice(views.advice(raw), views.advice(cleaning.cleaned(raw)))
+
+
+def update_delivery_lag(spark: SparkSession, source: str) -> DataFrame:
+    """Per update table and day, how long after a change its row arrived."""
+    sources = Sources(spark, source)
+    times = {table: sources.read(table).select(*RECENCY) for table in schemas.UPDATES}
+    return audits.delivery_lag(_labelled("table_name", times), ["table_name"])
+
+
 def _labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     labelled = (rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items())
     return reduce(DataFrame.union, labelled)

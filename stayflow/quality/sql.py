@@ -1,9 +1,10 @@
 """The data-quality jobs stated in DuckDB SQL, for cross-checking on small data."""
 
+from stayflow.changes.sql import changed_advice
 from stayflow.layers.sql import SILVER_PROPERTIES
 from stayflow.pricing.sql import HAS_POSITION, METRES_APART
-from stayflow.sources.schemas import SNAPSHOTS
-from stayflow.stays.sql import LATEST_BOOKINGS, LATEST_REVIEWS
+from stayflow.sources.schemas import SNAPSHOTS, UPDATES
+from stayflow.stays.sql import LATEST_BOOKINGS, LATEST_REVIEWS, STAYS
 
 _IS_LISTED = "coalesce(property_id IN (SELECT property_id FROM property_listings), false)"
 
@@ -126,3 +127,23 @@ links(here, there) AS (
 )
 SELECT property_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY 1
 """
+
+ADVICE_AFTER_CLEANING = changed_advice(
+    bookings=STAYS,
+    reviews=f"""SELECT * REPLACE (if(rating BETWEEN 1 AND 5, rating, NULL) AS rating)
+                FROM ({LATEST_REVIEWS})""",
+    property_listings="""SELECT * REPLACE (nullif(lower(trim(property_type)), '') AS property_type,
+                                           if(base_price > 0, base_price, NULL) AS base_price)
+                         FROM property_listings""",
+)
+
+DELIVERY_LAG = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, received_at::DATE AS received_on,
+       median(waited) AS median_minutes, quantile_cont(waited, 0.95) AS p95_minutes,
+       max(waited) AS max_minutes, count(*) AS row_count, count(*) - count(waited) AS undated_rows,
+       count(*) FILTER (waited > 72 * 60) AS late_rows
+FROM (SELECT *, trunc(epoch(received_at - updated_at) / 60) AS waited FROM {table}) GROUP BY 2
+"""
+    for table in UPDATES
+)

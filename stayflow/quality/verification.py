@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.layers.performance import live_reviews
 from stayflow.operators.joins import lookup
 from stayflow.operators.latest import latest_rows
 from stayflow.stays.selection import is_stay
 
 
-def current_reviews(reviews: DataFrame) -> DataFrame:
-    """The latest row of each review, if it is live."""
-    return live_reviews(latest_rows(reviews, "review_id"))
-
-
 def with_verdict(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
     """Add ``verdict``: the first check against its booking's latest row that a review fails."""
     booked = latest_rows(bookings, "booking_id").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -13,8 +14,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store, reached through Hadoop."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -48,7 +48,7 @@ class Folder:
         number = self._last_number()
         if not number:
             return None
-        stream = self._fs.open(self._child(f"{number:09d}.json"))
+        stream = self._fs.open(self._record(number))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -62,13 +62,23 @@ class Folder:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        final = self._child(f"{self._last_number() + 1:09d}.json")
+        final = self._record(self._last_number() + 1)
         if not self._fs.rename(draft, final):
             raise OSError(f"could not publish {final.toString()}; is another writer running?")
 
     def _last_number(self) -> int:
-        stems = (name.removesuffix(".json") for name in self.names() if name.endswith(".json"))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        """Records are numbered without gaps, so bisection finds the last without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._fs.exists(self._record(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _record(self, number: int) -> Any:
+        return self._child(f"{number:09d}.json")
 
     def _child(self, name: str) -> Any:
         return self._new_path(self._path, name)

@@ -12,6 +12,11 @@ from stayflow.sources.files import Folder
 
 CATALOG_PREFIX = "catalog:"
 
+# A backlog is taken in slices, so that a failure repeats only one of them.
+_BATCH_LIMIT = {"maxBytesPerTrigger": 100 * 2**30}
+# By default Spark silently skips a new file that is dated a week before the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 class SourceError(ValueError):
     """A raw table, or one of its declared columns, is missing."""
@@ -57,9 +62,10 @@ class Sources:
         """Several tables, whose files are listed and checked at the same time."""
         return side_by_side(self.spark, self.read, tables)
 
-    def stream(self, table: str, **options: str | int) -> DataFrame:
-        """The same columns as a stream. ``options`` go to the reader: ``maxFilesPerTrigger=8``."""
+    def stream(self, table: str, **batch_limit: int) -> DataFrame:
+        """The same columns as a stream, optionally with a limit like ``maxFilesPerTrigger=8``."""
         raw = self._raw(table)
+        options = {"maxFileAge": _ANY_FILE_AGE, **(batch_limit or _BATCH_LIMIT)}
         reader = self.spark.readStream.options(**options)
         if self._in_catalog:
             arriving = reader.table(self._address(table))

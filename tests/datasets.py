@@ -207,8 +207,7 @@ class _MessyRows:
         )
 
     def with_nulls(self, **row) -> dict:
-        key, *others = row
-        return {key: row[key]} | {n: row[n] if self.random.random() > 0.08 else None for n in others}
+        return row | {name: None for name in list(row)[1:] if self.random.random() <= 0.08}
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         doubled = rows + self.random.sample(rows, len(rows) // 10)

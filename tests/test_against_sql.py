@@ -17,7 +17,7 @@ from stayflow.stays import jobs as stays
 from stayflow.stays import sql as stays_sql
 from stayflow.streaming import jobs as streaming
 from stayflow.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, database
 
 ORDERED = {
     reports.top_properties_by_revenue: reports_sql.TOP_PROPERTIES_BY_REVENUE,
@@ -66,6 +66,8 @@ EXPECTED = {
     quality.orphan_reference_audit: quality_sql.FOREIGN_KEY_HEALTH,
     quality.review_verification: quality_sql.REVIEW_VERDICTS,
     quality.relisted_home_groups: quality_sql.RELISTED_HOME_GROUPS,
+    quality.advice_after_cleaning: quality_sql.ADVICE_AFTER_CLEANING,
+    quality.update_delivery_lag: quality_sql.DELIVERY_LAG,
     stays.overlapping_stays: stays_sql.OVERLAPPING_STAYS,
     stays.property_monthly_occupancy: stays_sql.MONTHLY_OCCUPANCY,
     stays.vacancy_gaps: stays_sql.VACANCY_GAPS,
@@ -95,3 +97,8 @@ EXPECTED = {
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, source, job):
     assert_matches_sql(job(spark, source), EXPECTED[job], source, ordered=job in ORDERED)
+
+
+def test_the_messy_tables_give_every_job_something_to_find(messy):
+    connection = database(messy)
+    assert all(connection.sql(query).fetchall() for query in EXPECTED.values())

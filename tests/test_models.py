@@ -141,6 +141,23 @@ def test_cancellation_risk_is_sharp_and_calibrated(spark, sample):
     assert risk.mean() == pytest.approx(cancelled.mean(), abs=0.03)
 
 
+def test_revenue_at_risk_covers_the_open_bookings(spark, odd_source):
+    result = jobs.revenue_at_risk(spark, odd_source).drop("expected_cancellations", "expected_loss")
+    assert_matches_sql(result, sql.OPEN_BOOKINGS, odd_source)
+
+
+def test_revenue_at_risk_follows_the_share_that_was_cancelled(spark, tmp_path):
+    statuses = ["cancelled"] * 25 + ["completed"] * 75 + ["confirmed"] * 10
+    stay = (1, date(2025, 8, 1), date(2025, 8, 3), 200)
+    bookings = records(
+        "booking_id status property_id check_in check_out total_amount",
+        *((number, status, *stay) for number, status in enumerate(statuses)),
+    )
+    source = write_tables(tmp_path, property_listings=[{"property_id": 1}], bookings=bookings)
+    (month,) = jobs.revenue_at_risk(spark, source).collect()
+    assert month[-2:] == pytest.approx((2.5, 500), rel=1e-3)
+
+
 def test_forecast_covers_every_destination(spark, odd_source):
     result = jobs.destination_demand_forecast(spark, odd_source)
     assert_matches_sql(result.drop("forecast_arrivals"), sql.WEEKLY_ARRIVALS, odd_source)
@@ -209,9 +226,9 @@ def test_recommendations_beat_the_most_popular_listings(spark, sample):
         jobs.guest_recommendations(spark, sample),
         f"""WITH pairs AS ({sql.GUEST_LISTING_PAIRS}), history AS (FROM pairs WHERE is_history),
             held_out AS (FROM pairs WHERE NOT is_history),
+            tested AS (SELECT DISTINCT user_id FROM history SEMI JOIN held_out USING (user_id)),
             popular AS (
-                FROM (FROM (SELECT DISTINCT user_id FROM history SEMI JOIN held_out USING (user_id)),
-                           (SELECT property_id, count(*) AS guests FROM history GROUP BY 1))
+                FROM (FROM tested, (SELECT property_id, count(*) AS guests FROM history GROUP BY 1))
                 ANTI JOIN history USING (user_id, property_id)
                 QUALIFY rank() OVER (PARTITION BY user_id ORDER BY guests DESC, property_id) <= 10)
             SELECT (SELECT count(DISTINCT user_id) FROM result NATURAL JOIN held_out),
@@ -351,7 +368,7 @@ def test_nightly_prices_recover_season_weekend_and_rating(spark, tmp_path):
         ),
         reviews=records(
             "review_id property_id rating is_deleted created_at",
-            *((n, n % 20, 5 if n % 20 < 10 else 3, False, datetime(2024, 1, 1)) for n in range(200)),
+            *((n, n // 10, 5 if n < 100 else 3, False, datetime(2024, 1, 1)) for n in range(200)),
         ),
     )
     prices = jobs.dynamic_nightly_prices(spark, source).collect()

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, and wherever they are restarted."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,16 @@ def test_an_outage_inside_a_batch_loses_and_doubles_nothing(spark, feed, target,
     assert_matches_sql(job(spark, feed, target), STREAMS[job][1], feed)
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, feed, target):
+    deliver_part(feed, 0, 2)
+    jobs.stream_silver_bookings(spark, feed, target)
+    deliver_part(feed, 1, 2)
+    for file in Path(feed, "bookings.parquet").iterdir():
+        os.utime(file, (1_000_000_000, 1_000_000_000))
+    result = jobs.stream_silver_bookings(spark, feed, target)
+    assert_matches_sql(result, layers_sql.SILVER_BOOKINGS, feed)
+
+
 def test_a_running_stream_picks_up_new_files(spark, feed, target):
     sources = Sources(spark, feed)
     bookings = sources.stream("bookings", maxFilesPerTrigger=1)
