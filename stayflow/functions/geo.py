@@ -26,7 +26,7 @@ def point(latitude: Column, longitude: Column) -> Column:
 
 def length(*components: Column) -> Column:
     """The Euclidean length of a vector."""
-    return F.sqrt(sum(component * component for component in components))
+    return F.sqrt(sum(component**2 for component in components))
 
 
 def chord(a: Column, b: Column) -> Column:

@@ -10,17 +10,17 @@ A fixed grid compares all pairs in a crowded cell. Instead:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions import geo
 from stayflow.operators.ranking import top_k_per_group
 from stayflow.sources.scratch import materialize, materialize_measured
 
-_GRID_STEP = 4
+# Cells are 1.25 m wide in the finest grid, and four times as wide in each next one.
+_FINEST_SIDE, _GRID_STEP = 1.25, 4
 _RUN_LENGTH = 4096
 
 
@@ -42,12 +42,18 @@ def nearest_neighbours(
         ),
         crowded_spots=F.count_if(is_stand_in),
     )
-    ranked = _search(_with_radius(eligible, keys, k, max_metres), eligible, keys, k, max_metres)
+    bounded, grids = materialize_measured(
+        _with_radius(eligible, keys, k, max_metres), sides=F.collect_set("side")
+    )
+    pairs = _within_radius(bounded, keys, grids["sides"])
+    ranked = top_k_per_group(pairs, ["id"], ["metres", "neighbour_id"], k, "rank").select(
+        "id", "rank", "neighbour_id", "metres", "payload"
+    )
     if not found["crowded_spots"]:
         return ranked
 
-    # The last eligible row of a crowded spot has k others before it at distance 0, so it is
-    # nobody's neighbour and its answer also holds for all later rows there.
+    # On a crowded spot, k rows at distance 0 come before the last eligible one and all later rows.
+    # These therefore have the same neighbours, and the former stands in for the latter.
     ranked = materialize(ranked)
     shared = eligible.where(is_stand_in).select(*spot, "id").join(ranked, "id")
     others = places.select(*spot, "id").join(shared.withColumnRenamed("id", "stand_in"), spot)
@@ -55,51 +61,55 @@ def nearest_neighbours(
 
 
 def _with_radius(places: DataFrame, keys: Sequence[str], k: int, max_metres: int) -> DataFrame:
-    """Add ``radius``: whole metres that the row's ``k``-th neighbour cannot exceed."""
+    """Add the ``radius`` that holds a row's ``k`` nearest, and the ``side`` of a grid to match."""
     along_curve = [*keys, "curve", "id"]
-    runs = (
-        places.select(*along_curve, "point")
-        .repartitionByRange(*along_curve)
-        .sortWithinPartitions(*along_curve)
-        .withColumn("run", F.floor(F.monotonically_increasing_id() / _RUN_LENGTH))
-    )
     run = Window.partitionBy("run", *keys).orderBy("curve", "id")
-    chords = (
-        geo.chord(F.col("point"), F.lag("point", offset).over(run))
+    chords = {
+        f"chord_{k + offset}": geo.chord(F.col("point"), F.lead("point", offset).over(run))
         for offset in range(-k, k + 1)
         if offset
+    }
+    names = list(chords)
+    # Any k of these chords give a bound. Each stretch of the curve through the row is tried.
+    stretches = (F.greatest(F.lit(0.0), *names[start : start + k]) for start in range(k + 1))
+    grid_no = F.ceil(F.log(float(_GRID_STEP), 2 * _reach() / _FINEST_SIDE))
+    return (
+        places.repartitionByRange(*along_curve)
+        .sortWithinPartitions(*along_curve)
+        .withColumn("run", F.floor(F.monotonically_increasing_id() / _RUN_LENGTH))
+        .withColumns(chords)
+        .fillna(float(max_metres), names)
+        .withColumn("radius", F.least(_whole_metres(F.least(*stretches)), F.lit(max_metres)))
+        .withColumn("side", _FINEST_SIDE * _GRID_STEP**grid_no)
+        .select(*keys, "id", "point", "payload", "radius", "side")
     )
-    kth_chord = F.sort_array(F.array(*(F.coalesce(c, F.lit(math.inf)) for c in chords)))[k - 1]
-    radius = F.least(F.floor(geo.arc_of_chord(kth_chord) + 0.5), F.lit(max_metres))
-    return runs.select(*keys, "id", "point", radius.alias("radius"))
 
 
-def _search(
-    seekers: DataFrame, places: DataFrame, keys: Sequence[str], k: int, max_metres: int
-) -> DataFrame:
-    """Rank the places within each seeker's radius, looking into at most eight cells per seeker."""
-    sides = [_GRID_STEP]
-    while sides[-1] < 2 * (max_metres + 1):
-        sides.append(sides[-1] * _GRID_STEP)
-    position, side, reach = F.col("point"), F.col("side"), F.col("radius") + 0.501
+def _within_radius(places: DataFrame, keys: Sequence[str], sides: Sequence[float]) -> DataFrame:
+    """Pair each place with the others within its radius, looking into at most eight cells."""
+    position, side = F.col("point"), F.col("side")
     block = F.xxhash64(side, "cell").alias("block")
-
-    fitting_side = F.coalesce(*(F.when(2 * reach <= size, size) for size in sides))
-    sized = seekers.withColumn("side", fitting_side)
-    probes = geo.with_cells_near(sized, position, position, reach, side).select(
-        *keys, block, "id", "radius", position.alias("origin")
+    probes = geo.with_cells_near(places, position, position, _reach(), side).select(
+        block, *keys, "id", "radius", position.alias("origin")
     )
     indexed = (
-        places.withColumn("side", F.explode(F.lit(sides)))
+        places.withColumn("side", F.explode(F.lit(sorted(sides)).cast("array<double>")))
         .withColumn("cell", geo.cell_of(position, side))
-        .select(*keys, block, F.col("id").alias("neighbour_id"), "point", "payload")
+        .select(block, *keys, F.col("id").alias("neighbour_id"), "point", "payload")
     )
     straight = geo.chord(F.col("origin"), position)
-    in_radius = (
-        indexed.join(probes, [*keys, "block"])
-        .where((straight <= reach) & (F.col("id") != F.col("neighbour_id")))
-        .withColumn("metres", F.floor(geo.arc_of_chord(straight) + 0.5).cast("int"))
+    return (
+        indexed.join(probes, ["block", *keys])
+        .where((straight <= _reach()) & (F.col("id") != F.col("neighbour_id")))
+        .withColumn("metres", _whole_metres(straight))
         .where(F.col("metres") <= F.col("radius"))
     )
-    nearest = top_k_per_group(in_radius, ["id"], ["metres", "neighbour_id"], k, "rank")
-    return nearest.select("id", "rank", "neighbour_id", "metres", "payload")
+
+
+def _reach() -> Column:
+    """Slightly more than the greatest distance that still rounds to the radius."""
+    return F.col("radius") + 0.501
+
+
+def _whole_metres(straight: Column) -> Column:
+    return F.floor(geo.arc_of_chord(straight) + 0.5).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch with a stream's columns, from which to create its tables beforehand."""
@@ -57,11 +60,12 @@ def _start(
     writer = writer.trigger(**trigger).option("checkpointLocation", target.path(table, "_stream"))
     # A query copies the session's settings as it starts, so these need not outlast the call.
     conf = target.spark.conf
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
-        return writer.start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                conf.unset(key)

@@ -13,6 +13,7 @@ from stayflow.quality import jobs as quality
 from stayflow.quality import sql as quality_sql
 from stayflow.reports import jobs as reports
 from stayflow.reports import sql as reports_sql
+from stayflow.session import side_by_side
 from stayflow.stays import jobs as stays
 from stayflow.stays import sql as stays_sql
 from stayflow.streaming import jobs as streaming
@@ -95,8 +96,11 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, source, job):
-    assert_matches_sql(job(spark, source), EXPECTED[job], source, ordered=job in ORDERED)
+def test_job_matches_sql(spark, sample, messy, empty, job):
+    def check(source: str) -> None:
+        assert_matches_sql(job(spark, source), EXPECTED[job], source, ordered=job in ORDERED)
+
+    side_by_side(spark, check, [sample, messy, empty])
 
 
 def test_the_messy_tables_give_every_job_something_to_find(messy):
