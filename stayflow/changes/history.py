@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.functions.dates import hour_number
+from stayflow.functions.dates import minute_number
 from stayflow.operators.asof import join_as_of
 from stayflow.operators.joins import lookup
 from stayflow.operators.running import max_before, min_after, sum_before, with_running
@@ -28,7 +28,7 @@ def listing_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
         "property_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), *TRACKED
     )
     start, state = F.col("valid_from"), F.struct(*TRACKED)
-    timeline = {"keys": ["property_id"], "order": start, "band": hour_number(start)}
+    timeline = {"keys": ["property_id"], "order": start, "band": minute_number(start)}
 
     states = snapshot.join(updates, "property_id", "semi").unionByName(changes)
     previous = max_before(F.struct(start, state.alias("state")))

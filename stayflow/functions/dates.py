@@ -16,9 +16,10 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def hour_number(moment: Column | str) -> Column:
-    """Whole hours since 1970 of a zoneless timestamp."""
-    return F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)
+def minute_number(moment: Column | str) -> Column:
+    """Whole minutes since 1970 of a zoneless timestamp."""
+    hours = F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)
+    return hours * 60 + F.minute(moment)
 
 
 def nights() -> Column:

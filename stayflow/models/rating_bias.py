@@ -8,13 +8,15 @@ variant of Chronopoulos and Gear (1989) is used, since it needs only one Spark j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.layers.performance import live_reviews
 from stayflow.operators.joins import lookup
 from stayflow.quality.cleaning import has_valid_rating
-from stayflow.sources.scratch import materialize, materialize_measured
+from stayflow.sources.scratch import discard, materialize, materialize_measured
 
 _MAX_STEPS = 200
 
@@ -57,41 +59,51 @@ def _equations(scores: DataFrame, mean: float, penalty: float) -> DataFrame:
     )
 
 
-def _solve(scores: DataFrame, state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(scores: DataFrame, stored: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Step until no listing's effect would move by more than ``tolerance`` on its own."""
-    residual, weight = F.col("residual"), F.col("reviewer_count") + penalty
-    nudge = residual / weight
-    step = last_energy = None
+    # The change of a listing's effect that would settle its own equation if nothing else moved.
+    nudge = F.col("residual") / (F.col("reviewer_count") + penalty)
+    state, step, last_energy = stored, 1.0, math.inf
     for _ in range(_MAX_STEPS):
-        nudged = scores.join(state.select("property_id", nudge.alias("offset")), "property_id")
-        absorbed = (
-            _with_guest_effect(scores, nudged, penalty)
-            .groupBy("property_id")
-            .agg(F.sum("guest_effect").alias("absorbed"))
-        )
-        state, measured = materialize_measured(
-            state.join(absorbed, "property_id")
-            .withColumn("response", residual - F.col("absorbed"))
-            .drop("absorbed"),
-            largest=F.max(F.abs(nudge)),
-            energy=F.sum(nudge * residual),
+        previous = stored
+        stored, measured = materialize_measured(
+            _with_response(scores, state, nudge, penalty),
+            largest=F.zeroifnull(F.max(F.abs(nudge))),
+            energy=F.sum(nudge * F.col("residual")),
             curvature=F.sum(nudge * F.col("response")),
         )
-        if (measured["largest"] or 0.0) <= tolerance:
-            return state.withColumn("effect", F.col("effect") + nudge)
-
-        energy, curvature = measured["energy"], measured["curvature"]
-        momentum = energy / last_energy if step else 0.0
-        step = energy / (curvature - momentum * energy / step if step else curvature)
-        last_energy = energy
-        direction = nudge + momentum * F.col("direction")
-        response = F.col("response") + momentum * F.col("direction_response")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_response": response,
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * response,
-            }
-        )
+        discard(previous)
+        if measured["largest"] <= tolerance:
+            return stored.withColumn("effect", F.col("effect") + nudge)
+
+        energy = measured["energy"]
+        momentum = energy / last_energy
+        step = energy / (measured["curvature"] - momentum * energy / step)
+        state, last_energy = _advance(stored, nudge, momentum, step), energy
     raise ArithmeticError(f"the rating effects did not converge in {_MAX_STEPS} steps")
+
+
+def _with_response(scores: DataFrame, state: DataFrame, nudge: Column, penalty: float) -> DataFrame:
+    """Add by how much each residual falls if all listings are nudged and the guests adapt."""
+    nudged = scores.join(state.select("property_id", nudge.alias("offset")), "property_id")
+    absorbed = (
+        _with_guest_effect(scores, nudged, penalty)
+        .groupBy("property_id")
+        .agg(F.sum("guest_effect").alias("absorbed"))
+    )
+    response = F.col("residual") - F.col("absorbed")
+    return state.join(absorbed, "property_id").withColumn("response", response).drop("absorbed")
+
+
+def _advance(state: DataFrame, nudge: Column, momentum: float, step: float) -> DataFrame:
+    """Move the effects along the nudge plus some of the previous direction."""
+    direction = nudge + momentum * F.col("direction")
+    response = F.col("response") + momentum * F.col("direction_response")
+    return state.withColumns(
+        {
+            "direction": direction,
+            "direction_response": response,
+            "effect": F.col("effect") + step * direction,
+            "residual": F.col("residual") - step * response,
+        }
+    )

@@ -23,6 +23,8 @@ from stayflow.sources.scratch import materialize
 
 # Themes are made of this many most used words, which fixes the size of the model.
 VOCABULARY_SIZE = 1000
+# A group of words that makes up less of all text is a stray phrase, such as "n/a", and no theme.
+MIN_THEME_SHARE = 0.005
 # A sentence is praise or a complaint if reviews with such wording are this many stars off the mean.
 TONE_MARGIN = 0.25
 
@@ -65,15 +67,19 @@ def listing_themes(reviews: DataFrame, listings: DataFrame, per_listing: int = 3
 
 
 def word_themes(distinct: DataFrame) -> DataFrame:
-    """Each vocabulary ``term`` with its ``theme``, which is named after its most used words."""
+    """Each ``term`` with its ``theme``, which is named after its most used words."""
     usage = distinct.select(F.explode("terms").alias("term"), "count").groupBy("term")
     uses = usage.agg(F.sum("count").alias("uses"))
-    common = top_k(uses, largest_first("uses", "term"), VOCABULARY_SIZE)
-    vocabulary = np.array([row.term for row in common.collect()], dtype=object)
-    community = _communities(_adjacency(distinct, vocabulary.tolist()))
-    labels = [", ".join(vocabulary[community == own][:_LABEL_WORDS]) for own in community]
-    columns = {"term": pa.array(vocabulary, pa.string()), "theme": pa.array(labels, pa.string())}
-    return distinct.sparkSession.createDataFrame(pa.table(columns))
+    common = top_k(uses, largest_first("uses", "term"), VOCABULARY_SIZE).toPandas()
+    communities = common.groupby(_communities(_adjacency(distinct, common.term.tolist())))
+    themed = [
+        {"term": term, "theme": ", ".join(community.term.head(_LABEL_WORDS))}
+        for _, community in communities
+        if community.uses.sum() >= MIN_THEME_SHARE * common.uses.sum()
+        for term in community.term
+    ]
+    schema = pa.schema({"term": pa.string(), "theme": pa.string()})
+    return distinct.sparkSession.createDataFrame(pa.Table.from_pylist(themed, schema))
 
 
 def _with_terms(counted: DataFrame) -> DataFrame:

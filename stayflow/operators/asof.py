@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.functions.dates import hour_number
+from stayflow.functions.dates import minute_number
 from stayflow.operators.joins import lookup
 from stayflow.operators.running import max_before, with_running
 
@@ -19,7 +19,7 @@ def join_as_of(
     struct is null before the first change, and for a null key or time.
 
     Rows are never paired with all changes of their key. Both are merged into one timeline, cut
-    into hours, and only moments that some change precedes take part in it.
+    into minutes, and only moments that some change precedes take part in it.
     """
     payload = [name for name in changes.columns if name not in (key, changed_at)]
     dated = changes.dropna(subset=[key, changed_at])
@@ -38,7 +38,7 @@ def join_as_of(
         timeline,
         [key],
         order=F.struct(at, is_moment),
-        band=hour_number(at),
+        band=minute_number(at),
         **{into: max_before(F.col("_change"))},
     )
     return lookup(rows, in_force.where(is_moment).drop("_change"), [key, at])

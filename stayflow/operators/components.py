@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.joins import lookup
-from stayflow.sources.scratch import materialize_measured
+from stayflow.sources.scratch import discard, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
     while True:
-        links, progress = materialize_measured(_flatten(links), moved=F.count_if("moved"))
+        flatter, progress = materialize_measured(_flatten(links), moved=F.count_if("moved"))
+        discard(links)
+        links = flatter
         if not progress["moved"]:
             return links.select(F.col("high").alias("id"), F.col("low").alias("component"))
 

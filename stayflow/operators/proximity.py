@@ -39,19 +39,19 @@ def proximity_links(points: DataFrame, metres: float, direct_limit: int = 1024)
     pairs = _nearby_cells(cells, limit)
     verdict = F.col("verdict")
     for halvings in range(_MAX_HALVINGS + 1):
-        judged, left_open = materialize_measured(
-            _judge(pairs, limit, direct_limit, final=halvings == _MAX_HALVINGS),
+        near, left_open = materialize_measured(
+            _classify(pairs, limit, direct_limit, final=halvings == _MAX_HALVINGS),
             small=F.count_if(verdict == "small"),
             crowded=F.count_if(verdict == "crowded"),
         )
-        linked = judged.where(verdict == "linked").select("a", "b")
+        linked = near.where(verdict == "linked").select("a", "b")
         links.append(linked)
         if left_open["small"]:
-            links.append(_compare_rows(judged.where(verdict == "small"), points, side, limit))
+            links.append(_compare_rows(near.where(verdict == "small"), points, side, limit))
         if not left_open["crowded"]:
             break
         side /= 2
-        crowded = judged.where(verdict == "crowded").join(linked, ["a", "b"], "anti")
+        crowded = near.where(verdict == "crowded").join(linked, ["a", "b"], "anti")
         pairs = _halve(crowded, _boxes(points, side))
     return reduce(DataFrame.union, links).toDF("a", "b")
 
@@ -89,7 +89,7 @@ def _nearby_cells(cells: DataFrame, limit: float) -> DataFrame:
     return visiting.join(at_home, ["key", "cell"]).where(F.col("a") < F.col("b"))
 
 
-def _judge(pairs: DataFrame, limit: float, direct_limit: int, final: bool) -> DataFrame:
+def _classify(pairs: DataFrame, limit: float, direct_limit: int, final: bool) -> DataFrame:
     """Drop the pairs of boxes that are too far apart, and say how to go on with the others."""
     gaps, spans = [], []
     for axis in geo.AXES:

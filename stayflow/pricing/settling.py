@@ -10,7 +10,7 @@ from stayflow.operators.joins import lookup
 from stayflow.pricing.advice import propose_prices
 from stayflow.pricing.rules import OPTIMAL, STANDARD_RULES, PricingRules
 from stayflow.pricing.segments import SEGMENT, mean_parts
-from stayflow.sources.scratch import materialize_measured
+from stayflow.sources.scratch import discard, materialize_measured
 
 _FIXED = ("property_id", *SEGMENT, "actual_price", "demand_index", "rating_premium_factor")
 
@@ -23,16 +23,18 @@ def settle_prices(
     Each listing keeps its segment and both scores. A pass rewrites one narrow table of listings
     and counts the changes while doing so; bookings and reviews are read only once.
     """
-    judged = advice.withColumns({"price": F.col("actual_price"), "times_repriced": F.lit(0)})
-    repricings = 0
+    labelled = advice.withColumns({"price": F.col("actual_price"), "times_repriced": F.lit(0)})
+    prices, repricings = labelled, 0
     for _ in range(max_passes):
-        prices, totals = materialize_measured(_adopt(judged), repricings=F.sum("times_repriced"))
+        adopted, totals = materialize_measured(_adopt(labelled), repricings=F.sum("times_repriced"))
+        discard(prices)
+        prices = adopted
         benchmarks = prices.groupBy(*SEGMENT).agg(*mean_parts("price", cents(F.col("price"))))
-        judged = propose_prices(lookup(prices, benchmarks, SEGMENT), "price", rules)
+        labelled = propose_prices(lookup(prices, benchmarks, SEGMENT), "price", rules)
         if (totals["repricings"] or 0) == repricings:
             break
         repricings = totals["repricings"]
-    return judged.select(
+    return labelled.select(
         "property_id",
         "actual_price",
         F.col("price").alias("final_price"),
@@ -41,10 +43,10 @@ def settle_prices(
     )
 
 
-def _adopt(judged: DataFrame) -> DataFrame:
+def _adopt(labelled: DataFrame) -> DataFrame:
     price, proposal = F.col("price"), F.col("predicted_optimal_price")
     moves = (F.col("pricing_recommendation") != OPTIMAL) & (proposal != price)
-    return judged.select(
+    return labelled.select(
         *_FIXED,
         F.when(moves, proposal).otherwise(price).alias("price"),
         (F.col("times_repriced") + F.when(moves, 1).otherwise(0)).alias("times_repriced"),

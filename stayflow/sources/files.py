@@ -43,6 +43,9 @@ class Folder:
         self._fs.deleteOnExit(child)
         return self._fs.makeQualified(child).toString()
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def last_record(self) -> dict[str, Any] | None:
         """The JSON record that was appended last, if any."""
         number = self._last_number()

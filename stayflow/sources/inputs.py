@@ -64,15 +64,13 @@ class Sources:
 
     def stream(self, table: str, **batch_limit: int) -> DataFrame:
         """The same columns as a stream, optionally with a limit like ``maxFilesPerTrigger=8``."""
-        raw = self._raw(table)
+        columns = _declared_columns(table, self._raw(table))
         options = {"maxFileAge": _ANY_FILE_AGE, **(batch_limit or _BATCH_LIMIT)}
         reader = self.spark.readStream.options(**options)
         if self._in_catalog:
-            arriving = reader.table(self._address(table))
-        else:
-            # Unlike a plain path, a glob may name a single file as well as a folder.
-            arriving = reader.schema(raw.schema).parquet(f"{self.location}/{{{table}.parquet}}")
-        return arriving.selectExpr(*_declared_columns(table, raw))
+            return reader.table(self._address(table)).selectExpr(*columns)
+        # Unlike a plain path, a glob may name a single file as well as a folder.
+        return reader.schema(schemas.ddl(table)).parquet(f"{self.location}/{{{table}.parquet}}")
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped for other rows, as for a what-if."""

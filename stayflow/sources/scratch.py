@@ -7,12 +7,14 @@ from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stayflow.session import is_local
 from stayflow.sources.files import Folder
 
-_application_folders: WeakKeyDictionary = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written_to[written] = path
+    return written
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -50,3 +54,12 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the files of a DataFrame that ``materialize`` returned. Any other is left alone.
+
+    Loops call this on their previous state, so that their disk use does not grow with each pass.
+    """
+    if path := _written_to.pop(rows, None):
+        Folder(rows.sparkSession, path).remove()

@@ -14,6 +14,7 @@ from stayflow.functions.dates import nights
 from stayflow.functions.exact import money_sum_or_zero
 from stayflow.layers.silver import valid_bookings
 from stayflow.plans.tables import OWNERSHIP
+from stayflow.sources.scratch import discard
 from stayflow.sources.target import Target
 from stayflow.streaming.sinks import no_rows, update_table
 
@@ -48,6 +49,7 @@ def apply_batch(target: Target, listings: DataFrame, updates: DataFrame, batch_i
         totals = _totals(target.read(TABLE).unionByName(movements))
         target.write(TABLE, totals, properties={_LAST_BATCH: str(batch_id)})
     merge.commit()
+    discard(merge.changes)
 
 
 def _contributions(versions: DataFrame, listings: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from tests import datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A failed task gets a second attempt, as it would on a cluster."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

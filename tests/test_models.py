@@ -343,6 +343,21 @@ def test_nightly_prices_cover_every_listing_and_night(spark, odd_source):
     assert_matches_sql(priced.select("property_id", "night"), expected, odd_source)
 
 
+def test_nightly_prices_come_closer_to_later_payments_than_listed_prices(spark, sample):
+    stays, error_ratio = measure(
+        sample,
+        jobs.dynamic_nightly_prices(spark, sample, first_night=date(2025, 5, 1)),
+        """SELECT count(*), median(abs(nightly_price / paid - 1)) / median(abs(listed / paid - 1))
+           FROM (SELECT property_id, check_in AS night,
+                        total_amount / (check_out - check_in) AS paid
+                 FROM bookings
+                 WHERE created_at >= '2025-05-01' AND check_out > check_in AND total_amount > 0)
+           NATURAL JOIN result
+           NATURAL JOIN (SELECT property_id, base_price AS listed FROM property_listings)""",
+    )
+    assert stays > 500 and error_ratio <= 0.7
+
+
 def test_nightly_prices_recover_season_weekend_and_rating(spark, tmp_path):
     def true_price(listing: int, night: date) -> float:
         season = 1.3 if night.month == (7, 8)[listing % 2] else 1.0

@@ -4,14 +4,16 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stayflow import Sources, Target
 from stayflow.sources import schemas
 from stayflow.sources.inputs import SourceError
-from stayflow.sources.scratch import materialize, shared_folder
+from stayflow.sources.scratch import discard, materialize, materialize_measured, shared_folder
 from stayflow.sources.target import MissingTableError
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import deliver, write_tables
@@ -91,6 +93,14 @@ def test_replacing_partitions_touches_no_others(spark, target):
         target.replace_partitions("days", days((1, 10)), day, replaced)
 
 
+def test_the_last_of_many_records_is_found(target):
+    log = target.folder("log")
+    assert log.last_record() is None
+    for number in range(1, 20):
+        log.append_record({"number": number})
+        assert log.last_record() == {"number": number}
+
+
 def test_reading_a_table_that_was_never_stored(target):
     with pytest.raises(MissingTableError, match="refresh it first"):
         target.read("gold_price_prediction")
@@ -98,7 +108,28 @@ def test_reading_a_table_that_was_never_stored(target):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(str(Path(shared_folder(spark))) in name for name in files)
+    assert files and all(urlparse(shared_folder(spark)).path in name for name in files)
+
+
+def test_a_retried_task_is_written_and_measured_once(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (1, 0):
+            raise OSError("outage made up for the test")
+
+    flaky = spark.range(0, 100, 1, 2).mapInArrow(lose_first_attempt, "id bigint")
+    rows, measured = materialize_measured(flaky, size=F.count("*"))
+    assert rows.count() == measured["size"] == 100
+
+
+def test_only_intermediate_tables_can_be_discarded(spark, golden):
+    bookings = Sources(spark, golden).bookings
+    copy = materialize(bookings)
+    written = Path(urlparse(copy.inputFiles()[0]).path)
+    discard(bookings)
+    assert written.exists() and bookings.count() == 10
+    discard(copy)
+    assert not written.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

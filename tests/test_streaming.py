@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stayflow import Sources
+from stayflow import Sources, Target
 from stayflow.layers import sql as layers_sql
 from stayflow.streaming import demand, jobs, matching, performance, silver, sql, status
 from tests.compare import assert_matches_sql
@@ -79,6 +79,14 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, feed, target):
     assert_matches_sql(result, layers_sql.SILVER_BOOKINGS, feed)
 
 
+def test_a_stream_from_and_into_the_catalog(spark, golden, tmp_path):
+    raw = Target(spark, tmp_path / "raw", schema="arriving")
+    for table in ("bookings", "property_listings"):
+        raw.write(table, Sources(spark, golden).read(table))
+    jobs.stream_silver_bookings(spark, "catalog:arriving", Target(spark, tmp_path, schema="live"))
+    assert spark.table(f"live.{silver.TABLE}").count() == 6
+
+
 def test_a_running_stream_picks_up_new_files(spark, feed, target):
     sources = Sources(spark, feed)
     bookings = sources.stream("bookings", maxFilesPerTrigger=1)
