@@ -105,7 +105,7 @@ def gold_property_performance(
     """One row per listing, idle ones included, from both silver tables and the bronze reviews.
 
     A listing row that was delivered several times still gives one row. Reported revenue counts
-    its bookings once per copy; exact revenue does not.
+    its silver bookings once more per copy; exact revenue stays their plain sum.
     """
     per_row = performance_columns(listing_activity(properties, bookings, reviews, revenue))
     over_copies = money_sum if revenue == "reported" else F.max

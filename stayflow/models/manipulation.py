@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +37,9 @@ _CLUMPS = {
 }
 # A clump counts once if chance would produce it this rarely, twice at the square of it, and so on.
 _CLUMP_ODDS = 1e-6
+# High season and a listing's own character can make a day or a phrase this much more common.
+_NORMAL_SWING = 3
+# A rating stands out if it is this many stars from the mean of at least this many others.
 _FAR_STARS, _MIN_OTHER_RATINGS = 2.0, 3
 
 
@@ -61,7 +63,7 @@ def suspicious_reviews(reviews: DataFrame, bookings: DataFrame, listings: DataFr
     evidence = (
         lookup(live, homes, ["property_id"])
         .join(_clumped(live, measured["size"]), "review_id", "left")
-        .withColumns({name: F.zeroifnull(raised.cast("double")) for name, raised in _signals()})
+        .withColumns(_strengths())
     )
     score = 1 - math.prod((1 - weight) ** F.col(name) for name, weight in SIGNAL_WEIGHTS.items())
     names = (F.when(F.col(name) > 0, name) for name in SIGNAL_WEIGHTS)
@@ -76,17 +78,20 @@ def suspicious_reviews(reviews: DataFrame, bookings: DataFrame, listings: DataFr
     )
 
 
-def _signals() -> Iterator[tuple[str, Column]]:
-    """Each signal with whether it is raised or, for a clump, how many times it counts."""
+def _strengths() -> dict[str, Column]:
+    """How many times each signal counts: 0 or 1, or more for a very improbable clump."""
     verdict, rating, others = F.col("verdict"), F.col("rating"), F.col("others")
     others_mean = F.when(others >= _MIN_OTHER_RATINGS, (F.col("stars") - rating) / others)
-    yield from ((signal, F.col(signal)) for signal in _CLUMPS)
-    yield "written_by_host", F.col("user_id") == F.col("host_id")
-    yield "no_matching_stay", verdict.isin("unknown_booking", "other_property", "no_stay")
-    yield "written_before_checkout", (verdict == "too_early") & F.col("day").isNotNull()
-    yield "rating_off_scale", ~has_valid_rating()
-    yield "rating_far_from_others", has_valid_rating() & (F.abs(rating - others_mean) >= _FAR_STARS)
-    yield "no_booking", verdict == "no_booking"
+    signals = {
+        **{signal: F.col(signal) for signal in _CLUMPS},
+        "written_by_host": F.col("user_id") == F.col("host_id"),
+        "no_matching_stay": verdict.isin("unknown_booking", "other_property", "no_stay"),
+        "written_before_checkout": (verdict == "too_early") & F.col("day").isNotNull(),
+        "rating_off_scale": ~has_valid_rating(),
+        "rating_far_from_others": has_valid_rating() & (F.abs(rating - others_mean) >= _FAR_STARS),
+        "no_booking": verdict == "no_booking",
+    }
+    return {name: F.zeroifnull(signal.cast("double")) for name, signal in signals.items()}
 
 
 def _clumped(live: DataFrame, size: int) -> DataFrame:
@@ -122,7 +127,7 @@ def _improbable(groups: DataFrame, size: int) -> DataFrame:
     for margin in ("who", "what"):
         totals = groups.groupBy("signal", margin).agg(F.sum("reviews").alias(f"{margin}_total"))
         repeated = lookup(repeated, totals, ["signal", margin], "inner")
-    expected = (F.col("who_total") - 1) * (F.col("what_total") / max(size, 1))
+    expected = (F.col("who_total") - 1) * (F.col("what_total") / max(size, 1)) * _NORMAL_SWING
     # Minus the logarithm of the Chernoff bound on a Poisson tail.
     surprise = echoes * F.log(F.try_divide(echoes, expected)) - (echoes - expected)
     strength = surprise / -math.log(_CLUMP_ODDS)

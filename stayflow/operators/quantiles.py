@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.running import magnitude_band, sum_before, sum_overall, with_running
+from stayflow.sources.scratch import materialize
 
 
 def exact_quantiles(
@@ -29,6 +30,10 @@ def exact_quantiles(
     counted = rows.groupBy(*keys, value.alias("_value")).agg(
         F.count(value).alias("_copies"), *(F.sum(term).alias(name) for name, term in sums.items())
     )
+    if sums:
+        # Ranking reads the counts twice. Only if both reads take the same columns does Spark
+        # share their shuffle instead of computing the input again.
+        counted = materialize(counted)
     ranked = with_running(
         counted,
         keys,

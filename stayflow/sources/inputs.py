@@ -70,7 +70,8 @@ class Sources:
         if self._in_catalog:
             return reader.table(self._address(table)).selectExpr(*columns)
         # Unlike a plain path, a glob may name a single file as well as a folder.
-        return reader.schema(schemas.ddl(table)).parquet(f"{self.location}/{{{table}.parquet}}")
+        files = reader.schema(schemas.ddl(table)).parquet(f"{self.location}/{{{table}.parquet}}")
+        return files.select(*schemas.TABLES[table])
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped for other rows, as for a what-if."""

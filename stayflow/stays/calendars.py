@@ -1,7 +1,7 @@
 """Each listing's calendar: occupancy, double bookings, empty runs and long idleness.
 
-Stays are reduced to one row per listing and day or month before any window. A window therefore
-holds at most a calendar's worth of rows, however many stays the listing has.
+Stays with the same listing and dates are reduced to one row before any window. The calendar
+therefore bounds a window's size, however many stays the listing has.
 """
 
 from __future__ import annotations
@@ -21,29 +21,22 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
     No pairs are formed: a stay overlaps all that arrive before it leaves, except itself and those
     that have left by the time it arrives.
     """
+    span = ["property_id", "check_in", "check_out"]
     placed = stays.where(F.col("property_id").isNotNull())
-    movements = placed.select(
-        "property_id", F.posexplode(F.array("check_in", "check_out")).alias("is_departure", "day")
-    )
-    days = movements.groupBy("property_id", "day").agg(
-        F.sum(1 - F.col("is_departure")).alias("arrivals"),
-        F.sum("is_departure").alias("departures"),
-    )
-    so_far = Window.partitionBy("property_id").orderBy("day")
-    totals = days.select(
-        "property_id",
-        "day",
-        F.struct(
-            (F.sum("arrivals").over(so_far) - F.col("arrivals")).alias("arrived_before"),
-            F.sum("departures").over(so_far).alias("left_by"),
-        ),
-    )
-    for day in ("check_in", "check_out"):
-        placed = lookup(placed, totals.toDF("property_id", day, f"at_{day}"), ["property_id", day])
-    others = F.col("at_check_out.arrived_before") - F.col("at_check_in.left_by") - 1
-    return placed.where(others > 0).select(
-        "booking_id", "property_id", "check_in", "check_out", others.alias("overlap_count")
+    # On the same day, departures sort before arrivals.
+    ends = F.posexplode(F.array("check_out", "check_in")).alias("is_arrival", "day")
+    movements = placed.groupBy(*span).count().select("*", ends)
+
+    so_far = Window.partitionBy("property_id").orderBy("day", "is_arrival")
+    arrived = F.sum(F.col("count") * F.col("is_arrival")).over(so_far)
+    left = F.sum("count").over(so_far) - arrived
+    overlaps = (
+        movements.withColumn("term", F.when(F.col("is_arrival") == 1, -left).otherwise(arrived))
+        .groupBy(*span)
+        .agg((F.sum("term") - 1).alias("overlap_count"))
+        .where(F.col("overlap_count") > 0)
     )
+    return lookup(placed, overlaps, span, "inner").select("booking_id", *span, "overlap_count")
 
 
 def monthly_occupancy(stays: DataFrame, listings: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stayflow.session import is_local
 from stayflow.sources.target import Target
 
 # Ids are remembered for good, so state belongs on disk and not on the executors' heaps.
@@ -61,11 +62,20 @@ def _start(
     # A query copies the session's settings as it starts, so these need not outlast the call.
     conf = target.spark.conf
     with _starting:
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        defaults = _state_defaults(target.spark)
         try:
-            for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
+            for key, value in defaults.items():
+                conf.set(key, value)
             return writer.start()
         finally:
-            for key in unset:
+            for key in defaults:
                 conf.unset(key)
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open."""
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark.sparkContext.master):
+        # State partitions are never coalesced, and 200 stores are too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}

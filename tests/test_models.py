@@ -336,6 +336,17 @@ def test_planted_campaigns_are_flagged_and_genuine_reviews_are_not(spark, sample
     assert len(flagged) - len(planted) <= 0.002 * len(tables["reviews"])
 
 
+def test_high_season_at_a_large_resort_is_no_burst(spark, tmp_path):
+    days = {1: [1] * 900 + [2] * 100, 2: [1] * 300 + [2] * 700}
+    written = ((listing, datetime(2024, 7, day)) for listing in days for day in days[listing])
+    reviews = records(
+        "review_id property_id created_at is_deleted",
+        *((number, *review, False) for number, review in enumerate(written)),
+    )
+    scored = jobs.suspicious_reviews(spark, write_tables(tmp_path, reviews=reviews))
+    assert rows_of(scored.select("signals").distinct()) == [("no_booking",)]
+
+
 def test_nightly_prices_cover_every_listing_and_night(spark, odd_source):
     priced = jobs.dynamic_nightly_prices(spark, odd_source, horizon=9).where("nightly_price > 0")
     expected = """SELECT property_id, DATE '2025-07-01' + unnest(range(9))::INT AS night
