@@ -48,6 +48,7 @@ def learn_peer_groups(listings: DataFrame, groups: int = 8) -> DataFrame:
     centre = F.array(*(F.sum(value * weight) / F.sum(weight) for value in coordinates))
     means = model.transform(points).groupBy("segment_no").agg(centre.alias("centre"))
     distance = sum((value - F.col("centre")[axis]) ** 2 for axis, value in enumerate(coordinates))
+    # There is one row of means per group.
     return (
         model.transform(eligible.withColumn("features", features))
         .join(F.broadcast(means), "segment_no")

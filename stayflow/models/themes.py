@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.text import sentences, words
 from stayflow.models.comment_rating import ToneModel, commented_reviews, with_text_features
-from stayflow.operators.joins import lookup
 from stayflow.operators.ranking import largest_first, top_k, top_k_per_group
 from stayflow.quality.cleaning import has_valid_rating
 from stayflow.sources.scratch import materialize
@@ -33,32 +32,26 @@ _LABEL_WORDS = 4
 
 def listing_themes(reviews: DataFrame, listings: DataFrame, per_listing: int = 3) -> DataFrame:
     """The themes most often mentioned at each known listing, with the praise and complaints."""
-    stars = F.when(has_valid_rating(), F.col("rating"))
     said = materialize(
-        lookup(commented_reviews(reviews), listings, ["property_id"], "semi")
-        .withColumn("sentence", F.explode(sentences(F.col("comment"))))
-        .select("property_id", "sentence", "rating")
-    )
-    distinct = said.groupBy("sentence").agg(
-        F.count("*").alias("count"), F.avg(stars).alias("rating"), F.count(stars).alias("weight")
+        commented_reviews(reviews)
+        .select("property_id", "rating", F.explode(sentences(F.col("comment"))).alias("sentence"))
+        .withColumn("sentence_id", F.xxhash64("sentence"))
     )
-    distinct = materialize(with_text_features(_with_terms(distinct), "sentence"))
-    tone = ToneModel.fit(distinct.where(F.col("weight") > 0))
-    toned = tone.rate(distinct.select("sentence", "features"))
-    meanings = materialize(toned.join(_vote(distinct, word_themes(distinct)), "sentence"))
-
-    lean = F.col("predicted_rating") - tone.mean_rating
+    times, lean = F.col("count"), F.col("lean")
     balance = F.col("praise_count") - F.col("complaint_count")
     sentiment = F.when(balance > 0, "praise").when(balance < 0, "complaint").otherwise("neutral")
     share = F.col("mention_count") / F.sum("mention_count").over(Window.partitionBy("property_id"))
     totals = (
-        said.join(meanings, "sentence")
+        said.groupBy("property_id", "sentence_id")
+        .count()
+        .join(_meanings(said), "sentence_id")
         .groupBy("property_id", "theme")
         .agg(
-            F.count("*").alias("mention_count"),
-            F.count_if(lean > TONE_MARGIN).alias("praise_count"),
-            F.count_if(lean < -TONE_MARGIN).alias("complaint_count"),
+            F.sum(times).alias("mention_count"),
+            F.sum(F.when(lean > TONE_MARGIN, times).otherwise(0)).alias("praise_count"),
+            F.sum(F.when(lean < -TONE_MARGIN, times).otherwise(0)).alias("complaint_count"),
         )
+        .join(listings.select("property_id"), "property_id")
         .withColumns({"mention_share": share, "sentiment": sentiment})
     )
     order = largest_first("mention_count", "theme")
@@ -66,7 +59,20 @@ def listing_themes(reviews: DataFrame, listings: DataFrame, per_listing: int = 3
     return main.select("property_id", "theme_rank", *totals.columns[1:])
 
 
-def word_themes(distinct: DataFrame) -> DataFrame:
+def _meanings(said: DataFrame) -> DataFrame:
+    """Each distinct sentence's ``theme``, and its ``lean`` in stars from the mean rating."""
+    stars = F.when(has_valid_rating(), F.col("rating"))
+    distinct = said.groupBy("sentence_id", "sentence").agg(
+        F.count("*").alias("count"), F.avg(stars).alias("rating"), F.count(stars).alias("weight")
+    )
+    distinct = materialize(with_text_features(_with_terms(distinct), "sentence"))
+    tone = ToneModel.fit(distinct.where(F.col("weight") > 0))
+    lean = (F.col("predicted_rating") - tone.mean_rating).alias("lean")
+    leaning = tone.rate(distinct).select("sentence_id", lean)
+    return materialize(leaning.join(_vote(distinct, _word_themes(distinct)), "sentence_id"))
+
+
+def _word_themes(distinct: DataFrame) -> DataFrame:
     """Each ``term`` with its ``theme``, which is named after its most used words."""
     usage = distinct.select(F.explode("terms").alias("term"), "count").groupBy("term")
     uses = usage.agg(F.sum("count").alias("uses"))
@@ -119,6 +125,7 @@ def _communities(adjacency: np.ndarray) -> np.ndarray:
 
 def _vote(distinct: DataFrame, themes: DataFrame) -> DataFrame:
     """The theme that most words of a sentence belong to. A sentence with no such word has none."""
-    terms = distinct.select("sentence", F.explode("terms").alias("term"))
-    votes = terms.join(F.broadcast(themes), "term").groupBy("sentence")
+    terms = distinct.select("sentence_id", F.explode("terms").alias("term"))
+    # There is at most one row of themes per vocabulary word.
+    votes = terms.join(F.broadcast(themes), "term").groupBy("sentence_id")
     return votes.agg(F.mode("theme", deterministic=True).alias("theme"))

@@ -1,66 +1,74 @@
-"""Exact nearest neighbours on the globe, with work that does not grow with density.
+"""Exact nearest neighbours on the globe, without comparing all pairs in a crowded place.
 
-A fixed grid compares all pairs in a crowded cell. Instead:
+Rows that follow each other along a Z-order curve give each row a radius that surely holds ``k``
+others. It is small where rows are dense, and the row searches it in a grid whose cells are about
+as large.
 
-1. Of the rows on one spot, only the ``k + 1`` with the smallest ids can be anyone's neighbour.
-2. Rows that follow each other along a Z-order curve give each row a radius that surely holds
-   ``k`` others. It is small where rows are dense.
-3. Each row searches that radius in a grid whose cells are about as large.
+Distances are whole metres, so in a crowd the radius is 0 and any number of rows can tie. There the
+smallest ids win, and the rows of a small cell share one shortlist of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions import geo
+from stayflow.operators import cells
 from stayflow.operators.ranking import top_k_per_group
 from stayflow.sources.scratch import materialize, materialize_measured
 
-# Cells are 1.25 m wide in the finest grid, and four times as wide in each next one.
-_FINEST_SIDE, _GRID_STEP = 1.25, 4
+# Cells are this wide in the finest search grid, and four times as wide in each next one.
+_FINEST_SIDE, _GRID_STEP = 4.0, 4
+# All rows in a cell this wide are at distance 0 from each other.
+_CROWD_SIDE = 0.25
 _RUN_LENGTH = 4096
+_NOISE = 1e-8
 
 
 def nearest_neighbours(
-    places: DataFrame, keys: Sequence[str], k: int, max_metres: int
+    places: DataFrame, keys: Sequence[str], k: int, max_metres: int, direct_limit: int = 64
 ) -> DataFrame:
     """For each row, the ``k`` nearest others with equal ``keys`` within ``max_metres``.
 
     ``places`` has non-null ``keys``, a unique ``id``, ``latitude``, ``longitude`` and a
     ``payload``. Distances are rounded to whole metres, and ties go to the smaller id. The result
     has ``id``, ``rank``, ``neighbour_id``, ``metres`` and the neighbour's ``payload``.
+
+    A crowded cell is halved until it or its shortlist has at most ``k + direct_limit`` rows, which
+    affects the speed but not the result.
     """
-    spot = [*keys, "latitude", "longitude"]
     coordinates = F.col("latitude"), F.col("longitude")
-    is_stand_in = F.col("on_spot") == k + 1
-    eligible, found = materialize_measured(
-        top_k_per_group(places, spot, ["id"], k + 1, "on_spot").withColumns(
-            {"point": geo.point(*coordinates), "curve": geo.z_order(*coordinates)}
-        ),
-        crowded_spots=F.count_if(is_stand_in),
-    )
-    bounded, grids = materialize_measured(
-        _with_radius(eligible, keys, k, max_metres), sides=F.collect_set("side")
+    placed = {"point": geo.point(*coordinates), "curve": geo.z_order(*coordinates)}
+    points = materialize(places.withColumns(placed).select(*keys, "id", "payload", *placed))
+    in_crowd = F.col("radius") == 0
+    points, found = materialize_measured(
+        _with_radius(points, keys, k, max_metres),
+        sides=F.collect_set(F.when(~in_crowd, F.col("side"))),
+        crowds=F.count_if(in_crowd),
     )
-    pairs = _within_radius(bounded, keys, grids["sides"])
-    ranked = top_k_per_group(pairs, ["id"], ["metres", "neighbour_id"], k, "rank").select(
-        "id", "rank", "neighbour_id", "metres", "payload"
+    others = points.select(*keys, F.struct("id", "point", "payload").alias("other"))
+    searches = [_search_grids(points.where(~in_crowd), others, keys, found["sides"])]
+    if found["crowds"]:
+        searches += _search_crowds(points.where(in_crowd), others, keys, k, direct_limit)
+
+    pairs = (search.select("id", "point", "radius", "other") for search in searches)
+    straight = geo.chord(F.col("point"), F.col("other.point"))
+    close = (
+        reduce(DataFrame.union, pairs)
+        .where((straight <= _reach()) & (F.col("id") != F.col("other.id")))
+        .withColumns({"metres": _whole_metres(straight), "neighbour_id": F.col("other.id")})
+        .where(F.col("metres") <= F.col("radius"))
+        .select("id", "neighbour_id", "metres", "other.payload")
     )
-    if not found["crowded_spots"]:
-        return ranked
-
-    # On a crowded spot, k rows at distance 0 come before the last eligible one and all later rows.
-    # These therefore have the same neighbours, and the former stands in for the latter.
-    ranked = materialize(ranked)
-    shared = eligible.where(is_stand_in).select(*spot, "id").join(ranked, "id")
-    others = places.select(*spot, "id").join(shared.withColumnRenamed("id", "stand_in"), spot)
-    return ranked.union(others.where(F.col("id") > F.col("stand_in")).select(*ranked.columns))
+    ranked = top_k_per_group(close, ["id"], ["metres", "neighbour_id"], k, "rank")
+    return ranked.select("id", "rank", "neighbour_id", "metres", "payload")
 
 
-def _with_radius(places: DataFrame, keys: Sequence[str], k: int, max_metres: int) -> DataFrame:
+def _with_radius(points: DataFrame, keys: Sequence[str], k: int, max_metres: int) -> DataFrame:
     """Add the ``radius`` that holds a row's ``k`` nearest, and the ``side`` of a grid to match."""
     along_curve = [*keys, "curve", "id"]
     run = Window.partitionBy("run", *keys).orderBy("curve", "id")
@@ -74,7 +82,7 @@ def _with_radius(places: DataFrame, keys: Sequence[str], k: int, max_metres: int
     stretches = (F.greatest(F.lit(0.0), *names[start : start + k]) for start in range(k + 1))
     grid_no = F.ceil(F.log(float(_GRID_STEP), 2 * _reach() / _FINEST_SIDE))
     return (
-        places.repartitionByRange(*along_curve)
+        points.repartitionByRange(*along_curve)
         .sortWithinPartitions(*along_curve)
         .withColumn("run", F.floor(F.monotonically_increasing_id() / _RUN_LENGTH))
         .withColumns(chords)
@@ -85,30 +93,62 @@ def _with_radius(places: DataFrame, keys: Sequence[str], k: int, max_metres: int
     )
 
 
-def _within_radius(places: DataFrame, keys: Sequence[str], sides: Sequence[float]) -> DataFrame:
-    """Pair each place with the others within its radius, looking into at most eight cells."""
-    position, side = F.col("point"), F.col("side")
-    block = F.xxhash64(side, "cell").alias("block")
-    probes = geo.with_cells_near(places, position, position, _reach(), side).select(
-        block, *keys, "id", "radius", position.alias("origin")
+def _search_grids(
+    seekers: DataFrame, others: DataFrame, keys: Sequence[str], sides: Sequence[float]
+) -> DataFrame:
+    """Pair each seeker with the rows in the eight or fewer cells that its radius touches."""
+    point, side = F.col("point"), F.col("side")
+    probes = cells.with_blocks_near(seekers, cells.box(point, point), _reach(), side)
+    in_every_grid = others.withColumn("side", F.explode(F.lit(sorted(sides)).cast("array<double>")))
+    home = F.xxhash64(side, cells.cell_of(F.col("other.point"), side))
+    return in_every_grid.select(home.alias("block"), *others.columns).join(
+        probes.withColumn("block", F.xxhash64(side, "block")), ["block", *keys]
     )
-    indexed = (
-        places.withColumn("side", F.explode(F.lit(sorted(sides)).cast("array<double>")))
-        .withColumn("cell", geo.cell_of(position, side))
-        .select(block, *keys, F.col("id").alias("neighbour_id"), "point", "payload")
+
+
+def _search_crowds(
+    seekers: DataFrame, others: DataFrame, keys: Sequence[str], k: int, direct_limit: int
+) -> Iterator[DataFrame]:
+    """Pair the seekers of each cell with its shortlist, halving the cells where both are long."""
+    side, cell = _CROWD_SIDE, [*keys, "cell"]
+    boxes = cells.bounding_boxes(seekers, keys, side)
+    nearby = others.withColumn("block", cells.cell_of(F.col("other.point"), 1.0)).join(
+        cells.with_blocks_near(boxes, F.col("box"), 0.5 + _NOISE, 1.0), ["block", *keys]
     )
-    straight = geo.chord(F.col("origin"), position)
+    for halvings_left in range(cells.MAX_HALVINGS, -1, -1):
+        shortlists = materialize(_shortlists(nearby, cell, k))
+        too_long = (F.least("size", "count") > k + direct_limit) & F.lit(halvings_left > 0)
+        unsettled, measured = materialize_measured(
+            shortlists.groupBy(*cell, "size").count().where(too_long), cells=F.count("*")
+        )
+        yield cells.in_cells(seekers, side).join(shortlists.join(unsettled, cell, "anti"), cell)
+        if not measured["cells"]:
+            return
+        side /= 2
+        halves = cells.bounding_boxes(seekers, keys, side)
+        inherited = shortlists.join(unsettled, cell, "semi").select(*cell, "other")
+        nearby = inherited.withColumnRenamed("cell", "parent").join(
+            halves.withColumn("parent", cells.parent_of(F.col("cell"))), [*keys, "parent"]
+        )
+
+
+def _shortlists(nearby: DataFrame, cell: Sequence[str], k: int) -> DataFrame:
+    """Once k + 1 rows are at distance 0 from a whole cell, no greater id can be a neighbour."""
+    point = F.col("other.point")
+    least, greatest = cells.distance_bounds(F.col("box"), cells.box(point, point))
+    possible = nearby.where(least <= 0.5 + _NOISE)
+    certain = possible.where(greatest < 0.5 - _NOISE).select(*cell, F.col("other.id").alias("last"))
+    cutoffs = top_k_per_group(certain, cell, ["last"], k + 1, "rank").where(F.col("rank") > k)
     return (
-        indexed.join(probes, ["block", *keys])
-        .where((straight <= _reach()) & (F.col("id") != F.col("neighbour_id")))
-        .withColumn("metres", _whole_metres(straight))
-        .where(F.col("metres") <= F.col("radius"))
+        possible.join(materialize(cutoffs), list(cell), "left")
+        .where(F.col("last").isNull() | (F.col("other.id") <= F.col("last")))
+        .select(*cell, "size", "other")
     )
 
 
 def _reach() -> Column:
-    """Slightly more than the greatest distance that still rounds to the radius."""
-    return F.col("radius") + 0.501
+    """The greatest distance that may still round to the radius."""
+    return F.col("radius") + (0.5 + _NOISE)
 
 
 def _whole_metres(straight: Column) -> Column:

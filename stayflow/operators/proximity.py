@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions import geo
+from stayflow.operators import cells
 from stayflow.sources.scratch import materialize, materialize_measured
 
 # Cells meet in blocks this many link distances wide, which bounds the cells in a block.
 _BLOCK_WIDTH = 8
-# After this many halvings a cell is smaller than the rounding error of a coordinate.
-_MAX_HALVINGS = 36
 
 
 def proximity_links(points: DataFrame, metres: float, direct_limit: int = 1024) -> DataFrame:
@@ -32,15 +31,14 @@ def proximity_links(points: DataFrame, metres: float, direct_limit: int = 1024)
     """
     limit = geo.chord_of_arc(metres)
     side = 0.999 * limit / math.sqrt(3)
-    cells = materialize(_boxes(points, side))
-    shared = cells.where(F.col("size") > 1).select("key", "cell", F.col("first_id").alias("a"))
-    links = [_in_cells(points, side).join(shared, ["key", "cell"]).select("a", "id")]
+    boxes = materialize(cells.bounding_boxes(points, ["key"], side))
+    shared = boxes.where(F.col("size") > 1)
+    links = [cells.in_cells(points, side).join(shared, ["key", "cell"]).select("first_id", "id")]
 
-    pairs = _nearby_cells(cells, limit)
-    verdict = F.col("verdict")
-    for halvings in range(_MAX_HALVINGS + 1):
+    pairs, verdict = _nearby_cells(boxes, limit, side), F.col("verdict")
+    for halvings_left in range(cells.MAX_HALVINGS, -1, -1):
         near, left_open = materialize_measured(
-            _classify(pairs, limit, direct_limit, final=halvings == _MAX_HALVINGS),
+            _classify(pairs, limit, direct_limit, final=not halvings_left),
             small=F.count_if(verdict == "small"),
             crowded=F.count_if(verdict == "crowded"),
         )
@@ -52,71 +50,46 @@ def proximity_links(points: DataFrame, metres: float, direct_limit: int = 1024)
             break
         side /= 2
         crowded = near.where(verdict == "crowded").join(linked, ["a", "b"], "anti")
-        pairs = _halve(crowded, _boxes(points, side))
+        pairs = _halve(crowded, points, side)
     return reduce(DataFrame.union, links).toDF("a", "b")
 
 
-def _in_cells(points: DataFrame, side: float) -> DataFrame:
-    return points.withColumn("cell", geo.cell_of(F.col("point"), side))
+def _summary() -> Column:
+    return F.struct("cell", "size", "box")
 
 
-def _boxes(points: DataFrame, side: float) -> DataFrame:
-    """Per key and cell: its number of rows, their smallest id and their bounding box."""
-    corners = (
-        F.struct(*(extreme(f"point.{axis}").alias(axis) for axis in geo.AXES)).alias(corner)
-        for corner, extreme in (("low", F.min), ("high", F.max))
-    )
-    return (
-        _in_cells(points, side)
-        .groupBy("key", "cell")
-        .agg(F.count("*").alias("size"), F.min("id").alias("first_id"), *corners)
-    )
-
-
-def _box() -> Column:
-    return F.struct("cell", "size", "low", "high")
-
-
-def _nearby_cells(cells: DataFrame, limit: float) -> DataFrame:
-    """Pairs of boxes that may hold close rows, with the ids ``a`` and ``b`` that stand for them."""
+def _nearby_cells(boxes: DataFrame, limit: float, side: float) -> DataFrame:
+    """Pairs of cells that may hold close rows, with the ids ``a`` and ``b`` that stand for them."""
     width = _BLOCK_WIDTH * limit
-    left = cells.select("key", F.col("first_id").alias("a"), _box().alias("left"))
-    right = cells.select("key", F.col("first_id").alias("b"), _box().alias("right"))
+    left = boxes.select("key", F.col("first_id").alias("a"), _summary().alias("left"))
+    right = boxes.select("key", F.col("first_id").alias("b"), _summary().alias("right"))
     # A box is filed under its low corner, which can be a cell's side farther than its nearest row.
-    reach = limit * (1 + 1 / math.sqrt(3))
-    visiting = geo.with_cells_near(left, F.col("left.low"), F.col("left.high"), reach, width)
-    at_home = right.withColumn("cell", geo.cell_of(F.col("right.low"), width))
-    return visiting.join(at_home, ["key", "cell"]).where(F.col("a") < F.col("b"))
+    at_home = right.withColumn("block", cells.cell_of(F.col("right.box.low"), width))
+    visiting = cells.with_blocks_near(left, F.col("left.box"), limit + side, width)
+    return visiting.join(at_home, ["key", "block"]).where(F.col("a") < F.col("b"))
 
 
 def _classify(pairs: DataFrame, limit: float, direct_limit: int, final: bool) -> DataFrame:
-    """Drop the pairs of boxes that are too far apart, and say how to go on with the others."""
-    gaps, spans = [], []
-    for axis in geo.AXES:
-        ahead = F.col(f"right.low.{axis}") - F.col(f"left.high.{axis}")
-        behind = F.col(f"left.low.{axis}") - F.col(f"right.high.{axis}")
-        gaps.append(F.greatest(ahead, behind, F.lit(0.0)))
-        spans.append(F.least(ahead, behind))
+    """Drop the pairs of cells that are too far apart, and say how to go on with the others."""
+    least, greatest = cells.distance_bounds(F.col("left.box"), F.col("right.box"))
     verdict = (
-        F.when((geo.length(*spans) <= limit) | F.lit(final), "linked")
+        F.when((greatest <= limit) | F.lit(final), "linked")
         .when(F.col("left.size") <= direct_limit / F.col("right.size"), "small")
         .otherwise("crowded")
     )
-    cells = (F.col(f"{end}.cell").alias(f"{end}_cell") for end in ("left", "right"))
-    return pairs.where(geo.length(*gaps) <= limit).select(
-        "key", "a", "b", *cells, verdict.alias("verdict")
-    )
+    ends = (F.col(f"{end}.cell").alias(f"{end}_cell") for end in ("left", "right"))
+    return pairs.where(least <= limit).select("key", "a", "b", *ends, verdict.alias("verdict"))
 
 
 def _compare_rows(pairs: DataFrame, points: DataFrame, side: float, limit: float) -> DataFrame:
-    rows = _in_cells(points, side).select("key", "cell", "point")
+    rows = cells.in_cells(points, side).select("key", "cell", "point")
     close = geo.chord(F.col("left"), F.col("right")) <= limit
     return _open_cells(pairs, rows).where(close).select("a", "b")
 
 
-def _halve(pairs: DataFrame, halves: DataFrame) -> DataFrame:
-    parent = F.struct(*(F.shiftright(f"cell.{axis}", 1).alias(axis) for axis in geo.AXES))
-    return _open_cells(pairs, halves.select("key", parent, _box()))
+def _halve(pairs: DataFrame, points: DataFrame, side: float) -> DataFrame:
+    halves = cells.bounding_boxes(points, ["key"], side)
+    return _open_cells(pairs, halves.select("key", cells.parent_of(F.col("cell")), _summary()))
 
 
 def _open_cells(pairs: DataFrame, contents: DataFrame) -> DataFrame:

@@ -36,16 +36,6 @@ class Folder:
         size = self._fs.getContentSummary(self._path).getLength()
         return size, self._fs.getFileStatus(self._path).getModificationTime()
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a subfolder with a new name, which is removed when the application ends."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return self._fs.makeQualified(child).toString()
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
     def last_record(self) -> dict[str, Any] | None:
         """The JSON record that was appended last, if any."""
         number = self._last_number()
@@ -85,3 +75,17 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._new_path(self._path, name)
+
+
+class OwnFolder(Folder):
+    """A subfolder with a new, random name. Only this kind of folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import tempfile
 from typing import Any
-from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stayflow.session import is_local
-from stayflow.sources.files import Folder
+from stayflow.sources.files import OwnFolder
 
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written_to: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own subfolder of the shared folder."""
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused folder inside this application's own part of the shared folder."""
     context = spark.sparkContext
     if context not in _application_folders:
-        shared = Folder(spark, shared_folder(spark))
-        _application_folders[context] = shared.temporary_child("stayflow")
-    return f"{_application_folders[context]}/{label}-{uuid4().hex}"
+        application = OwnFolder(spark, shared_folder(spark), "stayflow")
+        application.remove_at_exit()
+        _application_folders[context] = application.uri()
+    return OwnFolder(spark, _application_folders[context], label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,10 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table is used rather than ``checkpoint()`` because later steps can then prune its
     columns, and choose join strategies by its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _written_to[written] = path
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder.uri())
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri())
+    _written_to[written] = folder
     return written
 
 
@@ -61,5 +61,5 @@ def discard(rows: DataFrame) -> None:
 
     Loops call this on their previous state, so that their disk use does not grow with each pass.
     """
-    if path := _written_to.pop(rows, None):
-        Folder(rows.sparkSession, path).remove()
+    if folder := _written_to.pop(rows, None):
+        folder.remove()

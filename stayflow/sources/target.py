@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from stayflow.sources.catalog import register_table
 from stayflow.sources.files import Folder
-from stayflow.sources.scratch import scratch_path
+from stayflow.sources.scratch import scratch_folder
 
 _PART = "_part"
 _WHOLE_TABLE = ""
@@ -61,7 +61,7 @@ class Target:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Target:
         """An empty target in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "target"))
+        return cls(spark, scratch_folder(spark, "target").uri())
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))

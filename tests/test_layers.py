@@ -1,18 +1,22 @@
-"""The layers and reports on rows whose results were worked out by hand."""
+"""The layers and reports on rows whose results were worked out by hand or by brute force."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayflow import Sources, Target
 from stayflow.layers.performance import gold_property_performance
+from stayflow.plans import jobs
 from stayflow.plans.refresh import last_run, refresh
 from stayflow.pricing.rules import OPTIMAL, OVERPRICED, UNDERPRICED, PricingRules, price_label
+from stayflow.quality.jobs import rejected_bookings
 from stayflow.reports import analyst, dashboard
-from tests.compare import rows_of
-from tests.datasets import records, write_tables
+from tests.compare import assert_same_rows, rows_of
+from tests.datasets import messy_tables, records, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +121,38 @@ def test_a_listing_delivered_twice_gives_one_performance_row(spark, tmp_path, ta
     assert target.read("gold_price_prediction").count() == 2
 
 
+def test_aggregating_first_equals_joining_every_booking_to_every_review(spark, tmp_path):
+    tables = messy_tables()
+    tables["property_listings"] += tables["property_listings"][2:30:3]
+    listings = tables["property_listings"]
+    places = {row["destination_id"] for row in tables["destinations"]}
+    copies = Counter(row["property_id"] for row in listings if row["destination_id"] in places)
+    dated = [row for row in tables["bookings"] if row["check_in"] and row["check_out"]]
+    valid = [row for row in dated if row["check_in"] < row["check_out"]]
+    live = [row for row in tables["reviews"] if row["is_deleted"] is False]
+
+    expected = {}
+    for listing, times in copies.items():
+        silver = [row for row in valid if row["property_id"] == listing] * times
+        reviews = [row for row in live if row["property_id"] == listing]
+        joined = list(product(silver or [{}], reviews or [{}])) * times
+        expected[listing] = (
+            len({booking["booking_id"] for booking, _ in joined if booking}),
+            sum(booking.get("total_amount") or 0 for booking, _ in joined),
+            len({review["review_id"] for _, review in joined if review}),
+        )
+    performance = jobs.gold_property_performance(spark, write_tables(tmp_path, **tables))
+    assert by_listing(performance, "booking_count", "total_revenue", "review_count") == expected
+
+
+def test_silver_and_the_quarantine_together_hold_every_booking_row(spark, messy, target):
+    bookings = Sources(spark, messy).bookings
+    kept = jobs.silver_bookings(spark, messy, target).select(bookings.columns)
+    for _ in range(2):
+        rejected = rejected_bookings(spark, messy, target).select(bookings.columns)
+    assert_same_rows(rows_of(kept.union(rejected)), rows_of(bookings))
+
+
 @pytest.mark.parametrize("change", [{"min_demand": 4}, {"demand_weight": "0.123456"}])
 def test_unusable_rules_are_refused(change):
     with pytest.raises(ValueError):

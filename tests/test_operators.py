@@ -128,7 +128,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert_same_rows(found, list(smallest_connected(edges).items()))
 
 
-def test_nearest_neighbours_at_every_density(spark):
+@pytest.mark.parametrize(("numbering", "direct_limit"), [("random", 64), ("south to north", 4)])
+def test_nearest_neighbours_at_every_density(spark, numbering, direct_limit):
     rng = np.random.default_rng(5)
     places = [
         *cloud(rng, 150, 48.0, 11.0, 20_000),
@@ -138,9 +139,14 @@ def test_nearest_neighbours_at_every_density(spark):
         *[(48.01, 11.0)] * 30,
         *cloud(rng, 80, -17.0, 180.0, 3000),
         *((89.99, longitude) for longitude in rng.uniform(-180, 180, 40).tolist()),
+        *((90.0, longitude) for longitude in rng.uniform(-180, 180, 40).tolist()),
         (10.0, 10.0),
     ]
-    ids = rng.permutation(len(places)).tolist()
+    ids = list(range(len(places)))
+    if numbering == "random":
+        rng.shuffle(ids)
+    else:
+        places.sort()
     groups = rng.choice(["a", "b"], len(places), p=[0.8, 0.2]).tolist()
     metres = np.floor(haversine_matrix(places) + 0.5).astype(int).tolist()
     expected = []
@@ -156,7 +162,7 @@ def test_nearest_neighbours_at_every_density(spark):
         [(group, id_, *place, -id_) for group, id_, place in zip(groups, ids, places, strict=True)],
         "kind string, id bigint, latitude double, longitude double, payload bigint",
     )
-    assert_same_rows(rows_of(nearest_neighbours(rows, ["kind"], 5, 5000)), expected)
+    assert_same_rows(rows_of(nearest_neighbours(rows, ["kind"], 5, 5000, direct_limit)), expected)
 
 
 @pytest.mark.parametrize("direct_limit", [1, 1024])
