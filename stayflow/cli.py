@@ -8,9 +8,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from stayflow.layers.performance import Revenue
 from stayflow.plans.refresh import RefreshError
 from stayflow.session import build_session
 from stayflow.sources.inputs import SourceError
@@ -29,7 +31,12 @@ PACKAGES = (
 )
 
 # Annotation of a job's parameter -> how to read it from the command line.
-_READERS = {"int": int, "date": date.fromisoformat, "datetime | None": datetime.fromisoformat}
+_OPTION_KINDS = {
+    "int": {"type": int},
+    "date": {"type": date.fromisoformat},
+    "datetime | None": {"type": datetime.fromisoformat},
+    "Revenue": {"choices": get_args(Revenue)},
+}
 
 log = logging.getLogger("stayflow")
 
@@ -47,12 +54,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job named in ``argv`` and return the exit status."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
+    root, schema = options.pop("target", None), options.pop("schema", None)
+    if schema and not root:
+        parser.error("--schema needs --target")
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
-    root, schema = options.pop("target", None), options.pop("schema", None)
     if root:
         options["target"] = Target(spark, root, schema)
     try:
@@ -85,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.name == "target":
                 add("--target", help="folder of the stored tables (default: a temporary one)")
                 add("--schema", help="also register the target's tables in this catalog schema")
-            elif reader := _READERS.get(parameter.annotation):
+            elif kind := _OPTION_KINDS.get(parameter.annotation):
                 flag = "--" + parameter.name.replace("_", "-")
-                add(flag, type=reader, default=parameter.default, help="default: %(default)s")
+                add(flag, default=parameter.default, help="default: %(default)s", **kind)
     return parser

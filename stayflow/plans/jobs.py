@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.layers.performance import Revenue
 from stayflow.plans.inventory import control_totals, table_metadata
 from stayflow.plans.refresh import refresh, refreshed_temporary_target
 from stayflow.sources.inputs import Sources
@@ -17,11 +18,15 @@ from stayflow.sources.target import Target
 
 
 def full_refresh(
-    spark: SparkSession, source: str, target: Target | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    target: Target | None = None,
+    as_of: datetime | None = None,
+    revenue: Revenue = "reported",
 ) -> DataFrame:
     """Rebuild all seven tables, or finish a run that stopped, and return their control totals."""
     target = target or Target.temporary(spark)
-    refresh(Sources(spark, source), target, as_of=as_of)
+    refresh(Sources(spark, source), target, as_of=as_of, revenue=revenue)
     return control_totals(target)
 
 

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from functools import lru_cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stayflow.session import is_local
 from stayflow.sources.files import OwnFolder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _written_to: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
@@ -28,12 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused folder inside this application's own part of the shared folder."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        application = OwnFolder(spark, shared_folder(spark), "stayflow")
-        application.remove_at_exit()
-        _application_folders[context] = application.uri()
-    return OwnFolder(spark, _application_folders[context], label)
+    return OwnFolder(spark, _application_folder(spark, shared_folder(spark)), label)
+
+
+@lru_cache
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    folder = OwnFolder(spark, shared, "stayflow")
+    folder.remove_at_exit()
+    return folder.uri()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

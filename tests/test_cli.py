@@ -19,9 +19,15 @@ def test_a_job_stores_its_table_and_writes_its_result(spark, golden, tmp_path, t
     assert target.read("silver_properties").where("hour(_ingested_at) = 6").count() == 7
 
 
-def test_a_result_is_shown(spark, golden, capsys):
-    assert main(["kpi_total_revenue", "--source", golden]) == 0
-    assert "2000.00" in capsys.readouterr().out
+def test_a_refresh_with_exact_revenue_shows_its_totals(spark, golden, capsys):
+    assert main(["full_refresh", "--source", golden, "--revenue", "exact"]) == 0
+    assert "gold_property_performance|gold|7|7|1000.00" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_catalog_schema_needs_a_lasting_target(golden, capsys):
+    with pytest.raises(SystemExit):
+        main(["full_refresh", "--source", golden, "--schema", "dev"])
+    assert "--schema needs --target" in capsys.readouterr().err
 
 
 def test_a_missing_table_is_reported_without_a_traceback(spark, golden, target, caplog):
