@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning aggregates that were gathered during the write."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
