@@ -5,20 +5,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.llm import decontamination, exact_dedup, sharding, warc
-from stayflow.llm.frames import type_of
+from stayflow.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_model,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    warc,
+)
+from stayflow.llm.bpe_codec import Codec
+from stayflow.llm.frames import fold_of, type_of
+from stayflow.llm.nbsvm import Nbsvm
 from stayflow.sources.scratch import scratch_folder
 
 SHARDS = 40
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+# The fifth of the documents that each model never learns from, so that it can be measured there.
+QUALITY_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def default_codec() -> Codec:
+    """The tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return bpe.load_codec(Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> Nbsvm:
+    """The quality classifier, trained outside its test fold."""
+    return quality.train_classifier(docs, labels.where(fold_of("doc_id") != QUALITY_TEST_FOLD))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    found = pii.find_personal_data(read_table(spark, source, "documents"))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     found = decontamination.find_contamination(
@@ -34,6 +85,18 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document goes when all repeats of 200 bytes are cut out."""
+    cut = substring_dedup.remove_repeats(read_table(spark, source, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """For each document, the one with the same text that stays."""
     return exact_dedup.mark_duplicates(read_table(spark, source, "documents"))
@@ -53,6 +116,24 @@ def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SimHash, and its group of documents linked within three bits."""
+    return simhash.find_near_duplicates(read_table(spark, source, "documents")).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's learned chance of being good, and whether that is enough to keep it."""
+    docs = read_table(spark, source, "documents")
+    model = quality_model(docs, read_table(spark, source, "labels"))
+    return docs.select(
+        "doc_id",
+        fold_of("doc_id").eqNullSafe(QUALITY_TEST_FOLD).alias("held_out"),
+        quality.quality_score(model).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     """Archive every page as WARC, and describe the records that reading the archives gives."""
     pages = read_table(spark, source, "pages")
@@ -67,3 +148,26 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast(id_type),
     )
+
+
+def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    return tokens_with_digests(read_table(spark, source, "documents")).drop("tokens")
+
+
+def tokens_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's packed ``tokens``, their number, and digests of both directions."""
+    return bpe.round_trip(docs, default_codec()).select(
+        "doc_id",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "tokens",
+    )
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a model of the other documents."""
+    held_out = fold_of("doc_id").eqNullSafe(LANGUAGE_MODEL_TEST_FOLD)
+    scored = language_model.score_documents(read_table(spark, source, "documents"), ~held_out)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
