@@ -1,7 +1,13 @@
-"""Silver bookings stored by month of arrival, so that late rows rewrite only their months."""
+"""Silver bookings stored by month of arrival, so that late rows rewrite only their months.
+
+The table remembers which delivered files it has taken in, by a digest of their rows and not by
+their names. That list is published together with the months, so a stop cannot part the two.
+"""
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +18,14 @@ from stayflow.functions.exact import money_sum_or_zero
 from stayflow.layers.bronze import bronze_bookings
 from stayflow.layers.silver import silver_bookings
 from stayflow.plans.tables import TABLES
-from stayflow.sources.target import Target, partitions_of
+from stayflow.sources.scratch import discard, materialize
+from stayflow.sources.target import Target
 
 MONTHLY_SILVER = "silver_bookings_by_month"
 
+# Table properties: how many files with each digest were taken in, and how many rows each month got.
+_TAKEN, _ADDED = "late_files", "late_rows_per_month"
+
 
 def store_by_month(
     target: Target, bookings: DataFrame, listings: DataFrame, as_of: datetime | None = None
@@ -23,49 +33,66 @@ def store_by_month(
     """Store the silver bookings with one folder per check-in month."""
     silver = TABLES["silver_bookings"]
     rows = _to_silver(bookings, listings, as_of)
-    target.write(MONTHLY_SILVER, rows, silver.comment, silver.properties, _month())
+    properties = {**silver.properties, _TAKEN: "{}", _ADDED: "{}"}
+    target.write(MONTHLY_SILVER, rows, silver.comment, properties, _month())
 
 
 def backfill(
-    target: Target,
-    bookings: DataFrame,
-    late_rows: DataFrame,
-    listings: DataFrame,
-    as_of: datetime | None = None,
-) -> DataFrame:
-    """Rebuild the months in which ``late_rows`` has a valid stay, and report on every month.
-
-    ``bookings`` is the source before these late rows. The months are rebuilt from both rather than
-    appended to, so running the same backfill again adds nothing twice.
+    target: Target, late_rows: DataFrame, listings: DataFrame, as_of: datetime | None = None
+) -> None:
+    """Add the valid stays of those files of ``late_rows`` that were not taken in before.
+
+    A file that is delivered again adds nothing, even under another name. Rows that repeat within a
+    file, across different files or in equal files of one delivery all stay.
     """
-    gained = _to_silver(late_rows, listings, as_of)
-    months = partitions_of(gained, _month())
-    in_months = _month().cast("string").isin(sorted(months))
-    if months:
-        # The bound on the bare column lets the scan skip files of earlier arrivals.
-        earliest = F.array_min(F.lit(sorted(months)).cast("array<date>"))
-        on_time = bookings.where((F.col("check_in") >= earliest) & in_months)
-        rebuilt = _to_silver(on_time, listings, as_of).union(gained)
-        target.replace_partitions(MONTHLY_SILVER, rebuilt, _month(), months)
-
-    month = _month().alias("check_in_month")
-    added = gained.groupBy(month).count()
-    stored = target.read(MONTHLY_SILVER).groupBy(month)
-    totals = stored.agg(
+    taken, added = _tally(target, _TAKEN), _tally(target, _ADDED)
+    delivered, new_files = Counter(), []
+    for file, digest in sorted(_file_digests(late_rows).collect()):
+        delivered[digest] += 1
+        if delivered[digest] > taken[digest]:
+            new_files.append(file)
+    if not new_files:
+        return
+
+    fresh = materialize(late_rows.where(F.input_file_name().isin(new_files)))
+    gained = _to_silver(fresh, listings, as_of)
+    gains = Counter(dict(gained.groupBy(_month().cast("string")).count().collect()))
+    rows = target.read(MONTHLY_SILVER, gains.keys()).unionByName(gained)
+    properties = {_TAKEN: json.dumps(taken | delivered), _ADDED: json.dumps(added + gains)}
+    target.replace_partitions(MONTHLY_SILVER, rows, _month(), gains, properties)
+    discard(fresh)
+
+
+def monthly_report(target: Target) -> DataFrame:
+    """Per stored month: its totals, and how many of its rows all backfills so far have added."""
+    per_month = F.from_json(F.lit(json.dumps(_tally(target, _ADDED))), "map<string,bigint>")
+    added = F.zeroifnull(per_month[F.col("check_in_month").cast("string")])
+    stored = target.read(MONTHLY_SILVER).groupBy(_month().alias("check_in_month"))
+    return stored.agg(
         F.count("*").alias("row_count"),
         F.sum("nights_stayed").alias("nights"),
         money_sum_or_zero("total_amount").alias("amount"),
-    )
-    return totals.join(added, "check_in_month", "left").select(
+    ).select(
         "check_in_month",
         "row_count",
-        F.zeroifnull("count").alias("added_rows"),
+        added.alias("added_rows"),
         "nights",
         "amount",
-        F.col("check_in_month").cast("string").isin(sorted(months)).alias("rewritten"),
+        (added > 0).alias("rewritten"),
     )
 
 
+def _file_digests(rows: DataFrame) -> DataFrame:
+    """Each file with a digest that depends on its rows alone, in whatever order."""
+    row_hash = F.xxhash64(F.struct("*").cast("string")).cast("decimal(20,0)").alias("row_hash")
+    per_file = rows.select(F.input_file_name().alias("file"), row_hash).groupBy("file")
+    return per_file.agg(F.concat_ws(":", F.count("*"), F.sum("row_hash")))
+
+
+def _tally(target: Target, name: str) -> Counter:
+    return Counter(json.loads(target.describe(MONTHLY_SILVER).properties[name]))
+
+
 def _month() -> Column:
     return month_start("check_in")
 

@@ -30,7 +30,8 @@ def listing_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     start, state = F.col("valid_from"), F.struct(*TRACKED)
     timeline = {"keys": ["property_id"], "order": start, "band": minute_number(start)}
 
-    states = snapshot.join(updates, "property_id", "semi").unionByName(changes)
+    updated = updates.select("property_id").distinct()
+    states = snapshot.join(updated, "property_id", "semi").unionByName(changes)
     previous = max_before(F.struct(start, state.alias("state")))
     starts = materialize(
         with_running(states, **timeline, previous=previous)
@@ -40,7 +41,7 @@ def listing_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     versions = with_running(
         starts, **timeline, earlier=sum_before(F.lit(1)), valid_to=min_after(start)
     )
-    never_updated = snapshot.join(updates, "property_id", "anti")
+    never_updated = snapshot.join(updated, "property_id", "anti")
     return versions.unionByName(never_updated, allowMissingColumns=True).select(
         "property_id",
         (F.zeroifnull("earlier") + 1).cast("int").alias("version_no"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.changes.merge import BOOKINGS, LISTINGS, REVIEWS, Merge, plan_merge, store_snapshot
+from stayflow.changes.patched import PatchedTable
 from stayflow.layers.performance import listing_activity, performance_columns
 from stayflow.layers.silver import located_listings, valid_bookings
 from stayflow.operators.joins import lookup
@@ -24,15 +25,20 @@ CURRENT_PERFORMANCE = "current_property_performance"
 _INPUTS = (LISTINGS, BOOKINGS, REVIEWS)
 
 
+def stored_performance(target: Target) -> PatchedTable:
+    return PatchedTable(target, CURRENT_PERFORMANCE)
+
+
 def initialize(sources: Sources, target: Target) -> None:
     """Store the current listings, bookings and reviews and their performance, where missing."""
     side_by_side(
         target.spark, lambda t: store_snapshot(target, t, sources.read(t.snapshot)), _INPUTS
     )
-    if not target.find(CURRENT_PERFORMANCE):
-        rows = _performance(*(target.read(table.name) for table in _INPUTS), sources.destinations)
+    if not stored_performance(target).exists():
+        inputs = (table.stored_in(target).read() for table in _INPUTS)
+        rows = _performance(*inputs, sources.destinations)
         comment = "Bookings, revenue and ratings per listing, from each record's current version"
-        target.write(CURRENT_PERFORMANCE, rows, comment, PERFORMANCE.properties)
+        stored_performance(target).create(rows, "property_id", comment, PERFORMANCE.properties)
 
 
 def apply_updates(
@@ -40,21 +46,22 @@ def apply_updates(
 ) -> None:
     """Merge the three update tables, given by name, and repair the listings that they touch.
 
-    The performance table is replaced before the merges are committed. If the job stops in between,
+    The performance table is patched before the merges are committed. If the job stops in between,
     the next run finds the same changes again; the other order would forget them.
     """
     merges = side_by_side(
         target.spark, lambda table: plan_merge(target, table, updates[table.updates]), _INPUTS
     )
-    if not any(merge.partitions for merge in merges):
+    if not any(merge.size for merge in merges):
         return
     touched = materialize(touched_listings(merges))
     inputs = (
-        merge.applied_to(lookup(target.read(merge.table.name), touched, ["property_id"], "semi"))
+        merge.applied_to(lookup(merge.stored.read(), touched, ["property_id"], "semi"))
         for merge in merges
     )
-    untouched = target.read(CURRENT_PERFORMANCE).join(touched, "property_id", "anti")
-    target.write(CURRENT_PERFORMANCE, untouched.unionByName(_performance(*inputs, destinations)))
+    recomputed = _performance(*inputs, destinations).withColumn("_removed", F.lit(False))
+    changes = touched.join(recomputed, "property_id", "left").fillna({"_removed": True})
+    stored_performance(target).patch(changes)
     side_by_side(target.spark, Merge.commit, merges)
 
 

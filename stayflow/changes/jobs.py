@@ -60,7 +60,7 @@ def incremental_performance_refresh(
     updates = {table: sources.read(table) for table in schemas.UPDATES}
     incremental.initialize(sources, target)
     incremental.apply_updates(target, updates, sources.destinations)
-    return target.read(incremental.CURRENT_PERFORMANCE)
+    return incremental.stored_performance(target).read()
 
 
 def recommendation_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -79,7 +79,8 @@ def silver_bookings_month_backfill(
     late_rows = sources.read("booking_updates")
     if not target.find(backfill.MONTHLY_SILVER):
         backfill.store_by_month(target, sources.bookings, sources.listings)
-    return backfill.backfill(target, sources.bookings, late_rows, sources.listings)
+    backfill.backfill(target, late_rows, sources.listings)
+    return backfill.monthly_report(target)
 
 
 def _merged(
@@ -88,4 +89,4 @@ def _merged(
     sources, target = Sources(spark, source), target or Target.temporary(spark)
     merge.store_snapshot(target, table, sources.read(table.snapshot))
     merge.merge_updates(target, table, sources.read(table.updates))
-    return target.read(table.name)
+    return table.stored_in(target).read()

@@ -1,23 +1,23 @@
 """Stored tables with one current row per record, and merging deliveries into them.
 
 A row replaces the stored one only if it is a later version, so deliveries may be late, repeated,
-reordered or batched in any way. Tables are partitioned by when a record was created. Updates
-mostly concern recent records, so a merge rewrites few partitions and reads only the ids of the
-others.
+reordered or batched in any way. A merge scans the table once for the delivered ids, and writes
+nothing but the winning rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.changes.patched import PatchedTable
 from stayflow.operators.latest import latest_rows, version_order
 from stayflow.plans.tables import OWNERSHIP
 from stayflow.sources import schemas
-from stayflow.sources.scratch import materialize_measured
-from stayflow.sources.target import Target, partitions_of
+from stayflow.sources.scratch import discard, materialize, materialize_measured
+from stayflow.sources.target import Target
 
 
 @dataclass(frozen=True)
@@ -31,53 +31,48 @@ class CurrentTable:
     key: str
     snapshot: str
     updates: str
-    period: str = "month"
 
     @property
     def columns(self) -> list[str]:
         return list(schemas.UPDATES[self.updates])
 
-    def partition(self, created_at: str = "created_at") -> Column:
-        start = F.trunc(F.to_date(created_at), self.period)
-        return F.coalesce(start.cast("string"), F.lit("undated"))
+    def stored_in(self, target: Target) -> PatchedTable:
+        return PatchedTable(target, self.name)
 
 
 BOOKINGS = CurrentTable("current_bookings", "booking_id", "bookings", "booking_updates")
 REVIEWS = CurrentTable("current_reviews", "review_id", "reviews", "review_updates")
-LISTINGS = CurrentTable(
-    "current_listings", "property_id", "property_listings", "listing_updates", period="year"
-)
+LISTINGS = CurrentTable("current_listings", "property_id", "property_listings", "listing_updates")
 
 
 @dataclass(frozen=True)
 class Merge:
     """What a delivery changes in a stored table, worked out but not yet applied.
 
-    ``changes`` holds the winning new rows, each with the struct ``_replaced``: the stored row that
-    it displaces, or null. ``partitions`` are those that gain or lose a row.
+    ``changes`` holds the ``size`` winning new rows, each with the struct ``_replaced``: the stored
+    row that it displaces, or null.
     """
 
-    target: Target
-    table: CurrentTable
+    stored: PatchedTable
+    key: str
     changes: DataFrame
-    partitions: frozenset[str]
+    size: int
 
-    def applied_to(self, stored: DataFrame) -> DataFrame:
+    def applied_to(self, rows: DataFrame) -> DataFrame:
         """Stored rows as they will be after the merge."""
-        kept = stored.join(self.changes, self.table.key, "anti")
+        kept = rows.join(self.changes, self.key, "anti")
         return kept.unionByName(self.changes.drop("_replaced"))
 
     def commit(self) -> None:
-        """Replace the affected partitions at once. Nothing is written if nothing changes."""
-        if self.partitions:
-            name, partition = self.table.name, self.table.partition()
-            rows = self.applied_to(self.target.read(name, self.partitions))
-            self.target.replace_partitions(name, rows, partition, self.partitions)
+        """Publish all changes at once. Nothing is written if nothing changes."""
+        if self.size:
+            self.stored.patch(self.changes)
 
 
 def store_snapshot(target: Target, table: CurrentTable, snapshot: DataFrame) -> None:
     """Start the table from the latest snapshot row of each record, unless it exists already."""
-    if target.find(table.name):
+    stored = table.stored_in(target)
+    if stored.exists():
         return
     declared = schemas.UPDATES[table.updates]
     absent = {name: kind for name, kind in declared.items() if name not in snapshot.columns}
@@ -86,35 +81,40 @@ def store_snapshot(target: Target, table: CurrentTable, snapshot: DataFrame) ->
         {name: F.lit(None).cast(kind) for name, kind in absent.items()}
     )
     comment = f"The current version of each {table.key}, kept up to date from {table.updates}"
-    target.write(table.name, rows, comment, {**OWNERSHIP, "grain": table.key}, table.partition())
+    stored.create(rows, table.key, comment, OWNERSHIP)
 
 
 def plan_merge(target: Target, table: CurrentTable, updates: DataFrame) -> Merge:
-    """Find the delivered rows that are new, or later than the stored version."""
-    delivered_ids = updates.select(table.key)
-    held = target.read(table.name).join(delivered_ids, table.key, "semi")
-    stored = (
-        target.read(table.name, partitions_of(held, table.partition()))
-        .join(delivered_ids, table.key, "semi")
+    """Find the delivered rows that are new, or later than the stored version.
+
+    The delivery is reduced to one row per id before any join, so an id with very many versions is
+    no hot key, and Spark knows whether the ids are few enough to broadcast.
+    """
+    stored = table.stored_in(target)
+    delivered = materialize(latest_rows(updates.select(*table.columns), table.key))
+    held = (
+        stored.read()
+        .join(delivered, table.key, "semi")
         .select(table.key, "_snapshot", F.struct(*table.columns).alias("_replaced"))
     )
     order, replaced = version_order(table.columns, table.key), F.col("_replaced")
     is_later = F.struct(*order) > F.struct(*(replaced[name].alias(name) for name in order))
     snapshot_row = F.when(replaced["received_at"].isNull(), replaced).otherwise(F.col("_snapshot"))
-    changes, touched = materialize_measured(
-        latest_rows(updates.select(*table.columns), table.key)
-        .join(stored, table.key, "left")
+    changes, measured = materialize_measured(
+        delivered.join(held, table.key, "left")
         .where(replaced.isNull() | is_later)
         .withColumn("_snapshot", snapshot_row),
-        gaining=F.collect_set(table.partition()),
-        losing=F.collect_set(F.when(replaced.isNotNull(), table.partition("_replaced.created_at"))),
+        size=F.count("*"),
     )
-    return Merge(target, table, changes, frozenset((*touched["gaining"], *touched["losing"])))
+    discard(delivered)
+    return Merge(stored, table.key, changes, measured["size"])
 
 
 def merge_updates(target: Target, table: CurrentTable, updates: DataFrame) -> None:
     """Merge a delivery into the stored table. If this stops midway, the table is as before."""
-    plan_merge(target, table, updates).commit()
+    merge = plan_merge(target, table, updates)
+    merge.commit()
+    discard(merge.changes)
 
 
 def with_change_kind(stored: DataFrame, table: CurrentTable) -> DataFrame:

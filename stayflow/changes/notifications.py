@@ -18,7 +18,8 @@ _COMPARED = {
 def updated_listings(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """The listings after each one's latest update has replaced or added it."""
     winners = latest_rows(updates, "property_id").select(*listings.columns)
-    return listings.join(updates, "property_id", "anti").unionByName(winners)
+    updated = updates.select("property_id").distinct()
+    return listings.join(updated, "property_id", "anti").unionByName(winners)
 
 
 def changed_advice(old: DataFrame, new: DataFrame) -> DataFrame:

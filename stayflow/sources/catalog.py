@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# The property that marks a view as made here. No other view is ever replaced.
+_OWN_VIEW = "stayflow.view"
+
 
 def register_table(
     spark: SparkSession,
@@ -21,10 +24,7 @@ def register_table(
     The table is external, so neither switching nor redefining it touches any file.
     """
     table = _identifier(name)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name.rpartition('.')[0])}")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is already in the catalog and is not an external table")
+    if _claim(spark, name, "EXTERNAL"):
         if spark.table(name).schema.simpleString() == columns.simpleString():
             spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
         else:
@@ -40,8 +40,63 @@ def register_table(
     spark.catalog.refreshTable(name)
 
 
+def register_folders(
+    spark: SparkSession, name: str, columns: StructType, locations: Sequence[str], comment: str
+) -> None:
+    """Show the rows of any number of Parquet folders as one view."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c in columns)
+    selected = ", ".join(map(_quoted, columns.names))
+    parts = [f"SELECT {', '.join(nulls)} WHERE false"]
+    parts += [f"SELECT {selected} FROM parquet.{_quoted(location)}" for location in locations]
+    _register_view(spark, name, comment, " UNION ALL ".join(parts))
+
+
+def register_patched_view(
+    spark: SparkSession, name: str, base: str, changes: str, key: str
+) -> None:
+    """Show the table ``base`` with the latest row of ``changes`` applied for each key."""
+    comment, key = f"{base} with {changes} applied", _quoted(key)
+    base, changes = _identifier(base), _identifier(changes)
+    query = f"""
+        SELECT * FROM {base} base
+        ANTI JOIN (SELECT DISTINCT {key} FROM {changes}) changed ON base.{key} = changed.{key}
+        UNION ALL
+        SELECT * EXCEPT (_patch, _removed, _latest)
+        FROM (SELECT *, max(_patch) OVER (PARTITION BY {key}) AS _latest FROM {changes})
+        WHERE _patch = _latest AND NOT _removed
+    """
+    _register_view(spark, name, comment, query)
+
+
+def _register_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
+    _claim(spark, name, "VIEW")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_identifier(name)} COMMENT {_text(comment)}"
+        f" TBLPROPERTIES ({_text(_OWN_VIEW)} = 'true') AS {query}"
+    )
+
+
+def _claim(spark: SparkSession, name: str, kind: str) -> bool:
+    """Make room for an entry of this kind, and say whether there is one already."""
+    entry = _identifier(name)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name.rpartition('.')[0])}")
+    if not spark.catalog.tableExists(name):
+        return False
+    found = spark.catalog.getTable(name).tableType
+    if found != "EXTERNAL":
+        if _OWN_VIEW not in dict(spark.sql(f"SHOW TBLPROPERTIES {entry}").collect()):
+            raise ValueError(f"{name} is already in the catalog and is not an external table")
+    if found != kind:
+        spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {entry}")
+    return found == kind
+
+
 def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(map(_quoted, name.split(".")))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _text(value: str) -> str:

@@ -81,7 +81,8 @@ class OwnFolder(Folder):
     """A subfolder with a new, random name. Only this kind of folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -15,13 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayflow.sources.catalog import register_table
-from stayflow.sources.files import Folder
+from stayflow.sources.catalog import register_folders, register_table
+from stayflow.sources.files import Folder, OwnFolder
 from stayflow.sources.scratch import scratch_folder
 
 _PART = "_part"
@@ -45,18 +44,29 @@ class StoredTable:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def is_appended(self) -> bool:
+        """An appended folder belongs to no partition, and is listed under its own name."""
+        return any(name == folder for name, folder in self.folders.items())
+
+    @property
+    def top_folders(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders.values()}
+
 
 class Target:
     """Named Parquet tables under ``root``.
 
-    With ``schema``, unpartitioned tables also appear in that schema of the Spark catalog, with
-    their comment and properties, for SQL users and dashboards.
+    With ``schema``, the tables also appear in that schema of the Spark catalog, for SQL users and
+    dashboards: with their comment and properties, or as a view if they span several folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, str(root)).uri()
         self.schema = schema
+        self._made: dict[str, OwnFolder] = {}
+        self._retired: list[OwnFolder] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Target:
@@ -69,6 +79,9 @@ class Target:
     def folder(self, *parts: str) -> Folder:
         return Folder(self.spark, self.path(*parts))
 
+    def tables(self) -> list[str]:
+        return [name for name in self.folder().names() if self.find(name)]
+
     def find(self, table: str) -> StoredTable | None:
         record = self.folder(table, "_published").last_record()
         return StoredTable(**record) if record else None
@@ -100,8 +113,31 @@ class Target:
         folders = self._write_files(table, rows, partition)
         self._publish(table, rows.schema, folders, comment, properties)
 
+    def clear(
+        self,
+        table: str,
+        columns: StructType,
+        comment: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create the table without rows, or empty it."""
+        self._publish(table, columns, {}, comment, properties)
+
+    def append(
+        self, table: str, rows: DataFrame, properties: Mapping[str, str] | None = None
+    ) -> None:
+        """Add all the rows at once, as one more folder."""
+        (data,) = self._write_files(table, rows, None).values()
+        stored = self.describe(table)
+        self._publish(table, stored.columns, {**stored.folders, data: data}, None, properties)
+
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, names: Iterable[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column,
+        names: Iterable[str],
+        properties: Mapping[str, str] | None = None,
     ) -> None:
         """Replace the named partitions by ``rows``. No file of another partition is touched."""
         names = set(names)
@@ -109,7 +145,7 @@ class Target:
         if strays := sorted(written.keys() - names):
             raise ValueError(f"rows of {table} fall outside the replaced partitions: {strays}")
         kept = {name: at for name, at in self.describe(table).folders.items() if name not in names}
-        self._publish(table, rows.schema, {**kept, **written})
+        self._publish(table, rows.schema, {**kept, **written}, None, properties)
 
     def stream_folder(
         self, table: str, columns: StructType, comment: str, properties: Mapping[str, str]
@@ -120,12 +156,21 @@ class Target:
 
     def superseded(self, table: str) -> list[str]:
         """Data folders that the table no longer uses, for a retention policy to expire."""
-        in_use = {folder.partition("/")[0] for folder in self.describe(table).folders.values()}
+        in_use = self.describe(table).top_folders
         names = (name for name in self.folder(table).names() if name.startswith("data-"))
         return [self.path(table, name) for name in names if name not in in_use]
 
+    def expire_own_folders(self) -> None:
+        """Delete the folders that this object both wrote and replaced, as a long stream does.
+
+        DataFrames that were read from them stop working. Folders of other runs are never deleted.
+        """
+        while self._retired:
+            self._retired.pop().remove()
+
     def _write_files(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
-        data = f"data-{uuid4().hex}"
+        folder = OwnFolder(self.spark, self.path(table), "data")
+        self._made[data := folder.name] = folder
         if partition is None:
             rows.write.parquet(self.path(table, data))
             return {_WHOLE_TABLE: data}
@@ -151,19 +196,22 @@ class Target:
             folders=folders,
         )
         self.folder(table, "_published").append_record(asdict(stored))
+        replaced = before.top_folders - stored.top_folders
+        self._retired.extend(self._made.pop(name) for name in replaced if name in self._made)
         self.register(table)
 
     def register(self, table: str) -> None:
         """Point the catalog at the table's current rows, if this target has a schema."""
         if not self.schema:
             return
-        stored = self.describe(table)
-        if _WHOLE_TABLE in stored.folders:
-            location = self.path(table, stored.folders[_WHOLE_TABLE])
-            name = f"{self.schema}.{table}"
+        stored, name = self.describe(table), f"{self.schema}.{table}"
+        locations = [self.path(table, folder) for folder in stored.folders.values()]
+        if stored.folders.keys() == {_WHOLE_TABLE}:
             register_table(
-                self.spark, name, stored.columns, location, stored.comment, stored.properties
+                self.spark, name, stored.columns, *locations, stored.comment, stored.properties
             )
+        else:
+            register_folders(self.spark, name, stored.columns, locations, stored.comment)
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:

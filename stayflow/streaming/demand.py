@@ -20,6 +20,7 @@ from stayflow.streaming.sinks import no_rows, update_table
 
 TABLE = "live_daily_demand"
 SIGHTINGS = "live_daily_bookings"
+MAX_DELAY_HOURS = 72
 
 
 def start(
@@ -27,7 +28,7 @@ def start(
     listings: DataFrame,
     target: Target,
     every: str | None = None,
-    max_delay_hours: int = 72,
+    max_delay_hours: int = MAX_DELAY_HOURS,
 ) -> StreamingQuery:
     """Count the valid bookings at located ``listings`` that arrive soon after they were made."""
     made = F.col("created_at")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.changes.patched import PatchedTable
 from stayflow.layers import views
 from stayflow.sources.inputs import Sources
 from stayflow.sources.target import Target
@@ -30,7 +31,7 @@ def stream_property_performance(
     sources, target = Sources(spark, source), target or Target.temporary(spark)
     bookings, reviews = sources.stream("bookings"), sources.stream("reviews")
     performance.start(bookings, reviews, views.located(sources), target).awaitTermination()
-    return target.read(performance.TABLE)
+    return PatchedTable(target, performance.TABLE).read()
 
 
 def stream_booking_status(

@@ -1,18 +1,29 @@
-"""Pairing reviews with their stays, whichever of the two arrives first."""
+"""Pairing reviews with their stays, whichever of the two arrives first.
+
+A partner may come at any time, so both sides must be kept for good. Each is held once, in a narrow
+stored table instead of streaming state. A batch joins only its own rows to the other side, in plain
+joins that Spark can broadcast or split, and appends only what is new.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayflow.layers.performance import live_reviews
 from stayflow.layers.silver import valid_bookings
+from stayflow.operators.joins import lookup
 from stayflow.plans.tables import OWNERSHIP
+from stayflow.sources.scratch import discard, materialize
 from stayflow.sources.target import Target
-from stayflow.streaming.sinks import append_to_table
+from stayflow.streaming.sinks import update_table
 
 TABLE = "live_review_matches"
+CHECKOUTS = "live_checkouts"
+WRITTEN = "live_review_dates"
 
 _STAY = ["booking_id", "property_id"]
 
@@ -21,25 +32,45 @@ def start(
     bookings: DataFrame, reviews: DataFrame, target: Target, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of a review and its stay to the table once."""
-    comment = "Reviews written within 30 days of the end of their stay"
-    return append_to_table(matches(bookings, reviews), target, TABLE, comment, OWNERSHIP, every)
+    checkouts = valid_bookings(bookings).select(*_STAY, "check_out").dropna()
+    reviewed_at = F.col("created_at").alias("reviewed_at")
+    written = live_reviews(reviews).select(*_STAY, "review_id", reviewed_at).dropna()
+    if not target.find(TABLE):
+        target.clear(CHECKOUTS, checkouts.schema, "Every checkout day of each stay", OWNERSHIP)
+        target.clear(WRITTEN, written.schema, "When each live review was written", OWNERSHIP)
+        comment = "Reviews written within 30 days of the end of their stay"
+        target.clear(TABLE, matches(checkouts, written).schema, comment, OWNERSHIP)
+    both = checkouts.unionByName(written, allowMissingColumns=True)
+    return update_table(both, target, TABLE, partial(apply_batch, target), every)
 
 
-def matches(bookings: DataFrame, reviews: DataFrame, max_days: int = 30) -> DataFrame:
-    """The live reviews written up to ``max_days`` after the checkout of a version of their booking.
+def apply_batch(target: Target, arrived: DataFrame, _: int) -> None:
+    """Store both sides and then their pairs. Each step skips known rows, so it may be repeated."""
+    batch = materialize(arrived.distinct())
+    checkouts = batch.select(*_STAY, "check_out").dropna()
+    written = batch.select(*_STAY, "review_id", "reviewed_at").dropna()
+    other_checkouts = target.read(CHECKOUTS).join(checkouts, checkouts.columns, "anti")
+    _append_unknown(target, CHECKOUTS, checkouts)
+    _append_unknown(target, WRITTEN, written)
 
-    Each side is cut down to the columns of a pair and made distinct before the join. That keeps
-    the join's state narrow, and no pair can come out twice.
-    """
-    checkouts = valid_bookings(bookings).select(*_STAY, "check_out")
-    written = live_reviews(reviews).select(
-        *_STAY, "review_id", F.col("created_at").alias("reviewed_at")
-    )
+    pairs = matches(checkouts, target.read(WRITTEN)).union(matches(other_checkouts, written))
+    _append_unknown(target, TABLE, pairs := materialize(pairs))
+    discard(pairs)
+    discard(batch)
+
+
+def matches(checkouts: DataFrame, written: DataFrame, max_days: int = 30) -> DataFrame:
+    """The reviews written up to ``max_days`` after the checkout of a version of their booking."""
     delay = F.datediff(F.to_date("reviewed_at"), "check_out")
     return (
-        checkouts.dropna()
-        .dropDuplicates()
-        .join(written.dropna().dropDuplicates(), _STAY)
+        lookup(written, checkouts, _STAY, "inner")
         .where(delay.between(0, max_days))
         .select("review_id", *_STAY, "check_out", "reviewed_at", delay.alias("days_to_review"))
     )
+
+
+def _append_unknown(target: Target, table: str, rows: DataFrame) -> None:
+    """The stored table is cut down to the batch first, so a small batch never shuffles it."""
+    if target.describe(table).folders:
+        rows = rows.join(target.read(table).join(rows, rows.columns, "semi"), rows.columns, "anti")
+    target.append(table, rows)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayflow.changes.patched import PatchedTable
 from stayflow.functions.exact import money_sum
 from stayflow.layers.performance import (
     MEASURES,
@@ -18,6 +19,7 @@ from stayflow.layers.performance import (
 )
 from stayflow.layers.silver import valid_bookings
 from stayflow.plans.tables import PERFORMANCE
+from stayflow.sources.scratch import discard, materialize
 from stayflow.sources.target import Target
 from stayflow.streaming.sinks import no_rows, update_table
 
@@ -31,16 +33,19 @@ def start(
     target: Target,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start the located ``listings`` at zero, then overwrite the figures that each batch changes.
+    """Start the located ``listings`` at zero, then store only the rows that each batch changes.
 
     A batch carries totals and not increments, so applying it twice does no harm.
     """
-    if not target.find(TABLE):
+    table = PatchedTable(target, TABLE)
+    if not table.exists():
         idle = performance_columns(listing_activity(listings, no_rows(bookings), no_rows(reviews)))
-        target.write(TABLE, idle, PERFORMANCE.comment, PERFORMANCE.properties)
+        table.create(idle, "property_id", PERFORMANCE.comment, PERFORMANCE.properties)
 
     def apply_batch(totals: DataFrame, _: int) -> None:
-        target.write(TABLE, _overwrite_figures(target.read(TABLE), totals))
+        figures = materialize(totals.withColumns(measures()).select("property_id", *MEASURES))
+        table.patch(target.read(table.base).drop(*MEASURES).join(figures, "property_id"))
+        discard(figures)
 
     return update_table(running_totals(bookings, reviews), target, TABLE, apply_batch, every)
 
@@ -69,11 +74,3 @@ def running_totals(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def _stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def _overwrite_figures(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    figures = F.struct(*MEASURES)
-    changed = totals.withColumns(measures()).select("property_id", figures.alias("changed"))
-    current = F.coalesce("changed", figures)
-    updated = stored.join(changed, "property_id", "left")
-    return updated.withColumns({name: current[name] for name in MEASURES}).drop("changed")

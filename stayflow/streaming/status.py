@@ -42,7 +42,7 @@ def apply_batch(target: Target, listings: DataFrame, updates: DataFrame, batch_i
     them and only completes the merge of the versions.
     """
     merge = plan_merge(target, VERSIONS, updates)
-    if merge.partitions and target.describe(TABLE).properties.get(_LAST_BATCH) != str(batch_id):
+    if merge.size and target.describe(TABLE).properties.get(_LAST_BATCH) != str(batch_id):
         added = merge.changes.select(*VERSIONS.columns, F.lit(1).alias("sign"))
         withdrawn = merge.changes.select("_replaced.*", F.lit(-1))
         movements = _contributions(added.union(withdrawn), listings)

@@ -5,10 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from stayflow import Sources
+from stayflow import Sources, Target, maintenance
 from stayflow.changes import incremental, jobs, sql
 from stayflow.changes.backfill import MONTHLY_SILVER
 from stayflow.changes.merge import BOOKINGS, REVIEWS, merge_updates, store_snapshot
+from stayflow.changes.patched import PatchedTable
 from stayflow.layers.sql import SILVER_BOOKINGS
 from stayflow.sources import schemas
 from tests.compare import assert_matches_sql, rows_of
@@ -31,7 +32,8 @@ def deliveries(tmp_path, count: int) -> list[str]:
 
 
 def files(target, table) -> set[str]:
-    return set(target.read(table).inputFiles())
+    patched = PatchedTable(target, table)
+    return set((patched.read() if patched.exists() else target.read(table)).inputFiles())
 
 
 @pytest.mark.parametrize(
@@ -57,38 +59,63 @@ def test_a_stale_live_row_does_not_restore_a_deleted_review(spark, tmp_path, tar
 
     source = write_tables(tmp_path, reviews=version(5, True), review_updates=version(4, False))
     assert jobs.review_upsert(spark, source, target).count() == 0
-    assert target.read(REVIEWS.name).count() == 1
+    assert REVIEWS.stored_in(target).read().count() == 1
     deliver(source, "review_updates", version(6, False))
     assert jobs.review_upsert(spark, source, target).count() == 1
 
 
-def test_a_merge_rewrites_only_its_months_and_survives_an_outage(spark, tmp_path, target):
-    def booking(number, month, changed=None):
-        row = (number, datetime(2025, month, 1), changed, datetime(2025, 7, 9))
-        return records("booking_id created_at updated_at received_at", row)
+def test_a_merge_writes_only_its_winners_and_survives_an_outage(spark, tmp_path, target):
+    def bookings(numbers, changed=None):
+        rows = ((n, datetime(2024, n % 12 + 1, 1), changed, datetime(2025, 7, 9)) for n in numbers)
+        return records("booking_id created_at updated_at received_at", *rows)
 
-    snapshot = booking(1, 1) + booking(2, 2) + booking(3, 3)
-    moved = booking(2, 3, changed=datetime(2025, 7, 2))
-    sources = Sources(spark, write_tables(tmp_path, bookings=snapshot, booking_updates=moved))
+    one_per_month = bookings(range(12), changed=datetime(2025, 7, 2))
+    source = write_tables(tmp_path, bookings=bookings(range(60)), booking_updates=one_per_month)
+    sources, table = Sources(spark, source), BOOKINGS.stored_in(target)
     store_snapshot(target, BOOKINGS, sources.bookings)
     before = files(target, BOOKINGS.name)
 
     updates = sources.read("booking_updates")
     with pytest.raises(OSError):
-        merge_updates(FailingTarget(target, BOOKINGS.name), BOOKINGS, updates)
+        merge_updates(FailingTarget(target, table.changes), BOOKINGS, updates)
     assert files(target, BOOKINGS.name) == before
 
     merge_updates(target, BOOKINGS, updates)
-    months = target.read(BOOKINGS.name).selectExpr("booking_id", "month(created_at)")
-    assert sorted(rows_of(months)) == [(1, 1), (2, 3), (3, 3)]
-    assert files(target, BOOKINGS.name) & before == {f for f in before if "2025-01-01" in f}
+    assert rows_of(table.read().selectExpr("count(*)", "count(updated_at)")) == [(60, 12)]
+    assert files(target, table.base) == before and target.read(table.changes).count() == 12
+
+
+def test_patches_apply_in_order_in_python_and_sql_and_survive_a_broken_fold(spark, tmp_path):
+    target = Target(spark, tmp_path, schema="patched")
+    table = PatchedTable(target, "letters")
+    table.create(spark.sql("FROM VALUES ('a', 1), ('b', 2), ('c', 3) t(letter, id)"), "id", "", {})
+    for rows in (
+        "('x', 1, false), (NULL, 2, true), (NULL, 3, true)",
+        "('y', 1, false), ('z', 3, false)",
+    ):
+        table.patch(spark.sql(f"FROM VALUES {rows} t(letter, id, _removed)"))
+
+    def assert_current():
+        for rows in (table.read(), spark.table("patched.letters")):
+            assert sorted(rows_of(rows)) == [("y", 1), ("z", 3)]
+
+    assert_current()
+    with pytest.raises(OSError):
+        maintenance.compact(FailingTarget(target, table.changes))
+    assert_current()
+    assert maintenance.compact(target) == ["letters"]
+    assert_current()
+    assert files(target, "letters") == files(target, table.base)
+    assert maintenance.compact(target) == []
+    assert len(maintenance.superseded_folders(target)) == 4
 
 
 def test_incremental_refresh_in_batches_with_an_outage(spark, messy, tmp_path, target):
     first, second = deliveries(tmp_path, 2)
     jobs.incremental_performance_refresh(spark, first, target)
+    broken = FailingTarget(target, REVIEWS.stored_in(target).changes)
     with pytest.raises(OSError):
-        jobs.incremental_performance_refresh(spark, second, FailingTarget(target, REVIEWS.name))
+        jobs.incremental_performance_refresh(spark, second, broken)
     updated = jobs.incremental_performance_refresh(spark, second, target)
     assert_matches_sql(updated, sql.CURRENT_PERFORMANCE, messy)
 
@@ -108,13 +135,14 @@ def test_incremental_refresh_recomputes_only_touched_listings(spark, tmp_path, t
         bookings=booking(1, None),
         booking_updates=booking(2, datetime(2025, 7, 2)),
     )
-    table = incremental.CURRENT_PERFORMANCE
+    table = incremental.stored_performance(target)
     incremental.initialize(Sources(spark, source), target)
-    stored = target.read(table)
-    target.write(table, stored.withColumn("booking_count", stored.booking_count + 100))
+    stored = table.read()
+    target.write(table.base, stored.withColumn("booking_count", stored.booking_count + 100))
 
     updated = jobs.incremental_performance_refresh(spark, source, target)
     assert dict(rows_of(updated.select("property_id", "booking_count"))) == {1: 0, 2: 1, 3: 100}
+    assert target.read(table.changes).count() == 2
 
 
 def test_backfill_rewrites_only_months_that_gain_rows_and_can_be_repeated(spark, tmp_path, target):
@@ -133,3 +161,23 @@ def test_backfill_rewrites_only_months_that_gain_rows_and_can_be_repeated(spark,
 
     grown = write_tables(tmp_path / "grown", **{**tables, "bookings": tables["bookings"] + late})
     assert_matches_sql(target.read(MONTHLY_SILVER), SILVER_BOOKINGS, grown)
+
+
+def test_backfill_keeps_earlier_deliveries_and_takes_none_twice(spark, messy, tmp_path, target):
+    first, second = deliveries(tmp_path, 2)
+    first_under_another_name, _ = deliveries(tmp_path / "again", 2)
+    for source in (first, second, first_under_another_name):
+        jobs.silver_bookings_month_backfill(spark, source, target)
+    deliver(second, "bookings", messy_tables()["booking_updates"])
+    report = jobs.silver_bookings_month_backfill(spark, second, target)
+    assert_matches_sql(report, sql.BACKFILLED_MONTHS, messy)
+    assert_matches_sql(target.read(MONTHLY_SILVER), SILVER_BOOKINGS, second)
+
+
+def test_backfill_keeps_rows_that_really_repeat(spark, tmp_path, target):
+    stay = records("booking_id property_id check_in check_out", (1, 1, date(2025, 8, 1), date.max))
+    source = write_tables(tmp_path, property_listings=[{"property_id": 1}], bookings=stay)
+    for expected in (3, 5):
+        deliver(source, "booking_updates", stay * 2)
+        (month,) = jobs.silver_bookings_month_backfill(spark, source, target).collect()
+        assert (month.row_count, month.added_rows) == (expected, expected - 1)

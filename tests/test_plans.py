@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stayflow import Sources
 from stayflow.changes import jobs as changes
+from stayflow.changes.history import listing_history
+from stayflow.changes.notifications import updated_listings
 from stayflow.layers import views
 from stayflow.operators.joins import lookup
 from stayflow.pricing import jobs as pricing
@@ -61,6 +63,16 @@ def test_no_cross_join_forced_broadcast_row_blow_up_or_python(spark, golden, job
     assert not re.search("Cartesian|Broadcast|SinglePartition|Expand|Python|percentile", plan)
 
 
+def test_updates_are_reduced_to_distinct_ids_before_an_anti_join(spark, messy):
+    sources = Sources(spark, messy)
+    distinct_before_shuffle = r"Exchange .*\n.*HashAggregate\(keys=\[\w+#\w+\], functions=\[\]"
+    tables = sources.listings, sources.read("listing_updates")
+    with settings(spark, NO_BROADCASTS):
+        merged = changes.booking_upsert(spark, messy)
+        for rows in (updated_listings(*tables), listing_history(*tables), merged):
+            assert re.search(distinct_before_shuffle, explained(rows).partition("LeftAnti")[2])
+
+
 def test_scans_read_only_what_is_needed(spark, sample):
     plan = explained(reports.kpi_average_rating(spark, sample), "formatted")
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

@@ -93,6 +93,24 @@ def test_replacing_partitions_touches_no_others(spark, target):
         target.replace_partitions("days", days((1, 10)), day, replaced)
 
 
+def test_only_folders_that_this_run_wrote_and_replaced_expire(spark, target):
+    Target(spark, target.root).write("numbers", spark.range(1))
+    target.write("numbers", spark.range(2))
+    of_earlier_run = target.superseded("numbers")
+    target.write("numbers", spark.range(3))
+    target.append("numbers", spark.range(4))
+    target.expire_own_folders()
+    assert target.superseded("numbers") == of_earlier_run != []
+    assert target.read("numbers").count() == 7
+
+
+def test_a_view_of_someone_else_is_not_replaced(spark, tmp_path):
+    spark.sql("CREATE SCHEMA shared")
+    spark.sql("CREATE VIEW shared.numbers AS SELECT 1 AS id")
+    with pytest.raises(ValueError, match="already in the catalog"):
+        Target(spark, tmp_path, schema="shared").clear("numbers", spark.range(1).schema)
+
+
 def test_the_last_of_many_records_is_found(target):
     log = target.folder("log")
     assert log.last_record() is None

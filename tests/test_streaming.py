@@ -1,16 +1,17 @@
 """Streams give the batch answer however their input is cut, and wherever they are restarted."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stayflow import Sources, Target
+from stayflow import Sources, Target, maintenance
 from stayflow.layers import sql as layers_sql
 from stayflow.streaming import demand, jobs, matching, performance, silver, sql, status
 from tests.compare import assert_matches_sql
-from tests.datasets import deliver, messy_tables, write_tables
+from tests.datasets import deliver, golden_tables, messy_tables, records, write_tables
 from tests.outages import FailingTarget
 
 STREAMS = {
@@ -54,9 +55,11 @@ def test_three_deliveries_with_a_repeated_batch(spark, feed, target, job):
     ("job", "broken"),
     [
         (jobs.stream_booking_status, status.TABLE),
-        (jobs.stream_booking_status, status.VERSIONS.name),
+        (jobs.stream_booking_status, f"{status.VERSIONS.name}_changes"),
         (jobs.stream_daily_demand, demand.TABLE),
-        (jobs.stream_property_performance, performance.TABLE),
+        (jobs.stream_property_performance, f"{performance.TABLE}_changes"),
+        (jobs.stream_review_matching, matching.WRITTEN),
+        (jobs.stream_review_matching, matching.TABLE),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
@@ -69,6 +72,24 @@ def test_an_outage_inside_a_batch_loses_and_doubles_nothing(spark, feed, target,
     assert_matches_sql(job(spark, feed, target), STREAMS[job][1], feed)
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"), [(jobs.stream_property_performance, 1), (jobs.stream_review_matching, 2)]
+)
+def test_a_batch_of_one_review_writes_only_what_it_changes(spark, tmp_path, target, job, rows):
+    def stored_files() -> set[str]:
+        return {file for table in target.tables() for file in target.read(table).inputFiles()}
+
+    source = write_tables(tmp_path / "source", **golden_tables())
+    job(spark, source, target)
+    maintenance.compact(target)
+    before = stored_files()
+    columns = "review_id booking_id property_id is_deleted created_at"
+    deliver(source, "reviews", records(columns, (300, 101, 1, False, datetime(2024, 3, 5))))
+    job(spark, source, target)
+    assert before <= stored_files()
+    assert spark.read.parquet(*stored_files() - before).count() == rows
+
+
 def test_a_file_with_an_old_date_is_not_skipped(spark, feed, target):
     deliver_part(feed, 0, 2)
     jobs.stream_silver_bookings(spark, feed, target)
