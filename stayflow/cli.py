@@ -12,8 +12,9 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from stayflow import maintenance
 from stayflow.layers.performance import Revenue
-from stayflow.plans.refresh import RefreshError
+from stayflow.plans.refresh import RefreshError, UnfinishedRefreshError
 from stayflow.session import build_session
 from stayflow.sources.inputs import SourceError
 from stayflow.sources.target import MissingTableError, Target
@@ -35,7 +36,7 @@ _OPTION_KINDS = {
     "int": {"type": int},
     "date": {"type": date.fromisoformat},
     "datetime | None": {"type": datetime.fromisoformat},
-    "Revenue": {"choices": get_args(Revenue)},
+    "Revenue | None": {"choices": get_args(Revenue)},
 }
 
 log = logging.getLogger("stayflow")
@@ -56,6 +57,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the job named in ``argv`` and return the exit status."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
+    if chore := options.get("chore"):
+        target = Target(build_session(options["master"]), options["target"], options["schema"])
+        for line in chore(target):
+            print(line)
+        return 0
+
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     root, schema = options.pop("target", None), options.pop("schema", None)
     if schema and not root:
@@ -68,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["target"] = Target(spark, root, schema)
     try:
         result = job(spark, **options)
-    except (SourceError, MissingTableError) as error:
+    except (SourceError, MissingTableError, UnfinishedRefreshError) as error:
         log.error("%s", error)
         return 2
     except RefreshError as error:
@@ -84,6 +91,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
+    for chore in (maintenance.compact, maintenance.superseded_folders):
+        command = commands.add_parser(chore.__name__, help=chore.__doc__, description=chore.__doc__)
+        command.set_defaults(chore=chore)
+        command.add_argument("--target", required=True, help="folder of the stored tables")
+        command.add_argument("--schema", help="catalog schema in which they are registered")
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)

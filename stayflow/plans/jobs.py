@@ -1,7 +1,7 @@
 """Jobs that store the layers. Without a ``target`` they use a temporary one.
 
-A job named after a table also rebuilds the tables that it is made from, and returns its stored
-rows.
+A job named after a table first rebuilds those of its inputs that are out of date, and returns its
+stored rows. Revenue mode and pricing rules stay as the target last had them, unless they are given.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayflow.layers.performance import Revenue
 from stayflow.plans.inventory import control_totals, table_metadata
 from stayflow.plans.refresh import refresh, refreshed_temporary_target
+from stayflow.pricing.rules import PricingRules
 from stayflow.sources.inputs import Sources
 from stayflow.sources.target import Target
 
@@ -22,11 +23,12 @@ def full_refresh(
     source: str,
     target: Target | None = None,
     as_of: datetime | None = None,
-    revenue: Revenue = "reported",
+    revenue: Revenue | None = None,
+    rules: PricingRules | None = None,
 ) -> DataFrame:
     """Rebuild all seven tables, or finish a run that stopped, and return their control totals."""
     target = target or Target.temporary(spark)
-    refresh(Sources(spark, source), target, as_of=as_of, revenue=revenue)
+    refresh(Sources(spark, source), target, as_of=as_of, revenue=revenue, rules=rules)
     return control_totals(target)
 
 
@@ -73,22 +75,36 @@ def silver_properties(
 
 
 def gold_property_performance(
-    spark: SparkSession, source: str, target: Target | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    target: Target | None = None,
+    as_of: datetime | None = None,
+    revenue: Revenue | None = None,
 ) -> DataFrame:
     """Store bookings, revenue and ratings for every located listing."""
-    return _rebuilt("gold_property_performance", spark, source, target, as_of)
+    return _rebuilt("gold_property_performance", spark, source, target, as_of, revenue=revenue)
 
 
 def gold_price_prediction(
-    spark: SparkSession, source: str, target: Target | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    target: Target | None = None,
+    as_of: datetime | None = None,
+    rules: PricingRules | None = None,
 ) -> DataFrame:
     """Store a proposed price for every listing, and whether its listed price is off."""
-    return _rebuilt("gold_price_prediction", spark, source, target, as_of)
+    return _rebuilt("gold_price_prediction", spark, source, target, as_of, rules=rules)
 
 
 def _rebuilt(
-    table: str, spark: SparkSession, source: str, target: Target | None, as_of: datetime | None
+    table: str,
+    spark: SparkSession,
+    source: str,
+    target: Target | None,
+    as_of: datetime | None,
+    revenue: Revenue | None = None,
+    rules: PricingRules | None = None,
 ) -> DataFrame:
     target = target or Target.temporary(spark)
-    refresh(Sources(spark, source), target, [table], as_of)
+    refresh(Sources(spark, source), target, [table], as_of, revenue, rules)
     return target.read(table)

@@ -3,31 +3,53 @@
 Every run is logged in the target's ``_runs`` folder, and every table it stores carries the run's
 id. Starting again after a failure keeps exactly the tables with that id, provided the sources and
 settings are unchanged; a table gets the id only once it is completely written.
+
+Each table also records the sources and settings that it was built from. Later runs keep those
+settings unless told otherwise, and readers can tell whether two tables belong together.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+
 from stayflow.layers.performance import Revenue
-from stayflow.plans.tables import STAGES, TABLES, LayerTable, RunContext, with_inputs
-from stayflow.pricing.rules import STANDARD_RULES, PricingRules
+from stayflow.plans.tables import (
+    PERFORMANCE,
+    PREDICTION,
+    STAGES,
+    TABLES,
+    LayerTable,
+    RunContext,
+    with_inputs,
+)
+from stayflow.pricing.rules import PricingRules
 from stayflow.session import side_by_side
 from stayflow.sources.inputs import Sources
 from stayflow.sources.target import Target
 
+# Table properties.
 RUN_ID = "refresh_id"
+SOURCE_DIGEST = "source_digest"
+REVENUE_MODE = "revenue_mode"
+PRICING_RULES = "pricing_rules"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Run:
-    """One entry of the run log. ``status`` is ``running``, ``failed`` or ``finished``."""
+    """One entry of the run log. ``status`` is ``running``, ``failed`` or ``finished``.
+
+    ``kept`` tables were built before the run stopped; ``up_to_date`` inputs needed no rebuilding.
+    """
 
     run_id: str
     as_of: str
@@ -35,6 +57,7 @@ class Run:
     status: str = "running"
     built: list[str] = field(default_factory=list)
     kept: list[str] = field(default_factory=list)
+    up_to_date: list[str] = field(default_factory=list)
     rule_counts: dict[str, int] = field(default_factory=dict)
     error: str | None = None
 
@@ -43,6 +66,10 @@ class RefreshError(RuntimeError):
     """A refresh stopped before all its tables were stored."""
 
 
+class UnfinishedRefreshError(LookupError):
+    """The stored tables may be a mixture of old and new ones."""
+
+
 def last_run(target: Target) -> Run | None:
     """The latest entry of the target's run log."""
     record = target.folder("_runs").last_record()
@@ -54,29 +81,41 @@ def refresh(
     target: Target,
     tables: Iterable[str] = tuple(TABLES),
     as_of: datetime | None = None,
-    revenue: Revenue = "reported",
-    rules: PricingRules = STANDARD_RULES,
+    revenue: Revenue | None = None,
+    rules: PricingRules | None = None,
 ) -> Run:
-    """Replace ``tables``, and those they are built from, each from its stored inputs.
+    """Replace ``tables``, each from its stored inputs, after those inputs that are out of date.
 
+    ``revenue`` and ``rules`` default to what the target's gold tables were last built with, and at
+    first to reported revenue and the standard rules. With ``as_of``, all inputs are stamped anew.
     Nothing is written if a source or one of its columns is missing.
     """
-    needed = with_inputs(tables)
+    wanted = set(tables)
+    needed = with_inputs(wanted)
     raw = sorted(needed - TABLES.keys())
     inputs = dict(zip(raw, side_by_side(sources.spark, sources.signature, raw), strict=True))
+    revenue = revenue or _properties(target, PERFORMANCE.name).get(REVENUE_MODE, "reported")
+    last_rules = _properties(target, PREDICTION.name).get(PRICING_RULES, "{}")
+    rules = rules or PricingRules(**json.loads(last_rules))
+    origins = {name: _origin(name, inputs, revenue, rules) for name in needed & TABLES.keys()}
     run = _begin(target, {**inputs, "settings": repr((revenue, rules))}, as_of)
     context = RunContext(datetime.fromisoformat(run.as_of), revenue, rules)
 
     def store(table: LayerTable) -> None:
         frames = ((target if name in TABLES else sources).read(name) for name in table.inputs)
         rows = table.build(context, *frames)
-        target.write(table.name, rows, table.comment, {**table.properties, RUN_ID: run.run_id})
+        properties = {**table.properties, **origins[table.name], RUN_ID: run.run_id}
+        target.write(table.name, rows, table.comment, properties)
         run.built.append(table.name)
         if table.name == "silver_bookings":
             run.rule_counts.update(context.rule_counts.get)
         log.info("stored %s in %s", table.name, target.root)
 
-    pending = needed.difference(run.kept)
+    for name in sorted(origins.keys() - wanted - set(run.kept)):
+        if as_of is None and origins[name].items() <= _properties(target, name).items():
+            target.register(name)
+            run.up_to_date.append(name)
+    pending = needed.difference(run.kept, run.up_to_date)
     try:
         for stage in STAGES:
             side_by_side(target.spark, store, (table for table in stage if table.name in pending))
@@ -94,6 +133,40 @@ def refreshed_temporary_target(sources: Sources) -> Target:
     return target
 
 
+def read_refreshed(target: Target, *tables: str) -> list[DataFrame]:
+    """Stored tables to report on, provided that no refresh has left them half replaced."""
+    rows = [target.read(name) for name in tables]
+    run = last_run(target)
+    if run and run.status != "finished":
+        problem = "is still running or was killed" if run.status == "running" else "failed"
+        raise UnfinishedRefreshError(f"the last refresh of {target.root} {problem}; finish it")
+    gold = {PERFORMANCE.name, PREDICTION.name}.intersection(tables)
+    if len({_properties(target, name).get(SOURCE_DIGEST) for name in gold}) > 1:
+        raise UnfinishedRefreshError(
+            f"the gold tables in {target.root} come from different sources; refresh them together"
+        )
+    return rows
+
+
+def _origin(
+    table: str, signatures: dict[str, str], revenue: Revenue, rules: PricingRules
+) -> dict[str, str]:
+    """The properties that say what a table is built from."""
+    inputs = with_inputs([table])
+    raw = "".join(signatures[name] for name in sorted(inputs - TABLES.keys()))
+    origin = {SOURCE_DIGEST: hashlib.sha256(raw.encode()).hexdigest()}
+    if table == PERFORMANCE.name:
+        origin[REVENUE_MODE] = revenue
+    if table == PREDICTION.name:
+        origin[PRICING_RULES] = json.dumps(asdict(rules), default=str)
+    return origin
+
+
+def _properties(target: Target, table: str) -> dict[str, str]:
+    stored = target.find(table)
+    return stored.properties if stored else {}
+
+
 def _begin(target: Target, inputs: dict[str, str], as_of: datetime | None) -> Run:
     """Continue the last run if it stopped and had the same inputs; otherwise start a new one."""
     stamp = (as_of or datetime.now(UTC)).astimezone(UTC).isoformat()
@@ -105,14 +178,11 @@ def _begin(target: Target, inputs: dict[str, str], as_of: datetime | None) -> Ru
         or (as_of is not None and stopped.as_of != stamp)
     ):
         return _record(target, Run(uuid4().hex, stamp, inputs))
-    kept = [
-        name
-        for name in TABLES
-        if (stored := target.find(name)) and stored.properties.get(RUN_ID) == stopped.run_id
-    ]
+    kept = [name for name in TABLES if _properties(target, name).get(RUN_ID) == stopped.run_id]
     for name in kept:
         target.register(name)
-    return _record(target, replace(stopped, status="running", built=[], kept=kept, error=None))
+    resumed = replace(stopped, status="running", built=[], kept=kept, up_to_date=[], error=None)
+    return _record(target, resumed)
 
 
 def _record(target: Target, run: Run) -> Run:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.operators.ranking import top_k
+from stayflow.plans.refresh import read_refreshed
 from stayflow.plans.tables import OWNERSHIP, PERFORMANCE, PREDICTION, TABLES
 from stayflow.reports import analyst, dashboard
 from stayflow.session import side_by_side
@@ -17,7 +18,7 @@ from stayflow.sources.target import Target
 
 def deliver_reports(target: Target) -> dict[str, DataFrame]:
     """Store each report as ``report_<name>``, with a ``row_no`` that preserves its order."""
-    reports = analyst.all_reports(target.read(PERFORMANCE.name), target.read(PREDICTION.name))
+    reports = analyst.all_reports(*read_refreshed(target, PERFORMANCE.name, PREDICTION.name))
     numbered = {}
     for name, rows in reports.items():
         position = F.row_number().over(Window.orderBy(analyst.report_order(name)))
@@ -47,7 +48,7 @@ def dashboard_datasets(target: Target) -> dict[str, DataFrame]:
     """All seven stored tables, for widgets to query. A target with a schema also registers them."""
     for name in TABLES:
         target.register(name)
-    return {name: target.read(name) for name in TABLES}
+    return dict(zip(TABLES, read_refreshed(target, *TABLES), strict=True))
 
 
 def deliver_widgets(target: Target) -> dict[str, DataFrame]:

@@ -1,8 +1,8 @@
 """Report and dashboard jobs.
 
-A single report is answered straight from the sources. ``gold_report_run`` and
-``dashboard_refresh`` read the tables stored in ``target``; without one, they first refresh a
-temporary target.
+With a ``target``, reports and widgets read its stored gold tables and no source, and refuse a
+refresh that has not finished. Without one, a single report is answered straight from the sources,
+while ``gold_report_run`` and ``dashboard_refresh`` first refresh a temporary target.
 """
 
 from __future__ import annotations
@@ -10,66 +10,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.layers import views
-from stayflow.plans.refresh import refreshed_temporary_target
+from stayflow.plans.refresh import read_refreshed, refreshed_temporary_target
+from stayflow.plans.tables import PERFORMANCE, PREDICTION
 from stayflow.pricing.advice import advise
 from stayflow.reports import analyst, dashboard, delivery, hosts, revenue
 from stayflow.sources.inputs import Sources
 from stayflow.sources.target import Target
 
 
-def top_properties_by_revenue(spark: SparkSession, source: str) -> DataFrame:
+def top_properties_by_revenue(
+    spark: SparkSession, source: str, target: Target | None = None
+) -> DataFrame:
     """The 20 listings with the highest revenue."""
-    return analyst.top_properties_by_revenue(views.performance(Sources(spark, source)))
+    return analyst.top_properties_by_revenue(_performance(spark, source, target))
 
 
-def property_type_summary(spark: SparkSession, source: str) -> DataFrame:
+def property_type_summary(
+    spark: SparkSession, source: str, target: Target | None = None
+) -> DataFrame:
     """Listings, bookings, revenue, mean rating and mean price of each property type."""
-    return analyst.property_type_summary(views.performance(Sources(spark, source)))
+    return analyst.property_type_summary(_performance(spark, source, target))
 
 
-def top_destinations(spark: SparkSession, source: str) -> DataFrame:
+def top_destinations(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
     """The 15 most booked destinations."""
-    return analyst.top_destinations(views.performance(Sources(spark, source)))
+    return analyst.top_destinations(_performance(spark, source, target))
 
 
-def recommendation_distribution(spark: SparkSession, source: str) -> DataFrame:
+def recommendation_distribution(
+    spark: SparkSession, source: str, target: Target | None = None
+) -> DataFrame:
     """How many listings are priced too low, about right and too high."""
-    return analyst.recommendation_distribution(views.advice(Sources(spark, source)))
+    return analyst.recommendation_distribution(_advice(spark, source, target))
 
 
-def high_demand_properties(spark: SparkSession, source: str) -> DataFrame:
+def high_demand_properties(
+    spark: SparkSession, source: str, target: Target | None = None
+) -> DataFrame:
     """The 25 listings booked most often compared with their peers."""
-    return analyst.high_demand_properties(views.advice(Sources(spark, source)))
+    return analyst.high_demand_properties(_advice(spark, source, target))
 
 
-def kpi_total_revenue(spark: SparkSession, source: str) -> DataFrame:
+def kpi_total_revenue(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
     """The dashboard's revenue counter."""
-    return dashboard.kpi_total_revenue(views.performance(Sources(spark, source)))
+    return dashboard.kpi_total_revenue(_performance(spark, source, target))
 
 
-def kpi_property_count(spark: SparkSession, source: str) -> DataFrame:
+def kpi_property_count(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
     """The dashboard's listing counter."""
-    return dashboard.kpi_property_count(views.performance(Sources(spark, source)))
+    return dashboard.kpi_property_count(_performance(spark, source, target))
 
 
-def kpi_average_rating(spark: SparkSession, source: str) -> DataFrame:
+def kpi_average_rating(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
     """The dashboard's rating counter."""
-    return dashboard.kpi_average_rating(views.performance(Sources(spark, source)))
+    return dashboard.kpi_average_rating(_performance(spark, source, target))
 
 
-def revenue_by_type(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_type(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
     """The dashboard's bar chart of revenue per property type."""
-    return dashboard.revenue_by_type(views.performance(Sources(spark, source)))
+    return dashboard.revenue_by_type(_performance(spark, source, target))
 
 
-def property_revenue_table(spark: SparkSession, source: str) -> DataFrame:
+def property_revenue_table(
+    spark: SparkSession, source: str, target: Target | None = None
+) -> DataFrame:
     """The dashboard's table of all listings."""
-    return dashboard.property_revenue_table(views.performance(Sources(spark, source)))
+    return dashboard.property_revenue_table(_performance(spark, source, target))
 
 
-def dashboard_filter_totals(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_filter_totals(
+    spark: SparkSession, source: str, target: Target | None = None
+) -> DataFrame:
     """The dashboard's counters under every combination of type and country filters."""
-    return dashboard.filter_totals(views.performance(Sources(spark, source)))
+    return dashboard.filter_totals(_performance(spark, source, target))
 
 
 def gold_report_run(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
@@ -107,3 +120,15 @@ def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
 def host_portfolios(spark: SparkSession, source: str) -> DataFrame:
     """Size, bookings, rating and mispriced listings of every host."""
     return hosts.host_portfolios(advise(views.activity(Sources(spark, source))))
+
+
+def _performance(spark: SparkSession, source: str, target: Target | None) -> DataFrame:
+    if target:
+        return read_refreshed(target, PERFORMANCE.name)[0]
+    return views.performance(Sources(spark, source))
+
+
+def _advice(spark: SparkSession, source: str, target: Target | None) -> DataFrame:
+    if target:
+        return read_refreshed(target, PREDICTION.name)[0]
+    return views.advice(Sources(spark, source))

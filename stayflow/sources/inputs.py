@@ -83,6 +83,8 @@ class Sources:
     def signature(self, table: str) -> str:
         """A digest that changes when files of the table are added, removed or replaced."""
         evidence: list[object] = sorted(self.read(table).inputFiles())
+        if table in self._replaced:
+            evidence.append(self._replaced[table].semanticHash())
         if not self._in_catalog:
             evidence.append(Folder(self.spark, self._address(table)).footprint())
         return hashlib.sha256(repr(evidence).encode()).hexdigest()

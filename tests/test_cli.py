@@ -33,3 +33,12 @@ def test_a_catalog_schema_needs_a_lasting_target(golden, capsys):
 def test_a_missing_table_is_reported_without_a_traceback(spark, golden, target, caplog):
     assert main(["gold_report_run", "--source", golden, "--target", target.root]) == 2
     assert "gold_property_performance is not in" in caplog.text
+
+
+def test_housekeeping_compacts_and_lists_what_it_replaced(spark, target, capsys):
+    target.write("numbers", spark.range(2))
+    target.append("numbers", spark.range(3))
+    assert main(["compact", "--target", target.root]) == 0
+    assert main(["superseded_folders", "--target", target.root]) == 0
+    table, *folders = capsys.readouterr().out.split()
+    assert (table, len(folders), target.read("numbers").count()) == ("numbers", 2, 5)

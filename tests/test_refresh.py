@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stayflow import Sources, Target
 from stayflow.plans import jobs
 from stayflow.plans.inventory import control_totals
-from stayflow.plans.refresh import RefreshError, last_run, refresh
+from stayflow.plans.refresh import RefreshError, UnfinishedRefreshError, last_run, refresh
 from stayflow.plans.sql import CONTROL_TOTALS
 from stayflow.plans.tables import TABLES
+from stayflow.pricing.rules import PricingRules
 from stayflow.reports import jobs as reports
 from stayflow.reports import sql as reports_sql
 from stayflow.sources.inputs import SourceError
@@ -18,6 +19,7 @@ from stayflow.sources.target import MissingTableError
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import deliver, golden_tables, write_tables
 from tests.outages import FailingTarget
+from tests.test_against_sql import EXPECTED
 
 RUN_TIME = datetime(2025, 7, 1, 6, tzinfo=UTC)
 
@@ -74,6 +76,48 @@ def test_reports_need_a_refresh_first(spark, messy, target, job):
         job(spark, messy, target)
 
 
+@pytest.mark.parametrize(
+    "name",
+    """top_properties_by_revenue property_type_summary top_destinations recommendation_distribution
+    high_demand_properties kpi_total_revenue kpi_property_count kpi_average_rating revenue_by_type
+    property_revenue_table dashboard_filter_totals""".split(),
+)
+def test_one_report_from_a_target_reads_only_a_gold_table(spark, messy, refreshed, name):
+    job = getattr(reports, name)
+    result = job(spark, "/no/such/source", refreshed)
+    assert all("/gold_" in file for file in result.inputFiles())
+    assert_matches_sql(result, EXPECTED[job], messy)
+
+
+def test_reports_refuse_gold_tables_of_two_refreshes(spark, golden, messy, target):
+    refresh(Sources(spark, golden), target)
+    with pytest.raises(RefreshError):
+        refresh(Sources(spark, messy), FailingTarget(target, "gold_price_prediction"))
+    for job in (reports.gold_report_run, reports.dashboard_refresh, reports.high_demand_properties):
+        with pytest.raises(UnfinishedRefreshError, match="failed"):
+            job(spark, messy, target)
+
+    jobs.bronze_reviews(spark, messy, target)
+    with pytest.raises(UnfinishedRefreshError, match="different sources"):
+        reports.gold_report_run(spark, messy, target)
+    jobs.gold_price_prediction(spark, messy, target)
+    assert last_run(target).built == ["gold_price_prediction"]
+    index = reports.gold_report_run(spark, messy, target)
+    assert_matches_sql(index, reports_sql.REPORT_INDEX, messy)
+
+
+def test_rebuilding_one_table_keeps_the_revenue_mode_and_rules(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source", **golden_tables())
+    flat = PricingRules(demand_weight=0, premium_weight=0)
+    refresh(Sources(spark, source), target, revenue="exact", rules=flat)
+    deliver(source, "bookings", golden_tables()["bookings"])
+
+    prediction = jobs.gold_price_prediction(spark, source, target)
+    assert "gold_property_performance" in last_run(target).built
+    assert rows_of(reports.kpi_total_revenue(spark, source, target)) == [(2000,)]
+    assert prediction.where("property_id = 1").first().predicted_optimal_price == 200
+
+
 def test_nothing_is_written_if_a_source_is_missing(spark, tmp_path, target):
     deliver(tmp_path, "bookings", [])
     with pytest.raises(SourceError):
