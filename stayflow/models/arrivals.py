@@ -1,4 +1,9 @@
-"""A forecast of weekly arrivals per destination: its level and yearly wave, and market growth."""
+"""A forecast of weekly arrivals per destination: its level and yearly wave, and market growth.
+
+All years before the cutoff are learned from. They are laid over each other by week of the year, and
+scaled to the size that the whole market had in that week last year. So older years sharpen each
+destination's season without holding back its level, and the data's thin first weeks do no harm.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.exact import clamp
-from stayflow.sources.scratch import materialize_measured
+from stayflow.sources.scratch import materialize
 
 _YEAR = 52
 _HARMONICS = 2
-# Growth compares this many recent weeks with the same weeks a year before.
-_GROWTH_WEEKS = 26
+# Growth compares every week with the same one a year before; its weight halves in this many weeks.
+_GROWTH_HALF_LIFE = 13
 _MAX_YEARLY_GROWTH = 2.0
 
 
@@ -28,24 +33,23 @@ def forecast_arrivals(
     if cutoff.weekday() != 0:
         raise ValueError(f"the cutoff must be a Monday, not {cutoff:%A}")
     week, arrivals = F.col("week"), F.col("arrivals")
-    weekly, totals = materialize_measured(
+    weekly = materialize(
         bookings.withColumn("week", F.floor(F.datediff("check_in", F.lit(cutoff)) / 7).cast("int"))
-        .where(week.between(-_YEAR - _GROWTH_WEEKS, weeks - 1))
+        .where(week < weeks)
         .join(listings.select("property_id", "destination_id"), "property_id")
         .groupBy("destination_id", "week")
-        .agg(F.count_distinct("booking_id").alias("arrivals")),
-        recent=F.sum(F.when(week.between(-_GROWTH_WEEKS, -1), arrivals)),
-        year_before=F.sum(F.when(week < -_YEAR, arrivals)),
+        .agg(F.count_distinct("booking_id").alias("arrivals"))
     )
-    trend = F.pow(F.lit(_yearly_growth(totals["recent"], totals["year_before"])), week / _YEAR)
+    history = weekly.where(week < 0)
+    trend = F.pow(F.lit(_yearly_growth(history)), week / _YEAR)
 
     # Over one whole year the waves are orthogonal, so each amplitude is a plain weighted sum.
     waves = _waves(week)
     profiles = (
-        weekly.where(week.between(-_YEAR, -1))
+        _typical_year(history)
         .groupBy("destination_id")
         .agg(
-            (F.sum(arrivals) / _YEAR).alias("baseline"),
+            (F.sum("last_year") / _YEAR).alias("baseline"),
             (F.sum(arrivals / trend) / _YEAR).alias("level"),
             F.array(*(F.sum(arrivals / trend * wave) * 2 / _YEAR for wave in waves)).alias("swing"),
         )
@@ -67,10 +71,27 @@ def forecast_arrivals(
     )
 
 
-def _yearly_growth(recent: int | None, year_before: int | None) -> float:
-    if not recent or not year_before:
+def _typical_year(history: DataFrame) -> DataFrame:
+    """Per destination and week of last year: real arrivals, and those that all years suggest."""
+    week, arrivals = F.col("week"), F.col("arrivals")
+    overlaid = history.groupBy("destination_id", (F.pmod(week, _YEAR) - _YEAR).alias("week")).agg(
+        F.sum(arrivals).alias("all_years"),
+        F.sum(F.when(week >= -_YEAR, arrivals).otherwise(0)).alias("last_year"),
+    )
+    scales = overlaid.groupBy("week").agg((F.sum("last_year") / F.sum("all_years")).alias("scale"))
+    return overlaid.join(scales, "week").withColumn("arrivals", F.col("all_years") * F.col("scale"))
+
+
+def _yearly_growth(history: DataFrame) -> float:
+    week = F.col("week")
+    market = history.groupBy("week").agg(F.sum("arrivals").alias("now"))
+    earlier = market.select((week + _YEAR).alias("week"), F.col("now").alias("before"))
+    weight = F.pow(2, week / _GROWTH_HALF_LIFE)
+    pairs = earlier.where(week < 0).join(market, "week", "left")
+    now, before = pairs.agg(F.sum(weight * F.col("now")), F.sum(weight * F.col("before"))).first()
+    if not now or not before:
         return 1.0
-    return min(max(recent / year_before, 1 / _MAX_YEARLY_GROWTH), _MAX_YEARLY_GROWTH)
+    return min(max(now / before, 1 / _MAX_YEARLY_GROWTH), _MAX_YEARLY_GROWTH)
 
 
 def _waves(week: Column) -> list[Column]:

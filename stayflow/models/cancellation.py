@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.dates import lead_days, month_start, nights
 from stayflow.functions.exact import money_sum_or_zero
 from stayflow.models.holdout import data_role, is_train
-from stayflow.operators.ranking import largest_first, top_k
 from stayflow.quality.cleaning import kind_of_home
 from stayflow.sources.scratch import materialize_measured
 from stayflow.stays.selection import is_cancelled
 
 _QUANTITIES = ("lead_days", "nights", "guests_count", "total_amount", "base_price")
-# The most booked kinds of home get a weight of their own; rarer ones share the intercept.
-_KINDS = 20
+# Every kind of home is hashed to one of this many weights.
+_KIND_WEIGHTS = 2**14
+# The ridge penalty, in bookings: it holds a rare kind near the average and fades for a common one.
+_PENALTY = 2.0
 
 
 def with_cancellation_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame:
@@ -37,6 +41,7 @@ def with_cancellation_risk(reservations: DataFrame, listings: DataFrame) -> Data
             outcome.alias("was_cancelled"),
             "destination_id",
             "check_in",
+            "status",
             "kind",
             *_QUANTITIES,
         ),
@@ -44,20 +49,25 @@ def with_cancellation_risk(reservations: DataFrame, listings: DataFrame) -> Data
         cancelled=F.count_if(is_train() & F.col("was_cancelled")),
     )
     if 0 < train["cancelled"] < train["size"]:
-        probability = _fit(rows.where(is_train()))
+        probability = _fit(rows.where(is_train()), train["size"])
     else:
         # With one outcome or none there is nothing to tell apart: use the smoothed share.
         probability = F.lit((train["cancelled"] + 1) / (train["size"] + 2))
     return rows.withColumn("cancel_probability", probability)
 
 
-def revenue_at_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per destination and arrival month, the open bookings' amount and what will likely be lost."""
+def revenue_at_risk(reservations: DataFrame, listings: DataFrame, as_of: date) -> DataFrame:
+    """Per destination and arrival month, the open bookings' amount and what will likely be lost.
+
+    A booking is open if it arrives on ``as_of`` or later, and its status is neither cancelled nor
+    completed in any spelling.
+    """
+    settled = F.lower(F.trim("status")).isin("cancelled", "canceled", "completed").eqNullSafe(True)
     amount = F.col("total_amount")
     lost = F.sum(amount * F.col("cancel_probability"))
     return (
         with_cancellation_risk(reservations, listings)
-        .where(F.col("data_role") == "open")
+        .where(~settled & (F.col("check_in") >= F.lit(as_of)))
         .groupBy("destination_id", month_start("check_in").alias("check_in_month"))
         .agg(
             F.count("*").alias("open_bookings"),
@@ -68,19 +78,24 @@ def revenue_at_risk(reservations: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _fit(train: DataFrame) -> Column:
+def _fit(train: DataFrame, size: int) -> Column:
     """The fitted model as a plain expression, so that scoring stays in generated code."""
-    kinds = top_k(train.groupBy("kind").count(), largest_first("count", "kind"), _KINDS)
-    features = [F.col("kind").eqNullSafe(row.kind).cast("double") for row in kinds.collect()]
+    kind, numbers = F.xxhash64("kind"), {}
     for name in _QUANTITIES:
         usable = F.when(F.col(name) >= 0, F.col(name).cast("double"))
-        features += [F.zeroifnull(F.log1p(usable)), usable.isNull().cast("double")]
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(
-        train.select(
-            array_to_vector(F.array(*features)).alias("features"),
-            F.col("was_cancelled").cast("double").alias("label"),
-        )
-    )
+        numbers[f"log_{name}"] = F.zeroifnull(F.log1p(usable))
+        numbers[f"no_{name}"] = usable.isNull().cast("double")
+    label = F.col("was_cancelled").cast("double")
+    examples = train.withColumns({**numbers, "kinds": F.array(kind), "label": label})
+    hashing = HashingTF(inputCol="kinds", outputCol="hashed_kind", numFeatures=_KIND_WEIGHTS)
+    assembly = VectorAssembler(inputCols=[*numbers, "hashed_kind"], outputCol="features")
+    model = LogisticRegression(
+        regParam=_PENALTY / size, standardization=False, maxIter=25, tol=1e-5
+    ).fit(assembly.transform(hashing.transform(examples)))
+
     weights = model.coefficients.toArray().tolist()
-    log_odds = sum(feature * weight for feature, weight in zip(features, weights, strict=True))
-    return 1 / (1 + F.exp(-log_odds - model.intercept))
+    per_kind = F.from_json(F.lit(json.dumps(weights[len(numbers) :])), "array<double>")
+    # HashingTF places a long by the same Murmur3 hash as the SQL function.
+    log_odds = per_kind[F.pmod(F.hash(kind), _KIND_WEIGHTS)] + model.intercept
+    log_odds += sum(number * weight for number, weight in zip(numbers.values(), weights))
+    return 1 / (1 + F.exp(-log_odds))

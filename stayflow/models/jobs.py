@@ -58,10 +58,10 @@ def cancellation_risk_model(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("booking_id", "data_role", "was_cancelled", "cancel_probability")
 
 
-def revenue_at_risk(spark: SparkSession, source: str) -> DataFrame:
+def revenue_at_risk(spark: SparkSession, source: str, as_of: date = date(2025, 7, 1)) -> DataFrame:
     """How much of each destination's open bookings is expected to be cancelled, month by month."""
     sources = Sources(spark, source)
-    return cancellation.revenue_at_risk(reservations(sources.bookings), sources.listings)
+    return cancellation.revenue_at_risk(reservations(sources.bookings), sources.listings, as_of)
 
 
 def destination_demand_forecast(
@@ -89,7 +89,7 @@ def comment_rating_model(spark: SparkSession, source: str) -> DataFrame:
 
 
 def review_topics(spark: SparkSession, source: str) -> DataFrame:
-    """The three themes that guests mention most at each listing, and in what tone."""
+    """The three themes that guests praise or complain about most at each listing."""
     sources = Sources(spark, source)
     return listing_themes(sources.reviews, sources.listings)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayflow.functions.text import fingerprint
 from stayflow.operators.joins import lookup
 from stayflow.quality.cleaning import current_reviews, has_valid_rating
-from stayflow.quality.verification import with_verdict
+from stayflow.quality.verification import booking_checks, with_booking
 from stayflow.sources.scratch import materialize, materialize_measured
 
 # How strongly each signal alone suggests manipulation. Signals add up as independent chances.
@@ -25,6 +25,8 @@ SIGNAL_WEIGHTS = {
     "rating_off_scale": 0.3,
     "rating_far_from_others": 0.2,
     "no_booking": 0.1,
+    # Companions review too, so this says little by itself.
+    "not_the_booker": 0.05,
 }
 SUSPICIOUS_FROM = 0.5
 
@@ -50,9 +52,10 @@ def suspicious_reviews(reviews: DataFrame, bookings: DataFrame, listings: DataFr
         "day": F.unix_date(F.to_date("created_at")).cast("bigint"),
     }
     described = current_reviews(reviews).withColumns(traits).drop("comment")
-    kept = ("review_id", "property_id", "user_id", "booking_id", "rating", "verdict", *traits)
+    doubts = _doubts_about_the_stay()
+    kept = ("review_id", "property_id", "user_id", "booking_id", "rating", *doubts, *traits)
     live, measured = materialize_measured(
-        with_verdict(described, bookings).select(*kept), size=F.count("*")
+        with_booking(described, bookings).withColumns(doubts).select(*kept), size=F.count("*")
     )
     ratings = (
         live.where(has_valid_rating() & F.col("property_id").isNotNull())
@@ -78,18 +81,27 @@ def suspicious_reviews(reviews: DataFrame, bookings: DataFrame, listings: DataFr
     )
 
 
+def _doubts_about_the_stay() -> dict[str, Column]:
+    """Each is judged by itself, so that failing one check never hides another."""
+    checks = booking_checks()
+    fails = {name: ~holds.eqNullSafe(True) for name, holds in checks.items()}
+    return {
+        "no_booking": fails["no_booking"],
+        "no_matching_stay": ~fails["no_booking"] & (fails["other_property"] | fails["no_stay"]),
+        "written_before_checkout": ~checks["too_early"],
+        "not_the_booker": ~fails["unknown_booking"] & fails["other_guest"],
+    }
+
+
 def _strengths() -> dict[str, Column]:
     """How many times each signal counts: 0 or 1, or more for a very improbable clump."""
-    verdict, rating, others = F.col("verdict"), F.col("rating"), F.col("others")
+    rating, others = F.col("rating"), F.col("others")
     others_mean = F.when(others >= _MIN_OTHER_RATINGS, (F.col("stars") - rating) / others)
     signals = {
-        **{signal: F.col(signal) for signal in _CLUMPS},
+        **{signal: F.col(signal) for signal in SIGNAL_WEIGHTS},
         "written_by_host": F.col("user_id") == F.col("host_id"),
-        "no_matching_stay": verdict.isin("unknown_booking", "other_property", "no_stay"),
-        "written_before_checkout": (verdict == "too_early") & F.col("day").isNotNull(),
         "rating_off_scale": ~has_valid_rating(),
         "rating_far_from_others": has_valid_rating() & (F.abs(rating - others_mean) >= _FAR_STARS),
-        "no_booking": verdict == "no_booking",
     }
     return {name: F.zeroifnull(signal.cast("double")) for name, signal in signals.items()}
 

@@ -39,7 +39,9 @@ OPEN_BOOKINGS = f"""
 SELECT destination_id, check_in_month, count(*) AS open_bookings,
        coalesce(sum(total_amount), 0) AS open_amount
 FROM ({RESERVATIONS}) JOIN property_listings USING (property_id)
-WHERE (status IN ('cancelled', 'completed')) IS NOT TRUE GROUP BY 1, 2
+WHERE check_in >= DATE '2025-07-01'
+  AND regexp_full_match(status, ' *(cancell?ed|completed) *', 'i') IS NOT TRUE
+GROUP BY 1, 2
 """
 
 COMMENTED_REVIEWS = f"""

@@ -1,29 +1,27 @@
 """What guests praise and complain about at each listing.
 
 A theme is a community of words that tend to follow each other, such as "bathroom, linen,
-spotless". A review covers several, so the unit is the sentence: its words vote for a theme, and the
-tone model says whether it is praise or a complaint. Each distinct sentence is read once, however
-often guests repeat it.
+spotless". Every word of every language belongs to one. A review covers several themes, so the unit
+is the sentence: its words vote for a theme, and the tone model says whether it is praise or a
+complaint. Each distinct sentence is read once, however often guests repeat it.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.text import sentences, words
 from stayflow.models.comment_rating import ToneModel, commented_reviews, with_text_features
-from stayflow.operators.ranking import largest_first, top_k, top_k_per_group
+from stayflow.operators.communities import communities
+from stayflow.operators.joins import lookup
+from stayflow.operators.ranking import largest_first, top_k_per_group
 from stayflow.quality.cleaning import has_valid_rating
 from stayflow.sources.scratch import materialize
 
-# Themes are made of this many most used words, which fixes the size of the model.
-VOCABULARY_SIZE = 1000
-# A group of words that makes up less of all text is a stray phrase, such as "n/a", and no theme.
-MIN_THEME_SHARE = 0.005
+# The theme of a sentence that has only stop words or punctuation.
+OTHER = "other"
 # A sentence is praise or a complaint if reviews with such wording are this many stars off the mean.
 TONE_MARGIN = 0.25
 
@@ -31,17 +29,19 @@ _LABEL_WORDS = 4
 
 
 def listing_themes(reviews: DataFrame, listings: DataFrame, per_listing: int = 3) -> DataFrame:
-    """The themes most often mentioned at each known listing, with the praise and complaints."""
+    """The main themes of each known listing with a comment, with the praise and complaints.
+
+    Themes rank by mentions that praise or complain, so small talk comes after any opinion.
+    """
     said = materialize(
         commented_reviews(reviews)
-        .select("property_id", "rating", F.explode(sentences(F.col("comment"))).alias("sentence"))
+        .select("property_id", "rating", F.explode_outer(sentences(F.col("comment"))))
+        .toDF("property_id", "rating", "sentence")
+        .fillna({"sentence": ""})
         .withColumn("sentence_id", F.xxhash64("sentence"))
     )
     times, lean = F.col("count"), F.col("lean")
-    balance = F.col("praise_count") - F.col("complaint_count")
-    sentiment = F.when(balance > 0, "praise").when(balance < 0, "complaint").otherwise("neutral")
-    share = F.col("mention_count") / F.sum("mention_count").over(Window.partitionBy("property_id"))
-    totals = (
+    totals = materialize(
         said.groupBy("property_id", "sentence_id")
         .count()
         .join(_meanings(said), "sentence_id")
@@ -52,11 +52,19 @@ def listing_themes(reviews: DataFrame, listings: DataFrame, per_listing: int = 3
             F.sum(F.when(lean < -TONE_MARGIN, times).otherwise(0)).alias("complaint_count"),
         )
         .join(listings.select("property_id"), "property_id")
-        .withColumns({"mention_share": share, "sentiment": sentiment})
     )
-    order = largest_first("mention_count", "theme")
+    praise, complaints = F.col("praise_count"), F.col("complaint_count")
+    order = [(praise + complaints).desc(), *largest_first("mention_count", "theme")]
     main = top_k_per_group(totals, ["property_id"], order, per_listing, "theme_rank")
-    return main.select("property_id", "theme_rank", *totals.columns[1:])
+    mentions = totals.groupBy("property_id").agg(F.sum("mention_count").alias("all_mentions"))
+    sentiment = F.when(praise > complaints, "praise").when(praise < complaints, "complaint")
+    return main.join(mentions, "property_id").select(
+        "property_id",
+        "theme_rank",
+        *totals.columns[1:],
+        (F.col("mention_count") / F.col("all_mentions")).alias("mention_share"),
+        sentiment.otherwise("neutral").alias("sentiment"),
+    )
 
 
 def _meanings(said: DataFrame) -> DataFrame:
@@ -69,23 +77,26 @@ def _meanings(said: DataFrame) -> DataFrame:
     tone = ToneModel.fit(distinct.where(F.col("weight") > 0))
     lean = (F.col("predicted_rating") - tone.mean_rating).alias("lean")
     leaning = tone.rate(distinct).select("sentence_id", lean)
-    return materialize(leaning.join(_vote(distinct, _word_themes(distinct)), "sentence_id"))
+    themed = leaning.join(_vote(distinct, _word_themes(distinct)), "sentence_id", "left")
+    return materialize(themed.fillna({"theme": OTHER}))
 
 
 def _word_themes(distinct: DataFrame) -> DataFrame:
     """Each ``term`` with its ``theme``, which is named after its most used words."""
-    usage = distinct.select(F.explode("terms").alias("term"), "count").groupBy("term")
-    uses = usage.agg(F.sum("count").alias("uses"))
-    common = top_k(uses, largest_first("uses", "term"), VOCABULARY_SIZE).toPandas()
-    communities = common.groupby(_communities(_adjacency(distinct, common.term.tolist())))
-    themed = [
-        {"term": term, "theme": ", ".join(community.term.head(_LABEL_WORDS))}
-        for _, community in communities
-        if community.uses.sum() >= MIN_THEME_SHARE * common.uses.sum()
-        for term in community.term
-    ]
-    schema = pa.schema({"term": pa.string(), "theme": pa.string()})
-    return distinct.sparkSession.createDataFrame(pa.Table.from_pylist(themed, schema))
+    usage = distinct.select(F.explode("terms").alias("id"), "count").groupBy("id")
+    following = F.slice("terms", 2, F.size("terms"))
+    adjacent = distinct.select(F.inline(F.arrays_zip("terms", following)), "count")
+    grouped = materialize(
+        communities(
+            usage.agg(F.sum("count").alias("uses")), adjacent.toDF("a", "b", "weight").dropna()
+        )
+    )
+    leading = top_k_per_group(
+        grouped, ["community"], largest_first("uses", "id"), _LABEL_WORDS, "place"
+    )
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "id")))["id"], ", ")
+    names = leading.groupBy("community").agg(label.alias("theme"))
+    return lookup(grouped, names, ["community"]).select(F.col("id").alias("term"), "theme")
 
 
 def _with_terms(counted: DataFrame) -> DataFrame:
@@ -93,39 +104,8 @@ def _with_terms(counted: DataFrame) -> DataFrame:
     return remover.transform(counted.withColumn("words", words(F.col("sentence")))).drop("words")
 
 
-def _adjacency(distinct: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two vocabulary words stand next to each other, as a symmetric matrix."""
-    following = F.slice("terms", 2, F.size("terms")).alias("following")
-    pairs = (
-        distinct.select(F.inline(F.arrays_zip("terms", following)), "count")
-        .where(F.col("terms").isin(vocabulary) & F.col("following").isin(vocabulary))
-        .groupBy("terms", "following")
-        .sum("count")
-    )
-    index = {term: position for position, term in enumerate(vocabulary)}
-    counts = np.zeros((len(index), len(index)))
-    for first, second, times in pairs.collect():
-        counts[index[first], index[second]] = times
-    return counts + counts.T
-
-
-def _communities(adjacency: np.ndarray) -> np.ndarray:
-    """Merge groups of words while some two meet more often than chance (Newman, 2004)."""
-    community = np.arange(len(adjacency))
-    degree = adjacency.sum(axis=0)
-    gain = adjacency - np.outer(degree, degree) / max(degree.sum(), 1)
-    np.fill_diagonal(gain, -np.inf)
-    while gain.max(initial=0) > 0:
-        kept, merged = np.unravel_index(gain.argmax(), gain.shape)
-        gain[kept] = gain[:, kept] = gain[kept] + gain[merged]
-        gain[merged] = gain[:, merged] = -np.inf
-        community[community == merged] = kept
-    return community
-
-
 def _vote(distinct: DataFrame, themes: DataFrame) -> DataFrame:
-    """The theme that most words of a sentence belong to. A sentence with no such word has none."""
+    """The theme that most words of a sentence belong to."""
     terms = distinct.select("sentence_id", F.explode("terms").alias("term"))
-    # There is at most one row of themes per vocabulary word.
-    votes = terms.join(F.broadcast(themes), "term").groupBy("sentence_id")
+    votes = lookup(terms, themes, ["term"]).groupBy("sentence_id")
     return votes.agg(F.mode("theme", deterministic=True).alias("theme"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.joins import lookup
@@ -10,13 +10,22 @@ from stayflow.operators.latest import latest_rows
 from stayflow.stays.selection import is_stay
 
 
-def with_verdict(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Add ``verdict``: the first check against its booking's latest row that a review fails."""
-    booked = latest_rows(bookings, "booking_id").select(
-        "booking_id",
-        F.struct("property_id", "user_id", "check_out", is_stay().alias("is_stay")).alias("booked"),
+def with_booking(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Add the struct ``booked``: what the latest row of a review's booking says, or null.
+
+    Reviews without a booking are dealt out by their own id, so that they form no hot key.
+    """
+    facts = F.struct("property_id", "user_id", "check_out", is_stay().alias("is_stay"))
+    booked = latest_rows(bookings, "booking_id").select("booking_id", facts).toDF("key", "facts")
+    keyed = reviews.withColumn("key", F.coalesce("booking_id", "review_id"))
+    return lookup(keyed, booked, ["key"]).select(
+        *reviews.columns, F.when(F.col("booking_id").isNotNull(), F.col("facts")).alias("booked")
     )
-    checks = {
+
+
+def booking_checks() -> dict[str, Column]:
+    """What must hold for a row of ``with_booking``; null where a value is missing."""
+    return {
         "no_booking": F.col("booking_id").isNotNull(),
         "unknown_booking": F.col("booked").isNotNull(),
         "other_property": F.col("property_id") == F.col("booked.property_id"),
@@ -24,7 +33,11 @@ def with_verdict(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
         "no_stay": F.col("booked.is_stay"),
         "too_early": F.to_date("created_at") >= F.col("booked.check_out"),
     }
-    failures = (F.when(~passes.eqNullSafe(True), name) for name, passes in checks.items())
-    return lookup(reviews, booked, ["booking_id"]).select(
+
+
+def with_verdict(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Add ``verdict``: the first check against its booking's latest row that a review fails."""
+    failures = (F.when(~holds.eqNullSafe(True), name) for name, holds in booking_checks().items())
+    return with_booking(reviews, bookings).select(
         *reviews.columns, F.coalesce(*failures, F.lit("verified")).alias("verdict")
     )

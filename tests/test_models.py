@@ -141,6 +141,58 @@ def test_cancellation_risk_is_sharp_and_calibrated(spark, sample):
     assert risk.mean() == pytest.approx(cancelled.mean(), abs=0.03)
 
 
+def test_cancellation_risk_never_sees_test_outcomes_or_update_times(spark, tmp_path):
+    tables = messy_tables()
+    bookings = list({row["booking_id"]: row for row in tables["bookings"]}.values())
+    tampered = [
+        row | {"updated_at": None} | ({} if row["booking_id"] % 5 else {"status": "cancelled"})
+        for row in bookings
+    ]
+    sources = (
+        write_tables(tmp_path / name, **{**tables, "bookings": rows})
+        for name, rows in (("plain", bookings), ("tampered", tampered))
+    )
+    first, second = (
+        {row[0]: row[-1] for row in jobs.cancellation_risk_model(spark, source).collect()}
+        for source in sources
+    )
+    assert first == pytest.approx(second, abs=1e-4)
+
+
+def test_the_rarest_of_many_kinds_of_home_gets_its_own_risk(spark, tmp_path):
+    stays = [(kind, n < 6) for kind in range(24) for n in range(60)]
+    stays += [(24, n < 36) for n in range(40)]
+    dates = date(2025, 8, 1), date(2025, 8, 3)
+    source = write_tables(
+        tmp_path,
+        property_listings=[{"property_id": n, "property_type": f"kind {n}"} for n in range(25)],
+        bookings=records(
+            "booking_id property_id status check_in check_out",
+            *(
+                (number, kind, "cancelled" if cancelled else "completed", *dates)
+                for number, (kind, cancelled) in enumerate(stays)
+            ),
+        ),
+    )
+    scored = jobs.cancellation_risk_model(spark, source).collect()
+    risk = {stays[row.booking_id][0]: row.cancel_probability for row in scored}
+    assert risk.pop(24) > 0.6 and max(risk.values()) < 0.15
+
+
+def test_only_a_booking_that_can_still_be_cancelled_is_at_risk(spark, tmp_path):
+    past, coming = (date(2025, 6, 1), date(2025, 6, 3)), (date(2025, 7, 1), date(2025, 7, 3))
+    bookings = records(
+        "booking_id property_id status check_in check_out total_amount",
+        (1, 1, "confirmed", *past, 100),
+        (2, 1, "Completed", *coming, 200),
+        (3, 1, "CANCELLED ", *coming, 400),
+        (4, 1, "confirmed", *coming, 800),
+    )
+    source = write_tables(tmp_path, property_listings=[{"property_id": 1}], bookings=bookings)
+    (month,) = jobs.revenue_at_risk(spark, source).collect()
+    assert month[1:4] == (date(2025, 7, 1), 1, 800)
+
+
 def test_revenue_at_risk_covers_the_open_bookings(spark, odd_source):
     result = jobs.revenue_at_risk(spark, odd_source).drop("expected_cancellations", "expected_loss")
     assert_matches_sql(result, sql.OPEN_BOOKINGS, odd_source)
@@ -175,6 +227,30 @@ def test_forecast_never_sees_later_arrivals(spark, messy, tmp_path):
     assert_same_rows(first, second)
 
 
+def test_a_season_seen_only_in_older_years_shapes_the_forecast(spark, tmp_path):
+    def arrivals(place: int, week: int) -> int:
+        return 12 if place == 1 and week < -78 and week % 52 < 12 else 4
+
+    days = [
+        (place, date(2025, 4, 7) + timedelta(weeks=week))
+        for place in (1, 2)
+        for week in range(-156, 0)
+        for _ in range(arrivals(place, week))
+    ]
+    source = write_tables(
+        tmp_path,
+        destinations=records("destination_id", (1,), (2,)),
+        property_listings=records("property_id destination_id", (1, 1), (2, 2)),
+        bookings=records(
+            "booking_id property_id check_in check_out",
+            *((number, place, day, day + timedelta(1)) for number, (place, day) in enumerate(days)),
+        ),
+    )
+    means = jobs.destination_demand_forecast(spark, source).groupBy("destination_id")
+    busy_once, steady = sorted(rows_of(means.avg("baseline_arrivals", "forecast_arrivals")))
+    assert busy_once[1] == steady[1] == 4 and busy_once[2] > 1.2 * steady[2]
+
+
 def test_forecast_beats_last_years_mean(spark, large_sample):
     (error_ratio,) = measure(
         large_sample,
@@ -220,6 +296,18 @@ def test_every_guest_with_history_gets_ten_new_listings(spark, odd_source):
     assert_matches_sql(result, expected, odd_source)
 
 
+def test_recommendations_never_see_later_bookings(spark, messy, tmp_path):
+    def move_if_later(row):
+        is_later = (row["created_at"] or datetime.min) >= datetime(2025, 4, 1)
+        return {"property_id": 77} if is_later else {}
+
+    first, second = (
+        rows_of(jobs.guest_recommendations(spark, folder))
+        for folder in (messy, altered(tmp_path, "bookings", move_if_later))
+    )
+    assert_same_rows(first, second)
+
+
 def test_recommendations_beat_the_most_popular_listings(spark, sample):
     hits, popular_hits = measure(
         sample,
@@ -261,6 +349,15 @@ def test_the_end_of_a_very_long_comment_counts(spark, tmp_path):
     assert predicted[1001] > predicted[1002]
 
 
+def test_comment_ratings_never_see_test_ratings(spark, messy, tmp_path):
+    source = altered(tmp_path, "reviews", lambda row: {} if row["review_id"] % 5 else {"rating": 1})
+    first, second = (
+        {r[0]: r[-1] for r in jobs.comment_rating_model(spark, folder).collect() if r[0] % 5}
+        for folder in (messy, source)
+    )
+    assert first == pytest.approx(second, rel=1e-6)
+
+
 def test_comment_ratings_beat_the_mean(spark, sample):
     (error_ratio,) = measure(
         sample,
@@ -302,6 +399,30 @@ def test_themes_tell_what_is_praised_and_what_is_not(spark, tmp_path):
     ]
 
 
+def test_themes_cover_a_large_vocabulary_and_a_minority_language(spark, tmp_path):
+    rng, said = random.Random(4), []
+    for listing in range(30):
+        for number in range(100):
+            verdict, stars = rng.choice((("good", 5), ("bad", 1)))
+            own_words = (f"t{listing}{word}" for word in (f"w{number % 50}", "hub", verdict))
+            said.append((listing, stars, " ".join(own_words)))
+        said += [(listing, stars, "We also saw the town") for stars in (1, 5) * 60]
+    said += [(30, 3, "Тихий двор"), (31, 3, "It was. ..."), (32, 3, "?!")]
+    source = write_tables(
+        tmp_path,
+        property_listings=[{"property_id": listing} for listing in range(33)],
+        reviews=records(
+            "review_id property_id rating comment is_deleted",
+            *((number, *review, False) for number, review in enumerate(said)),
+        ),
+    )
+    themes = jobs.review_topics(spark, source).collect()
+    first = {row.property_id: row.theme for row in themes if row.theme_rank == 1}
+    assert all(first[listing].startswith(f"t{listing}hub") for listing in range(30))
+    assert [first[listing] for listing in (30, 31, 32)] == ["двор, тихий", "other", "other"]
+    assert sum(row.mention_count for row in themes) == len(said)
+
+
 def test_themes_of_odd_text(spark, odd_source):
     for row in jobs.review_topics(spark, odd_source).collect():
         assert 1 <= row.theme_rank <= 3 and 0 < row.mention_share <= 1
@@ -336,6 +457,52 @@ def test_planted_campaigns_are_flagged_and_genuine_reviews_are_not(spark, sample
     assert len(flagged) - len(planted) <= 0.002 * len(tables["reviews"])
 
 
+def test_a_stranger_scores_at_least_as_high_as_the_booker(spark, tmp_path):
+    stays = {"cancelled": date(2024, 5, 3), "confirmed": date(2024, 9, 3)}
+    bookings = records(
+        "booking_id status check_out check_in property_id user_id",
+        *((number, *stay, date(2024, 5, 1), 1, 7) for number, stay in enumerate(stays.items())),
+    )
+    cases = [(booking, author) for booking in (0, 1) for author in (7, 8, None)]
+    reviews = records(
+        "review_id booking_id user_id property_id created_at is_deleted",
+        *((number, *case, 1, datetime(2024, 6, 1), False) for number, case in enumerate(cases)),
+    )
+    source = write_tables(tmp_path, bookings=bookings, reviews=reviews)
+    scored = {cases[row.review_id]: row for row in jobs.suspicious_reviews(spark, source).collect()}
+    for (booking, _), row in scored.items():
+        assert ("no_matching_stay", "written_before_checkout")[booking] in row.signals
+        assert row.suspicion_score >= scored[booking, 7].suspicion_score > 0
+
+
+def test_recall_and_false_alarms_on_random_campaigns(spark, sample, tmp_path, record_property):
+    sources, rng = Sources(spark, sample), random.Random(5)
+    names = ("reviews", "bookings", "property_listings")
+    tables = {name: sources.read(name).toArrow().to_pylist() for name in names}
+    homes = [row["property_id"] for row in tables["property_listings"]]
+    comments = [row["comment"] for row in tables["reviews"]]
+    fakes = []
+    for campaign in range(60):
+        # A campaign keeps its listing or its author, and its wording or its few days.
+        one_listing, one_text = campaign % 2, campaign // 2 % 2
+        home, text = rng.choice(homes), f"{rng.choice(comments)} Offer {campaign}"
+        began = datetime(2023, 6, 1) + timedelta(rng.randrange(700))
+        days = 60 if one_text else rng.randint(1, 3)
+        for _ in range(rng.randint(4, 25)):
+            who = (home, -len(fakes) - 100) if one_listing else (rng.choice(homes), -campaign)
+            when = began + timedelta(rng.randrange(days))
+            comment = text if one_text else rng.choice(comments)
+            fakes.append((len(fakes), *who, comment, when, 5, False))
+    planted = records("review_id property_id user_id comment created_at rating is_deleted", *fakes)
+    source = write_tables(tmp_path, **{**tables, "reviews": tables["reviews"] + planted})
+    scored = jobs.suspicious_reviews(spark, source).toPandas()
+    is_fake = scored.review_id.isin(range(len(fakes)))
+    false_alarms, recall = scored.groupby(is_fake).is_suspicious.mean()
+    record_property("recall", recall)
+    record_property("false_alarms", false_alarms)
+    assert recall >= 0.7 and false_alarms <= 0.002
+
+
 def test_high_season_at_a_large_resort_is_no_burst(spark, tmp_path):
     days = {1: [1] * 900 + [2] * 100, 2: [1] * 300 + [2] * 700}
     written = ((listing, datetime(2024, 7, day)) for listing in days for day in days[listing])
@@ -400,3 +567,30 @@ def test_nightly_prices_recover_season_weekend_and_rating(spark, tmp_path):
     prices = jobs.dynamic_nightly_prices(spark, source).collect()
     errors = [float(row.nightly_price) / true_price(*row[:2]) - 1 for row in prices]
     assert len(errors) == 20 * 90 and np.abs(errors).max() < 0.04
+
+
+def test_nightly_prices_rise_in_a_week_that_is_filling_early(spark, tmp_path):
+    def stay(listing: int, night: date, held: int, paid: Decimal | None) -> tuple:
+        made = datetime.fromordinal(night.toordinal() - night.weekday() - 40 + held)
+        return listing, night, night + timedelta(1), paid, made
+
+    rng, stays = random.Random(6), []
+    for listing in range(5):
+        for week in range(70):
+            monday = date(2024, 1, 1) + timedelta(weeks=week)
+            for held in range(rng.randint(1, 6)):
+                paid = round(Decimal(100 * (held + 1) ** 0.2), 2)
+                stays.append(stay(listing, monday + timedelta(rng.randrange(7)), held, paid))
+    filling = date(2025, 7, 21)
+    stays += [stay(0, filling, held, None) for held in range(5)]
+    source = write_tables(
+        tmp_path,
+        property_listings=records("property_id base_price", *((n, 100) for n in range(5))),
+        bookings=records(
+            "booking_id property_id check_in check_out total_amount created_at",
+            *((number, *booked) for number, booked in enumerate(stays)),
+        ),
+    )
+    prices = jobs.dynamic_nightly_prices(spark, source, horizon=30).collect()
+    pace = {row.property_id: row.pace_factor for row in prices if row.night == filling}
+    assert pace[0] / pace[1] == pytest.approx(6**0.2, rel=0.03)
