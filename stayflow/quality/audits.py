@@ -56,19 +56,51 @@ def foreign_key_health(child: DataFrame, parent: DataFrame, key: str) -> DataFra
     )
 
 
-def delivery_lag(updates: DataFrame, keys: Sequence[str], late_hours: int = 72) -> DataFrame:
-    """Per ``keys`` and day of arrival, the whole minutes from ``updated_at`` to ``received_at``."""
-    minutes = F.timestamp_diff("MINUTE", "updated_at", "received_at")
+def delivery_lag(updates: DataFrame, keys: Sequence[str], late_hours: int) -> DataFrame:
+    """Per ``keys`` and day of arrival, the minutes from ``updated_at`` to ``received_at``.
+
+    ``old_rows`` are those that came more than ``late_hours`` after their record was *created*.
+    """
+    minutes = _minutes_since("updated_at")
     counted = {
         "row_count": F.lit(True),
         "undated_rows": minutes.isNull(),
         "late_rows": minutes > late_hours * 60,
+        "old_rows": _minutes_since("created_at") > late_hours * 60,
     }
+    return _daily_delays(updates, keys, minutes, "minutes", counted)
+
+
+def first_arrival_lag(
+    updates: DataFrame, known: DataFrame, keys: Sequence[str], late_hours: int
+) -> DataFrame:
+    """Per ``keys`` and day, how long after ``created_at`` each new ``record_id`` first arrived.
+
+    Records in ``known`` are not new. A new record is late if even its promptest row took more than
+    ``late_hours``, so that a stream with that limit ignores it. Rows from the future do not count.
+    """
+    record, minutes = [*keys, "record_id"], _minutes_since("created_at")
+    arrivals = updates.groupBy(*record).agg(
+        F.min("received_at").alias("received_at"),
+        F.min(F.when(minutes >= 0, minutes)).alias("wait"),
+    )
+    counted = {"new_records": F.lit(True), "late_new_records": F.col("wait") > late_hours * 60}
+    new = arrivals.join(known.select(*record).distinct(), record, "anti")
+    return _daily_delays(new, keys, F.col("wait"), "first_minutes", counted)
+
+
+def _minutes_since(moment: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", moment, "received_at") / 60e6
+
+
+def _daily_delays(
+    rows: DataFrame, keys: Sequence[str], minutes: Column, unit: str, counted: dict[str, Column]
+) -> DataFrame:
     return exact_quantiles(
-        updates.withColumn("received_on", F.to_date("received_at")),
+        rows.withColumn("received_on", F.to_date("received_at")),
         [*keys, "received_on"],
-        minutes.cast("double"),
-        {"median_minutes": 50, "p95_minutes": 95, "max_minutes": 100},
+        minutes,
+        {f"median_{unit}": 50, f"p95_{unit}": 95, f"max_{unit}": 100},
         sums={name: F.when(applies, 1).otherwise(0) for name, applies in counted.items()},
     )
 

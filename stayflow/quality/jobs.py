@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow.changes import merge
 from stayflow.changes.notifications import changed_advice
 from stayflow.layers import views
 from stayflow.operators.latest import RECENCY
@@ -16,6 +17,7 @@ from stayflow.quality import audits, booking_rules, cleaning, relistings, verifi
 from stayflow.sources import schemas
 from stayflow.sources.inputs import Sources
 from stayflow.sources.target import Target
+from stayflow.streaming.demand import MAX_DELAY_HOURS
 
 QUARANTINE = "quarantine_bookings"
 
@@ -101,11 +103,20 @@ def advice_after_cleaning(spark: SparkSession, source: str) -> DataFrame:
     return changed_advice(views.advice(raw), views.advice(cleaning.cleaned(raw)))
 
 
-def update_delivery_lag(spark: SparkSession, source: str) -> DataFrame:
-    """Per update table and day, how long after a change its row arrived."""
-    sources = Sources(spark, source)
-    times = {table: sources.read(table).select(*RECENCY) for table in schemas.UPDATES}
-    return audits.delivery_lag(_labelled("table_name", times), ["table_name"])
+def update_delivery_lag(
+    spark: SparkSession, source: str, late_hours: int = MAX_DELAY_HOURS
+) -> DataFrame:
+    """Per update table and day, how long changes and new records took, and how many were late."""
+    sources, keys = Sources(spark, source), ["table_name"]
+    delivered, stored = {}, {}
+    for table in (merge.BOOKINGS, merge.REVIEWS, merge.LISTINGS):
+        name, record = table.updates, F.col(table.key).alias("record_id")
+        delivered[name] = sources.read(name).select(record, "created_at", *RECENCY)
+        stored[name] = sources.read(table.snapshot).select(record)
+    updates, known = _labelled("table_name", delivered), _labelled("table_name", stored)
+    new = audits.first_arrival_lag(updates, known, keys, late_hours)
+    both = audits.delivery_lag(updates, keys, late_hours).join(new, [*keys, "received_on"], "left")
+    return both.fillna(0, ["new_records", "late_new_records"])
 
 
 def _labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:

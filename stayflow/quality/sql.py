@@ -3,7 +3,7 @@
 from stayflow.changes.sql import changed_advice
 from stayflow.layers.sql import SILVER_PROPERTIES
 from stayflow.pricing.sql import HAS_POSITION, METRES_APART
-from stayflow.sources.schemas import SNAPSHOTS, UPDATES
+from stayflow.sources.schemas import SNAPSHOTS
 from stayflow.stays.sql import LATEST_BOOKINGS, LATEST_REVIEWS, STAYS
 
 _IS_LISTED = "coalesce(property_id IN (SELECT property_id FROM property_listings), false)"
@@ -139,11 +139,30 @@ ADVICE_AFTER_CLEANING = changed_advice(
 
 DELIVERY_LAG = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS table_name, received_at::DATE AS received_on,
-       median(waited) AS median_minutes, quantile_cont(waited, 0.95) AS p95_minutes,
-       max(waited) AS max_minutes, count(*) AS row_count, count(*) - count(waited) AS undated_rows,
-       count(*) FILTER (waited > 72 * 60) AS late_rows
-FROM (SELECT *, trunc(epoch(received_at - updated_at) / 60) AS waited FROM {table}) GROUP BY 2
+SELECT '{table}' AS table_name, * REPLACE (
+    coalesce(new_records, 0) AS new_records, coalesce(late_new_records, 0) AS late_new_records)
+FROM (
+    SELECT received_at::DATE AS received_on,
+           median(waited) AS median_minutes, quantile_cont(waited, 0.95) AS p95_minutes,
+           max(waited) AS max_minutes, count(*) AS row_count,
+           count(*) - count(waited) AS undated_rows,
+           count(*) FILTER (received_at > updated_at + INTERVAL 72 HOUR) AS late_rows,
+           count(*) FILTER (received_at > created_at + INTERVAL 72 HOUR) AS old_rows
+    FROM (SELECT *, epoch(received_at - updated_at) / 60 AS waited FROM {table}) GROUP BY 1
+) LEFT JOIN (
+    SELECT arrived::DATE AS received_on, median(waited) AS median_first_minutes,
+           quantile_cont(waited, 0.95) AS p95_first_minutes, max(waited) AS max_first_minutes,
+           count(*) AS new_records, count(*) FILTER (waited > 72 * 60) AS late_new_records
+    FROM (SELECT min(received_at) AS arrived,
+                 min(epoch(received_at - created_at) / 60)
+                     FILTER (received_at >= created_at) AS waited
+          FROM {table} ANTI JOIN {snapshot} USING ({key}) GROUP BY {key})
+    GROUP BY 1
+) USING (received_on)
 """
-    for table in UPDATES
+    for table, snapshot, key in (
+        ("booking_updates", "bookings", "booking_id"),
+        ("review_updates", "reviews", "review_id"),
+        ("listing_updates", "property_listings", "property_id"),
+    )
 )
