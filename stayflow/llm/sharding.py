@@ -79,12 +79,17 @@ def assign_shards(
 
 
 def pack(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The bin of each demand vector, given each bin's free capacity in the same units."""
+    """The bin of each demand vector, given each bin's free capacity in the same units.
+
+    Only bins with room for an item's bytes compete for it; if there is none, the roomiest gets it.
+    """
     residual = residual.astype(float)
-    weighted = demands * WEIGHTS
+    room, weighted = residual[:, 0], demands * WEIGHTS
     bins = np.empty(len(demands), np.int32)
     for item in np.argsort(-weighted.sum(axis=1), kind="stable"):
-        bins[item] = best = (residual @ weighted[item]).argmax()
+        fits = room >= min(demands[item, 0], room.max())
+        alignment = np.maximum(residual, 0) @ weighted[item]
+        bins[item] = best = np.where(fits, alignment, -1).argmax()
         residual[best] -= demands[item]
     return bins
 

@@ -43,6 +43,14 @@ def test_copies_that_exceed_a_shard_are_spread(spark):
     assert len(placed) == 900 and sizes.max() < 1.03 * sizes.min()
 
 
+def test_a_shard_that_is_full_of_empty_texts_still_gets_its_bytes(spark):
+    rng = random.Random(3)
+    texts = [None] * 300 + [prose(rng, rng.randint(5, 200)) for _ in range(600)]
+    placed = assign_shards(table_of(spark, enumerate(texts)), 10).toPandas()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.03 * sizes.min()
+
+
 def test_odd_rows_each_get_a_slot(spark):
     placed = assign_shards(table_of(spark, odd_documents()), 40)
     encoded = ((doc_id, (text or "").encode()) for doc_id, text in odd_documents())
