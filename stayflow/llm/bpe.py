@@ -81,5 +81,5 @@ def _map_texts(
         for part in by_bytes(batches, "text", _SLICE_BYTES):
             yield pa.record_batch([part["id"], *compute(part["text"])], names)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_of(text_col)).alias("text"))
+    texts = docs.select(id_col, F.make_valid_utf8(text_of(text_col))).toDF("id", "text")
     return texts.mapInArrow(apply, f"`{id_col}` {type_of(texts, 'id')}, {columns}")

@@ -92,7 +92,8 @@ class Codec:
             tokens = self._node_tokens[nodes]
             longest[walker[tokens != INSIDE]] = tokens[tokens != INSIDE]
             go_on = np.flatnonzero((nodes > 0) & (places + 1 < ends))
-            walker, nodes, places, ends = walker[go_on], nodes[go_on], places[go_on] + 1, ends[go_on]
+            walker, nodes = walker[go_on], nodes[go_on]
+            places, ends = places[go_on] + 1, ends[go_on]
         return longest
 
     def _refuted(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -51,7 +51,7 @@ class Chain:
     history: tuple[Totals, ...] = ()
 
     def reseat_cell(self, cell: pa.Table, margins: pa.Table) -> pa.Table:
-        """First half of the next sweep: the cell's customers and tables, per word, for the owners."""
+        """First half of a sweep: the cell's customers and tables per word, for the owners."""
         number = cell["cell"][0].as_py()
         pairs = bigram_grid.cell_pairs(cell["pairs"][0].as_py())
         vocabulary = vars(unpack(cell["vocabulary"][0].as_py()))

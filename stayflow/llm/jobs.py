@@ -171,3 +171,17 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     held_out = fold_of("doc_id").eqNullSafe(LANGUAGE_MODEL_TEST_FOLD)
     scored = language_model.score_documents(read_table(spark, source, "documents"), ~held_out)
     return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+JOBS = (
+    personal_data,
+    benchmark_overlap,
+    repeated_passages,
+    exact_duplicates,
+    balanced_shards,
+    near_duplicates,
+    quality_scores,
+    archived_pages,
+    token_round_trip,
+    language_model_scores,
+)

@@ -122,7 +122,9 @@ def train_span_classifier(candidates: DataFrame) -> SpanClassifier:
     votes = flags[:, : len(VOTES)] * list(VOTES.values())
     accuracies = label_model.fit_accuracies(votes, counts)
     weights = fit_logistic(flags, label_model.posterior(votes, accuracies), counts)
-    return SpanClassifier(dict(zip(VOTES, accuracies.tolist())), dict(zip(features, weights.tolist())))
+    return SpanClassifier(
+        dict(zip(VOTES, accuracies.tolist())), dict(zip(features, weights.tolist()))
+    )
 
 
 def _features() -> dict[str, Column]:

@@ -45,6 +45,7 @@ HINTS = {"at_sign": "@", "spelled_at": r"[\[(]at[\])]", "digit": "[0-9]", "any":
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _HOST = "[A-Za-z0-9-]++"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_AT_MOST_TWO_WORDS = r"(?:\P{L}+\p{L}+){0,2}\P{L}+$"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -176,7 +177,7 @@ def evidence(value: Column, before: Column, after: Column) -> dict[str, Column]:
     lowered = F.lower(value)
 
     def follows(words: str) -> Column:
-        return F.lower(before).rlike(rf"(?<!\p{{L}}){_any_of(words)}(?:\P{{L}}+\p{{L}}+){{0,2}}\P{{L}}+$")
+        return F.lower(before).rlike(r"(?<!\p{L})" + _any_of(words) + _AT_MOST_TWO_WORDS)
 
     def fired(choice: Callable[[Proposer], Column | None]) -> Column:
         return F.coalesce(by_proposer(choice), F.lit(False))

@@ -59,7 +59,8 @@ class Restaurant:
         for size, dishes in enumerate(by_size[2 : sizes.max(initial=0) + 1], 2):
             counts = np.arange(1, size + 1)
             joining = log_stirling + np.log(size - 1 - self.discount * counts[:-1])
-            log_stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
+            opening = np.append(-np.inf, log_stirling)
+            log_stirling = np.logaddexp(np.append(joining, -np.inf), opening)
             for first in range(0, len(dishes), _DRAWN_AT_ONCE // size):
                 part = dishes[first : first + _DRAWN_AT_ONCE // size]
                 logits = log_stirling[:, None] + counts[:, None] * log_rates[part]
@@ -81,5 +82,6 @@ class Restaurant:
             odds -= excess / (1 - discount * np.exp(log_q))
         mean = np.exp(log_rates) * -np.expm1(discount * log_rest) / discount
         variance = mean - customers * np.exp(log_rest) / (1 - discount * np.exp(log_q))
+        # The shift is the first-order effect of conditioning on the exact number of customers.
         drawn = rng.normal(mean + 0.5 + discount / 2, np.sqrt(np.maximum(variance, 0)))
         return np.clip(np.rint(drawn), 1, customers).astype(np.int64)

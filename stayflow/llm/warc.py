@@ -92,9 +92,10 @@ def write_warc(
         original=(F.min, F.col("id")),
         copies=(F.sum, F.lit(1)),
     ).where(F.col("copies") > 1)
+    is_revisit = F.col("id") != F.col("original")
     records = lookup(rows, broadcast_if_small(originals), ["digest", "salt"]).select(
         F.col("id").cast("string"),
-        F.when(F.col("id") != F.col("original"), F.col("original").cast("string")).alias("original"),
+        F.when(is_revisit, F.col("original").cast("string")).alias("original"),
         "url",
         "payload",
     )

@@ -44,11 +44,11 @@ def test_awkward_texts_encode_as_in_the_library(codec, library):
 
 
 def test_a_pair_is_compatible_just_when_merging_gives_it_back(codec, library):
-    letters = ("".join(chosen) for length in (1, 2, 3, 4) for chosen in product("aest", repeat=length))
+    letters = ("".join(chosen) for n in (1, 2, 3, 4) for chosen in product("aest", repeat=n))
     tokens = [token for token in letters if library.token_to_id(token) is not None]
     pairs = list(product(tokens, repeat=2))
     left, right = np.array([list(map(library.token_to_id, pair)) for pair in pairs]).T
-    expected = [[token.value for token in library.model.tokenize(a + b)] == [a, b] for a, b in pairs]
+    expected = [[t.value for t in library.model.tokenize(a + b)] == [a, b] for a, b in pairs]
     assert codec.merges.compatible(left, right).tolist() == expected
 
 

@@ -6,12 +6,19 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from stayflow.llm.exact_dedup import FILTER_WORDS, drop_duplicates, mark_duplicates, split_by_repetition
+from stayflow.llm.exact_dedup import (
+    FILTER_WORDS,
+    drop_duplicates,
+    mark_duplicates,
+    split_by_repetition,
+)
 from tests.llm.corpora import bag, odd_documents, plan_of, table_of, whole_rows
 
 # Groups of 16 and 32 would wrap a 4-bit counter around to zero.
 DOCS = odd_documents() + [
-    (1000 * size + copy, f"text {size}") for size in (1, 2, 3, 15, 16, 17, 32, 600) for copy in range(size)
+    (1000 * size + copy, f"text {size}")
+    for size in (1, 2, 3, 15, 16, 17, 32, 600)
+    for copy in range(size)
 ]
 
 
@@ -25,9 +32,9 @@ def by_text() -> dict[str, list]:
 @pytest.mark.parametrize("filter_words", [FILTER_WORDS, 1])
 def test_the_largest_id_of_each_text_stays_however_full_the_filter(spark, filter_words):
     expected = Counter(
-        (doc_id, group[-1][0], len(group), doc_id == group[-1][0], sha256(text.encode()).hexdigest())
-        for text, group in by_text().items()
-        for doc_id, _ in group
+        (doc_id, same[-1][0], len(same), doc_id == same[-1][0], sha256(text.encode()).hexdigest())
+        for text, same in by_text().items()
+        for doc_id, _ in same
     )
     assert bag(mark_duplicates(table_of(spark, DOCS), filter_words=filter_words)) == expected
 

@@ -62,7 +62,8 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     unseen = chain()
     docs = odd_documents() + [(n, " ".join(chain())) for n in range(200)]
     docs += [(-1, " ".join(unseen)), (-2, " ".join(reversed(unseen))), (-3, "never seen")]
-    scored = score_documents(table_of(spark, docs), F.col("doc_id") >= 0, task_tokens=5000).collect()
+    table = table_of(spark, docs)
+    scored = score_documents(table, F.col("doc_id") >= 0, task_tokens=5000).collect()
 
     learned = [text for n, text in docs if n is not None and n >= 0]
     counts = Counter(token for text in learned for token in tokens_of(text))

@@ -90,7 +90,8 @@ def test_reliabilities_are_recovered_without_true_labels():
     accuracies = np.array([0.95, 0.85, 0.75, 0.6])
     truth = rng.choice([-1, 1], (20_000, 1))
     votes = np.where(rng.random((20_000, 4)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= rng.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert label_model.fit_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.03)
 
 

@@ -67,5 +67,6 @@ def test_odd_rows_and_odd_labels(spark):
 def test_without_labels_every_text_scores_a_half(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.train_classifier(table_of(spark, []), labels)
-    assert set(bag(table_of(spark, odd_documents()).select(quality.quality_score(model)))) == {(0.5,)}
+    scores = table_of(spark, odd_documents()).select(quality.quality_score(model))
+    assert set(bag(scores)) == {(0.5,)}
     assert quality.drop_low_quality(table_of(spark, []), model).count() == 0

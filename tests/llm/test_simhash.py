@@ -19,7 +19,7 @@ def by_definition(text):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 2, 1) if words else 0)
     hashes = [xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in starts]
-    value = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    value = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
     return value - (value >> 63 << 64)
 
 
@@ -54,7 +54,8 @@ def test_a_chain_over_budget_prunes_a_pair_that_another_start_finds():
 def test_splitting_crowded_buckets_loses_no_link(spark):
     rng = random.Random(6)
     centre = -rng.getrandbits(62)
-    nodes = [centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(2, 4))) for _ in range(300)]
+    flips = (rng.sample(range(63), rng.randint(2, 4)) for _ in range(300))
+    nodes = [centre ^ sum(1 << bit for bit in bits) for bits in flips]
     table = spark.createDataFrame([(node,) for node in nodes], "fingerprint long")
     links = link_fingerprints(table, bucket_size=20).collect()
     expected = components(nodes, close_pairs(nodes))

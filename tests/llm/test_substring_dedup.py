@@ -82,7 +82,7 @@ def test_spans_equal_a_count_of_every_window_however_small_the_shards(spark, sha
     expected = Counter(counted(docs, 200))
     assert bag(remove_repeats(table_of(spark, docs), shard_bytes=shard_bytes)) == expected
     spans = {row[0]: row[2] for row in expected}
-    assert (spans[1], spans[3], spans[6], spans[7], spans[8]) == (((1, 201),), (), (), ((0, 201),), ())
+    assert [spans[n] for n in (1, 3, 6, 7, 8)] == [((1, 201),), (), (), ((0, 201),), ()]
 
 
 def test_empty_table(spark):
