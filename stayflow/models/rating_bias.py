@@ -4,6 +4,7 @@ Each score is explained as the overall mean plus a listing effect plus a guest e
 penalty on all effects. Given the listing effects, the best guest effects are shrunken means.
 Substituting those leaves one linear equation per listing, which conjugate gradients solve. The
 variant of Chronopoulos and Gear (1989) is used, since it needs only one Spark job per step.
+A guest with a single score links no two listings, so the steps need only the number of those.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ def adjusted_ratings(
         mean=F.avg("score"),
     )
     mean = overall["mean"] or 0.0
-    solved = _solve(scores, _equations(scores, mean, penalty), penalty, tolerance)
+    centred = scores.withColumn("offset", F.col("score") - mean)
+    scores = materialize(_with_guest_effect(centred, centred, penalty))
+    linking = materialize(scores.where(~F.col("is_lone")).select("property_id", "user_id"))
+    solved = _solve(linking, _equations(scores), penalty, tolerance)
     adjusted = (F.col("effect") + mean).alias("adjusted_rating")
     return solved.select("property_id", "reviewer_count", "raw_rating", adjusted)
 
@@ -42,16 +46,16 @@ def adjusted_ratings(
 def _with_guest_effect(scores: DataFrame, offsets: DataFrame, penalty: float) -> DataFrame:
     """Give each score the shrunken mean of its guest's ``offset`` values."""
     shrunken = (F.sum("offset") / (F.count("*") + penalty)).alias("guest_effect")
-    return lookup(scores, offsets.groupBy("user_id").agg(shrunken), ["user_id"], "inner")
+    guests = offsets.groupBy("user_id").agg(shrunken, (F.count("*") == 1).alias("is_lone"))
+    return lookup(scores, guests, ["user_id"], "inner")
 
 
-def _equations(scores: DataFrame, mean: float, penalty: float) -> DataFrame:
+def _equations(scores: DataFrame) -> DataFrame:
     """One row per listing, with the ``residual`` of its equation while all its effects are 0."""
-    centred = scores.withColumn("offset", F.col("score") - mean)
-    listings = _with_guest_effect(centred, centred, penalty).groupBy("property_id")
     return materialize(
-        listings.agg(
+        scores.groupBy("property_id").agg(
             F.count("*").alias("reviewer_count"),
+            F.count_if("is_lone").alias("lone_guests"),
             F.avg("score").alias("raw_rating"),
             F.sum(F.col("offset") - F.col("guest_effect")).alias("residual"),
             *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_response")),
@@ -91,8 +95,10 @@ def _with_response(scores: DataFrame, state: DataFrame, nudge: Column, penalty:
         .groupBy("property_id")
         .agg(F.sum("guest_effect").alias("absorbed"))
     )
-    response = F.col("residual") - F.col("absorbed")
-    return state.join(absorbed, "property_id").withColumn("response", response).drop("absorbed")
+    by_lone_guests = F.col("lone_guests") * nudge / (1 + penalty)
+    response = F.col("residual") - F.zeroifnull("absorbed") - by_lone_guests
+    joined = state.join(absorbed, "property_id", "left")
+    return joined.withColumn("response", response).drop("absorbed")
 
 
 def _advance(state: DataFrame, nudge: Column, momentum: float, step: float) -> DataFrame:
