@@ -22,7 +22,8 @@ from stayflow.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests a class of listed characters by one table lookup, twice as fast as one of ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 # No word is empty, so the empty word can mark the end of a document, and thereby its length.
 _END = ""
 _OCCURRENCE = [*DOCUMENT, "phrase", "start"]
@@ -45,7 +46,8 @@ def find_contamination(
     words but is not listed. Repeated rows get equal results. ``slop`` is as in ``find_phrases``.
     """
     windows, postings, matches = _search(docs, benchmark, window, slop, id_col, text_col)
-    earlier = Window.partitionBy(*DOCUMENT).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("first")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reached = F.greatest(F.max("last").over(earlier), F.col("first") - 1)
     hits = (
         matches.withColumn("added", F.greatest(F.col("last") - reached, F.lit(0)))
@@ -103,7 +105,7 @@ def build_index(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Store the postings ``(term, id, variant, position)`` of all words, or of those in ``phrases``.
+    """Store the postings ``(term, id, variant, position)`` of all words, or those in ``phrases``.
 
     A full index can be written anywhere and searched again for later benchmarks.
     """
@@ -137,10 +139,11 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     second_lists = _lists_of(postings, rarest.select("second.term"))
     survivors = lookup(_expected(candidates, slop), second_lists, _POSTING, "left_semi")
 
-    places = survivors.select(*_OCCURRENCE).distinct()
-    wanted = broadcast_if_small(_expected(lookup(places, probes, ["phrase"], "inner"), slop))
+    places = materialize(survivors.select(*_OCCURRENCE).distinct())
+    in_reach = postings.join(broadcast_if_small(places.select("variant").distinct()), "variant")
+    wanted = _expected(lookup(places, probes, ["phrase"], "inner"), slop)
     return (
-        lookup(postings, wanted, _POSTING, "inner")
+        lookup(in_reach, wanted, _POSTING, "inner")
         .groupBy(*_OCCURRENCE, "length")
         .agg(
             F.count_distinct("rank").alias("found"),
@@ -183,11 +186,11 @@ def _expected(probes: DataFrame, slop: int) -> DataFrame:
 
 
 def _lists_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    return postings.join(broadcast_if_small(terms.distinct()), "term", "left_semi")
+    return postings.join(broadcast_if_small(terms.distinct()), "term")
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
 def _term(word: Column) -> Column:
