@@ -36,15 +36,22 @@ def target(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
     """Realistic tables with 2,500 listings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample() -> str:
+def large_sample(data_dir) -> str:
     """Ten times as much, enough to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")
