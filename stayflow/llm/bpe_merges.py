@@ -59,7 +59,7 @@ class Merges:
         return passed
 
     def merge_words(self, tokens: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> None:
-        """Merge short words side by side, one step each per round.
+        """Merge short words side by side, one step each per pass.
 
         ``places`` lists their bytes, at which ``tokens`` holds one token per byte.
         """
@@ -83,7 +83,7 @@ class Merges:
             places, ranks, lengths = places[remaining], ranks[remaining], lengths[going] - 1
 
     def merge_long_word(self, tokens: list[int]) -> list[int]:
-        """Merge one word with a heap, since a round per step would be quadratic in its length."""
+        """Merge one word with a heap, since a pass per step would be quadratic in its length."""
         rules, size = self._rule_of_pair, len(tokens)
         tokens = [*tokens, INSIDE]
         before, after = list(range(-1, size)), list(range(1, size + 2))

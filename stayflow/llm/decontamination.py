@@ -16,9 +16,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayflow.llm.frames import DOCUMENT, broadcast_if_small, keyed, text_of, without
+from stayflow.llm.frames import (
+    BROADCAST_ROWS,
+    DOCUMENT,
+    broadcast_if_small,
+    keyed,
+    text_of,
+    without,
+)
 from stayflow.operators.joins import lookup
-from stayflow.sources.scratch import materialize
+from stayflow.sources.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 10
 
@@ -140,10 +147,12 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     survivors = lookup(_expected(candidates, slop), second_lists, _POSTING, "left_semi")
 
     places = materialize(survivors.select(*_OCCURRENCE).distinct())
-    in_reach = postings.join(broadcast_if_small(places.select("variant").distinct()), "variant")
+    texts, reached = materialize_measured(places.select("variant").distinct(), count=F.count("*"))
+    if reached["count"] <= BROADCAST_ROWS:
+        postings = postings.join(F.broadcast(texts), "variant")
     wanted = _expected(lookup(places, probes, ["phrase"], "inner"), slop)
     return (
-        lookup(in_reach, wanted, _POSTING, "inner")
+        lookup(postings, wanted, _POSTING, "inner")
         .groupBy(*_OCCURRENCE, "length")
         .agg(
             F.count_distinct("rank").alias("found"),

@@ -1,11 +1,9 @@
 """The corpus jobs and the pipeline on realistic tables, against SQL or a plain recomputation."""
 
-import os
 import zlib
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1, sha256
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -23,9 +21,9 @@ from tests.llm.test_substring_dedup import counted
 
 
 @pytest.fixture(scope="module")
-def corpus() -> str:
+def corpus(data_dir) -> str:
     """Two hundred documents with copies, junk, personal data and benchmark passages."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_dir / "sf0.001")
 
 
 def pairs_of(corpus: str, table: str, *columns: str) -> list[tuple]:
