@@ -112,6 +112,7 @@ def _small_buckets(
         crowded = broadcast_if_small(crowded.select("bucket"))
         yield entries.join(crowded, "bucket", "left_anti"), count
 
+        # The ring and the level fix which masks can occur, however many fingerprints there are.
         finer = entries.sparkSession.createDataFrame(
             [(mask, ring.finer_masks(mask)) for mask in found["masks"]],
             "mask long, finer array<long>",

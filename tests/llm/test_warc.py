@@ -8,10 +8,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stayflow.llm.warc import read_warc, write_warc
 from stayflow.llm.warc_format import GZIP_MAGIC, ArchiveError, encode_record, records_in_range
+from tests.compare import settings
 from tests.llm.corpora import bag, odd_documents, prose, table_of
 
 
@@ -76,6 +78,18 @@ def test_round_trip_with_revisits(spark, tmp_path, min_revisit_bytes):
         write_warc(pages_of(spark, docs), folder)
 
 
+def test_a_task_that_is_lost_while_writing_leaves_no_second_copy(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (1, 0):
+            raise OSError("outage made up for the test")
+
+    pages = pages_of(spark, [(number, f"page {number}") for number in range(300)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert write_warc(pages.mapInArrow(lose_first_attempt, pages.schema), tmp_path) == 300
+    assert bag(read_warc(spark, tmp_path).select("page_id")) == {(str(n),): 1 for n in range(300)}
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(pages_of(spark, []), tmp_path) == 0
     assert read_warc(spark, tmp_path).count() == 0
