@@ -17,25 +17,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from stayflow.llm.arrays import run_heads
+from stayflow.llm.arrays import by_bytes, offsets_of, run_heads
 from stayflow.llm.packing import pack, unpack
 
+# Splitting needs several times the memory of its text, so a block is split a slice at a time.
+_SLICE_BYTES = 1 << 20
+
 
 def tokenize(texts: pa.Array, learned: np.ndarray) -> bytes:
     """A block: its sorted ``words`` as 64-bit hashes, and its ``tokens`` as positions among them.
 
     Each text ends with the empty word, which is thereby also the context of the next text's start.
     """
-    padded = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
-    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
-    coded = split.flatten().dictionary_encode()
-    spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
-    words, renumbered = np.unique(hashes, return_inverse=True)
+    slices = by_bytes([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+    hashes, tokens, lengths = zip(*(_split(part["text"]) for part in slices))
+    words, renumbered = _factorize(np.concatenate(hashes))
+    firsts = offsets_of([len(part) for part in hashes])
     return pack(
         words=words,
-        tokens=renumbered.astype(np.int32)[coded.indices.to_numpy()],
-        lengths=split.value_lengths().to_numpy(),
+        tokens=np.concatenate([renumbered[first:][own] for first, own in zip(firsts, tokens)]),
+        lengths=np.concatenate(lengths),
         learned=learned,
     )
 
@@ -119,6 +120,16 @@ def askers(packed_askers: bytes) -> Iterator[tuple[int, np.ndarray]]:
     return zip(asked.blocks.tolist(), map(np.cumsum, steps))
 
 
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct words, each token's position among them, and tokens per text."""
+    padded = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
+    coded = split.flatten().dictionary_encode()
+    spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+    return hashes, np.array(coded.indices), np.array(split.value_lengths())
+
+
 def _sorted_union(parts: list[np.ndarray]) -> np.ndarray:
     values = np.sort(np.concatenate(parts))
     return values[run_heads(values)]

@@ -17,7 +17,12 @@ DOCUMENT = ["id", "variant"]
 SALTS = 256
 BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Free a step's shuffle files when it ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both Java and Python hold a few Arrow batches at a time, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_of(text_col: str) -> Column:
@@ -77,11 +82,13 @@ def type_of(rows: DataFrame, column: str) -> str:
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Free a step's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal_steps(spark: SparkSession) -> Iterator[None]:
+    """Settings for a run of heavy steps, which hold only inside the block."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

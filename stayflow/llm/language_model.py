@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stayflow.llm import bigram_grid
 from stayflow.llm.arrays import by_bytes, list_array, offsets_of, segment_sums
-from stayflow.llm.frames import prompt_shuffle_cleanup, text_of, type_of
+from stayflow.llm.frames import frugal_steps, text_of, type_of
 from stayflow.llm.gibbs import Chain, Totals
 from stayflow.llm.packing import unpack
 from stayflow.llm.seating import Restaurant
@@ -64,7 +64,7 @@ def score_documents(
         F.coalesce(learn_from, F.lit(False)).alias("learned"),
         text_of(text_col).alias("text"),
     )
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         blocks, tokens = _tokenize(texts, task_tokens * _BYTES_PER_TOKEN)
         chain = Chain(contexts, parent, max(round(math.sqrt(tokens / task_tokens)), 2), seed)
         cells = _fill_grid(blocks, chain.side)

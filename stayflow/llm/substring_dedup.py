@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from stayflow.llm.anchors import MAX_WINDOW, cut_pieces
 from stayflow.llm.arrays import by_bytes, flat_bytes, list_array, owners_of, run_heads
-from stayflow.llm.frames import DOCUMENT, keyed, prompt_shuffle_cleanup, type_of
+from stayflow.llm.frames import DOCUMENT, frugal_steps, keyed, type_of
 from stayflow.llm.suffix_array import MAX_BYTES, common_prefixes, merge_runs, suffix_array
 from stayflow.operators.joins import lookup
 from stayflow.sources.scratch import discard, materialize, materialize_measured
@@ -55,7 +55,7 @@ def remove_repeats(
         raise ValueError(f"window may be 1 to {MAX_WINDOW} bytes, and a shard 1 to {MAX_BYTES}")
     texts = keyed(docs, id_col, text_col).select(*DOCUMENT, F.col("text").cast("binary"))
     id_type = type_of(texts, "id")
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         pieces, sizes = _suspect_pieces(texts, window, spread_above=shard_bytes // 8)
         repeats = _repeats_in_pieces(pieces, sizes, window, shard_bytes)
         span = F.struct(*((F.col("start") + F.col(edge)).alias(edge) for edge in ("low", "high")))
