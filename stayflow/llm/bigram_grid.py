@@ -3,12 +3,14 @@
 A *block* is a few megabytes of tokenised documents. It sends each of its distinct pairs, with its
 count, to the *cell* that the hashes of the two words choose. So a frequent context is spread over a
 row of cells, a frequent word over a column, and a frequent pair travels once per block. Cells
-remember what each block asked for, and later answer in that order without repeating any key.
+remember what each sender asked for, and later answer in that order without repeating any key.
+
+A block could not write to millions of cells in messages of a useful size. So a fine grid is
+reached through coarser ones, whose cells merge what they receive and ask on as a block does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -18,7 +20,12 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from stayflow.llm.arrays import by_bytes, offsets_of, run_heads
-from stayflow.llm.packing import pack, unpack
+from stayflow.llm.packing import concatenate, pack, unpack
+
+# The rows that tasks exchange. Each block and each cell has a number, its ``node``.
+REQUESTS = "sender long, lane long, cell long, request binary"
+CELLS = "node long, lane long, vocabulary binary, pairs binary, askers binary"
+ANSWERS = "node long, sender long, answer binary"
 
 # Splitting needs several times the memory of its text, so a block is split a slice at a time.
 _SLICE_BYTES = 1 << 20
@@ -46,42 +53,49 @@ def stripe_of(words: np.ndarray, stripes: int) -> np.ndarray:
     return (words >> np.uint64(32)).astype(np.int64) * stripes >> 32
 
 
-def distinct_pairs(block: SimpleNamespace, side: int) -> SimpleNamespace:
-    """A block's pairs ordered by ``cell``, ``context`` and ``word``, and the pair of each token."""
-    size = len(block.words)
-    keys, of_token = _factorize(np.roll(block.tokens, 1).astype(np.int64) * size + block.tokens)
-    context, word = (part.astype(np.int32) for part in np.divmod(keys, size))
-    stripes = stripe_of(block.words, side).astype(np.min_scalar_type(side * side))
-    cell = stripes[context] * side + stripes[word]
-    order = np.argsort(cell, kind="stable")
-    moved_to = np.empty(len(order), np.int32)
-    moved_to[order] = np.arange(len(order), dtype=np.int32)
-    return SimpleNamespace(
-        cell=cell[order], context=context[order], word=word[order], of_token=moved_to[of_token]
-    )
-
+def pairs_of(row: pa.Table) -> SimpleNamespace:
+    """The sorted distinct pairs of a block or a cell, with how often each is learned.
 
-def requests(packed_block: bytes, side: int) -> Iterator[tuple[int, bytes]]:
-    """What a block sends to each cell: its pairs there, and how often it learns each."""
-    block = unpack(packed_block)
-    pairs = distinct_pairs(block, side)
-    learned = pairs.of_token[np.repeat(block.learned, block.lengths)]
-    counts = np.bincount(learned, minlength=len(pairs.cell))
-    for low, high in pairwise([*np.flatnonzero(run_heads(pairs.cell)), len(pairs.cell)]):
-        new_context = run_heads(pairs.context[low:high])
-        words, word = _factorize(pairs.word[low:high])
+    ``context`` and ``word`` are positions among the hashes ``contexts`` and ``words``.
+    """
+    if "content" not in row.column_names:
+        pairs = unpack(row["pairs"][0].as_py())
+        pairs.context = np.cumsum(pairs.new_context, dtype=np.int32) - 1
+        if "vocabulary" in row.column_names:
+            vars(pairs).update(vars(unpack(row["vocabulary"][0].as_py())))
+        return pairs
+    block = unpack(row["content"][0].as_py())
+    size, block.contexts = len(block.words), block.words
+    keys, block.pair_of_token = _factorize(np.int64(np.roll(block.tokens, 1)) * size + block.tokens)
+    block.context, block.word = np.int32(keys // size), np.int32(keys % size)
+    learned = block.pair_of_token[np.repeat(block.learned, block.lengths)]
+    block.count = np.bincount(learned, minlength=len(keys))
+    return block
+
+
+def requests(row: pa.Table, side: int) -> pa.Table:
+    """What a block, or a cell of a coarser grid, sends to the cells of a grid with this side."""
+    pairs = pairs_of(row)
+    order, cells = _by_cell(pairs, side)
+    origin = {"sender": row["node"][0].as_py(), "lane": row["lane"][0].as_py()}
+    sent = []
+    for low, high in pairwise([*np.flatnonzero(run_heads(cells)), len(cells)]):
+        own = order[low:high]
+        new_context = run_heads(pairs.context[own])
+        words, word = _factorize(pairs.word[own])
         request = pack(
-            contexts=block.words[pairs.context[low:high][new_context]],
-            words=block.words[words],
+            contexts=pairs.contexts[pairs.context[own[new_context]]],
+            words=pairs.words[words],
             new_context=new_context,
             word=word,
-            count=counts[low:high],
+            count=pairs.count[own],
         )
-        yield int(pairs.cell[low]), request
+        sent.append({**origin, "cell": int(cells[low]), "request": request})
+    return pa.Table.from_pylist(sent)
 
 
 def build_cell(received: pa.Table) -> pa.Table:
-    """Merge the requests of all blocks into one row."""
+    """Merge the requests of all senders into one row."""
     parts = [unpack(request.as_py()) for request in received["request"]]
     contexts = _sorted_union([part.contexts for part in parts])
     words = _sorted_union([part.words for part in parts])
@@ -91,33 +105,49 @@ def build_cell(received: pa.Table) -> pa.Table:
         return context * len(words) + np.searchsorted(words, part.words)[part.word]
 
     keys, asked = _factorize(np.concatenate([keys_of(part) for part in parts]))
-    counts = np.bincount(asked, np.concatenate([part.count for part in parts])).astype(np.int64)
     sizes = np.array([len(part.count) for part in parts])
-    # Each block's pairs are in ascending order, so the steps between them are small.
-    steps = [np.diff(own, prepend=0) for own in np.split(asked, np.cumsum(sizes)[:-1])]
-    context, word = np.divmod(keys, len(words))
-    blocks = received["block"].to_numpy()
+    counts = np.zeros(len(keys), np.int64)
+    for part, own in zip(parts, np.split(asked, np.cumsum(sizes)[:-1])):
+        counts[own] += part.count
+        # A sender's pairs are in ascending order, so the steps between them are small to store.
+        own[1:] = np.diff(own)
+    new_context, word = run_heads(keys // len(words)), np.int32(keys % len(words))
     row = {
-        "cell": received["cell"][0].as_py(),
+        "node": received["node"][0].as_py(),
+        "lane": received["lane"][0].as_py(),
         "vocabulary": pack(contexts=contexts, words=words),
-        "pairs": pack(new_context=run_heads(context), word=np.int32(word), count=counts),
-        "askers": pack(blocks=blocks, sizes=sizes, steps=np.concatenate(steps)),
+        "pairs": pack(new_context=new_context, word=word, count=counts),
+        "askers": pack(senders=received["sender"].to_numpy(), sizes=sizes, steps=asked),
     }
     return pa.Table.from_pylist([row])
 
 
-def cell_pairs(packed_pairs: bytes) -> SimpleNamespace:
-    """A cell's pairs: ``context`` and ``word`` as positions in its vocabulary, and ``count``."""
-    pairs = unpack(packed_pairs)
-    pairs.context = np.cumsum(pairs.new_context, dtype=np.int32) - 1
-    return pairs
-
-
-def askers(packed_askers: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Each block that wrote to a cell, with the positions of its pairs among the cell's."""
-    asked = unpack(packed_askers)
-    steps = np.split(asked.steps, np.cumsum(asked.sizes)[:-1])
-    return zip(asked.blocks.tolist(), map(np.cumsum, steps))
+def answers(cell: pa.Table, **per_pair: np.ndarray) -> pa.Table:
+    """For each node that wrote to the cell, the values of its pairs."""
+    asked = unpack(cell["askers"][0].as_py())
+    positions = map(np.cumsum, np.split(asked.steps, np.cumsum(asked.sizes)[:-1]))
+    packed = [pack(**{name: per_pair[name][own] for name in per_pair}) for own in positions]
+    sender = pa.repeat(cell["node"][0], len(packed))
+    return pa.table({"node": asked.senders, "sender": sender, "answer": packed})
+
+
+def collate(pairs: SimpleNamespace, side: int, received: pa.Table) -> dict[str, np.ndarray]:
+    """The answers to ``requests``, put back into the order of the pairs."""
+    order, _ = _by_cell(pairs, side)
+    parts = [unpack(answer.as_py()) for answer in received.sort_by("sender")["answer"]]
+    per_pair = vars(concatenate(parts))
+    for values in per_pair.values():
+        values[order] = values.copy()
+    return per_pair
+
+
+def _by_cell(pairs: SimpleNamespace, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts the pairs by cell, and their cells in that order."""
+    narrow = np.min_scalar_type(side * side)
+    rows, columns = (stripe_of(axis, side).astype(narrow) for axis in (pairs.contexts, pairs.words))
+    cells = rows[pairs.context] * side + columns[pairs.word]
+    order = np.argsort(cells, kind="stable")
+    return order, cells[order]
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ again, for predicting or after a lost task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import pairwise
 from types import SimpleNamespace
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 
 from stayflow.llm import bigram_grid
 from stayflow.llm.arrays import run_heads
-from stayflow.llm.packing import pack, unpack
+from stayflow.llm.packing import concatenate, pack, unpack
 from stayflow.llm.seating import Restaurant
 
 _ROLES = ("contexts", "words")
@@ -50,21 +50,19 @@ class Chain:
     seed: int
     history: tuple[Totals, ...] = ()
 
-    def reseat_cell(self, cell: pa.Table, margins: pa.Table) -> pa.Table:
+    def reseat_cell(self, cell: pa.Table, margins: pa.Table | None) -> pa.Table:
         """First half of a sweep: the cell's customers and tables per word, for the owners."""
-        number = cell["cell"][0].as_py()
-        pairs = bigram_grid.cell_pairs(cell["pairs"][0].as_py())
-        vocabulary = vars(unpack(cell["vocabulary"][0].as_py()))
+        number, pairs = cell["node"][0].as_py(), bigram_grid.pairs_of(cell)
         tables = self._seating(number, pairs, margins, len(self.history))
         tallies = []
         for role, index in zip(_ROLES, (pairs.context, pairs.word)):
-            hashes = vocabulary[role]
+            hashes = getattr(pairs, role)
             sums = {"customers": _sums(index, pairs.count), "tables": _sums(index, tables)}
             owners = bigram_grid.stripe_of(hashes, self.side**2)
             for low, high in pairwise([*np.flatnonzero(run_heads(owners)), len(owners)]):
                 tally = pack(hashes=hashes[low:high], **_part(sums, slice(low, high)))
                 owner = int(owners[low])
-                tallies.append({"role": role, "owner": owner, "cell": number, "tally": tally})
+                tallies.append({"role": role, "owner": owner, "node": number, "tally": tally})
         return pa.Table.from_pylist(tallies)
 
     def gather(self, tallies: pa.Table) -> pa.Table:
@@ -72,7 +70,7 @@ class Chain:
         role, owner = tallies["role"][0].as_py(), tallies["owner"][0].as_py()
         rng = self._rng(len(self.history), 1 + _ROLES.index(role), owner)
         parts = [unpack(tally.as_py()) for tally in tallies["tally"]]
-        received = _concatenate(parts)
+        received = concatenate(parts)
         _, index = np.unique(received.hashes, return_inverse=True)
         sums = {name: _sums(index, getattr(received, name)) for name in ("customers", "tables")}
         if role == "contexts":
@@ -87,16 +85,14 @@ class Chain:
         asked = np.split(index, np.cumsum([len(part.hashes) for part in parts])[:-1])
         margins = pa.array([pack(**_part(sums, own)) for own in asked])
         carried = pa.array([astuple(totals)] + [None] * (len(parts) - 1))
-        answers = tallies.select(["role", "owner", "cell"])
+        answers = tallies.select(["role", "owner", "node"])
         return answers.append_column("margin", margins).append_column("totals", carried)
 
-    def predict_cell(
-        self, cell: pa.Table, margins: pa.Table, sweeps: Sequence[int]
-    ) -> Iterator[tuple[int, bytes]]:
-        """Per block: the log10 of each pair's chance averaged over ``sweeps``, and word counts."""
-        pairs = bigram_grid.cell_pairs(cell["pairs"][0].as_py())
+    def predict_cell(self, cell: pa.Table, margins: pa.Table, samples: int) -> pa.Table:
+        """Answer with each pair's log10 chance, averaged over the last sweeps, and word count."""
+        pairs = bigram_grid.pairs_of(cell)
         chance = np.zeros(len(pairs.count))
-        for sweep in sweeps:
+        for sweep in range(len(self.history))[-samples:]:
             totals = self.history[sweep]
             contexts, words = _margins_of(margins, sweep)
             uniform = 1 / (totals.vocabulary + 1)
@@ -105,17 +101,16 @@ class Chain:
             )
             chance += self.contexts.predictive(
                 pairs.count,
-                self._seating(cell["cell"][0].as_py(), pairs, margins, sweep),
+                self._seating(cell["node"][0].as_py(), pairs, margins, sweep),
                 contexts.customers[pairs.context],
                 contexts.tables[pairs.context],
                 parent[pairs.word],
             )
-        scores = np.log10(chance / len(sweeps)).astype(np.float32)
-        for block, asked in bigram_grid.askers(cell["askers"][0].as_py()):
-            yield block, pack(score=scores[asked], word_count=words.customers[pairs.word[asked]])
+        scores = np.log10(chance / samples).astype(np.float32)
+        return bigram_grid.answers(cell, score=scores, word_count=words.customers[pairs.word])
 
     def _seating(
-        self, cell: int, pairs: SimpleNamespace, margins: pa.Table, sweep: int
+        self, cell: int, pairs: SimpleNamespace, margins: pa.Table | None, sweep: int
     ) -> np.ndarray:
         """Each pair's tables in a sweep. The chain starts from the power law of the prior."""
         if sweep == 0:
@@ -148,12 +143,7 @@ def _margins_of(margins: pa.Table, sweep: int) -> Iterator[SimpleNamespace]:
     """A cell's margins after a sweep, along its contexts and then along its words."""
     for role in _ROLES:
         rows = margins.filter((pc.field("sweep") == sweep) & (pc.field("role") == role))
-        yield _concatenate([unpack(part.as_py()) for part in rows.sort_by("owner")["margin"]])
-
-
-def _concatenate(parts: list[SimpleNamespace]) -> SimpleNamespace:
-    columns = {name: [getattr(part, name) for part in parts] for name in vars(parts[0])}
-    return SimpleNamespace(**{name: np.concatenate(arrays) for name, arrays in columns.items()})
+        yield concatenate([unpack(part.as_py()) for part in rows.sort_by("owner")["margin"]])
 
 
 def _sums(index: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import fields, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,7 @@ def score_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     task_tokens: int = 2_000_000,
+    fan_out: int = 256,
 ) -> DataFrame:
     """Learn from the rows where ``learn_from`` is true, and score every row.
 
@@ -56,9 +57,10 @@ def score_documents(
     - ``base_score``: the same under a unigram model with 0.5 added to each count, to compare with.
 
     With nothing to learn from, only the unknown word exists and both scores are 0.
+    ``task_tokens`` sizes blocks and cells, and none of them writes to more than ``fan_out`` cells.
     """
-    if burn_in < 0 or samples < 1:
-        raise ValueError("burn_in must be at least 0, and samples at least 1")
+    if burn_in < 0 or samples < 1 or fan_out < 4:
+        raise ValueError("burn_in must be at least 0, samples at least 1 and fan_out at least 4")
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(learn_from, F.lit(False)).alias("learned"),
@@ -66,24 +68,28 @@ def score_documents(
     )
     with frugal_steps(docs.sparkSession):
         blocks, tokens = _tokenize(texts, task_tokens * _BYTES_PER_TOKEN)
-        chain = Chain(contexts, parent, max(round(math.sqrt(tokens / task_tokens)), 2), seed)
-        cells = _fill_grid(blocks, chain.side)
-
-        margins: list[DataFrame] = []
-        for _ in range(1 + burn_in + samples):
-            chain, latest = _sweep(chain, cells, margins[-1] if margins else None)
-            margins.append(latest)
-            # A sample's seating is drawn again from the margins of the sweep before it.
-            if len(margins) > samples + 1:
-                discard(margins.pop(0))
-        answers = _predict(chain, cells, reduce(DataFrame.union, margins), samples)
-    for table in (cells, *margins):
-        discard(table)
-    scored = _add_up(chain, blocks, answers, type_of(texts, "id"))
+        sides = _grid_sides(tokens / task_tokens, fan_out)
+        levels = [blocks]
+        for side in sides:
+            levels.append(_fill_grid(levels[-1], side, lanes=(sides[-1] // side) ** 2))
+
+        chain = Chain(contexts, parent, sides[-1], seed)
+        chain, answers = _sample_and_predict(chain, levels.pop(), burn_in, samples)
+        for side in reversed(sides[1:]):
+            answers = _hand_back(levels.pop(), answers, side)
+    scored = _add_up(blocks, answers, sides[0], chain.history[-1], type_of(texts, "id"))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return scored.withColumn("perplexity", perplexity).withColumnRenamed("id", id_col)
 
 
+def _grid_sides(cells: float, fan_out: int) -> list[int]:
+    """The sides of ever finer grids, the last of which has about so many cells."""
+    side = max(math.sqrt(cells), 2)
+    steps = math.ceil(math.log(side, math.isqrt(fan_out)))
+    factor = max(round(side ** (1 / steps)), 2)
+    return [factor**step for step in range(1, steps + 1)]
+
+
 def _tokenize(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in by_bytes(batches, "text", block_bytes):
@@ -94,43 +100,51 @@ def _tokenize(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
     columns = f"ids array<{type_of(texts, 'id')}>, tokens long, content binary"
     blocks, measured = materialize_measured(
-        texts.mapInArrow(to_blocks, columns).withColumn("block", F.monotonically_increasing_id()),
+        texts.mapInArrow(to_blocks, columns)
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("lane", F.xxhash64("node")),
         tokens=F.sum("tokens"),
     )
     return blocks, measured["tokens"] or 0
 
 
-def _fill_grid(blocks: DataFrame, side: int) -> DataFrame:
-    def to_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, content in zip(*batch.columns):
-                cells, requests = zip(*bigram_grid.requests(content.as_py(), side))
-                senders = pa.repeat(block, len(cells))
-                yield pa.record_batch({"block": senders, "cell": cells, "request": requests})
-
+def _fill_grid(senders: DataFrame, side: int, lanes: int) -> DataFrame:
+    """A coarse grid exists once per lane of senders, so its cells stay as small as the last's."""
+    send = partial(bigram_grid.requests, side=side)
     return materialize(
-        blocks.select("block", "content")
-        .mapInArrow(to_requests, "block long, cell long, request binary")
-        .groupBy("cell")
-        .applyInArrow(
-            bigram_grid.build_cell, "cell long, vocabulary binary, pairs binary, askers binary"
-        )
+        _each(senders.drop("ids", "askers"), send, bigram_grid.REQUESTS)
+        .withColumn("lane", F.pmod("lane", F.lit(lanes)))
+        .withColumn("node", F.col("lane") * side**2 + F.col("cell"))
+        .groupBy("node")
+        .applyInArrow(bigram_grid.build_cell, bigram_grid.CELLS)
     )
 
 
+def _sample_and_predict(
+    chain: Chain, cells: DataFrame, burn_in: int, samples: int
+) -> tuple[Chain, DataFrame]:
+    margins: list[DataFrame] = []
+    for _ in range(1 + burn_in + samples):
+        chain, latest = _sweep(chain, cells, margins[-1] if margins else None)
+        margins.append(latest)
+        # A sample's seating is drawn again from the margins of the sweep before it.
+        if len(margins) > samples + 1:
+            discard(margins.pop(0))
+    predict = partial(chain.predict_cell, samples=samples)
+    inputs = cells.drop("vocabulary"), reduce(DataFrame.union, margins)
+    answers = materialize(_together(*inputs, predict, bigram_grid.ANSWERS))
+    for table in (cells, *margins):
+        discard(table)
+    return chain, answers
+
+
 def _sweep(chain: Chain, cells: DataFrame, margins: DataFrame | None) -> tuple[Chain, DataFrame]:
     """The chain one sweep on, and the margins after that sweep."""
-    cells, address = cells.drop("askers"), "role string, owner long, cell long"
+    cells, address = cells.drop("askers"), "role string, owner long, node long"
     if margins is None:
-
-        def seat_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield from chain.reseat_cell(batch.slice(row, 1), pa.table({})).to_batches()
-
-        tallies = cells.mapInArrow(seat_all, f"{address}, tally binary")
+        tallies = _each(cells, partial(chain.reseat_cell, margins=None), f"{address}, tally binary")
     else:
-        tallies = _together(cells, margins, "cell", chain.reseat_cell, f"{address}, tally binary")
+        tallies = _together(cells, margins, chain.reseat_cell, f"{address}, tally binary")
 
     gathered = tallies.groupBy("role", "owner").applyInArrow(
         lambda owned: chain.gather(owned), f"{address}, margin binary, totals array<double>"
@@ -142,30 +156,31 @@ def _sweep(chain: Chain, cells: DataFrame, margins: DataFrame | None) -> tuple[C
     return replace(chain, history=(*chain.history, Totals(**measured))), latest
 
 
-def _predict(chain: Chain, cells: DataFrame, margins: DataFrame, samples: int) -> DataFrame:
-    sweeps = range(len(chain.history))[-samples:]
+def _hand_back(cells: DataFrame, answers: DataFrame, side: int) -> DataFrame:
+    """Pass the answers of the grid with this side through coarser ``cells`` to their senders."""
 
-    def answer(cell: pa.Table, its_margins: pa.Table) -> pa.Table:
-        blocks, answers = zip(*chain.predict_cell(cell, its_margins, sweeps))
-        senders = pa.repeat(cell["cell"][0], len(blocks))
-        return pa.table({"block": blocks, "cell": senders, "answer": answers})
+    def relay(cell: pa.Table, received: pa.Table) -> pa.Table:
+        per_pair = bigram_grid.collate(bigram_grid.pairs_of(cell), side, received)
+        return bigram_grid.answers(cell, **per_pair)
 
-    columns = "block long, cell long, answer binary"
-    return materialize(_together(cells.drop("vocabulary"), margins, "cell", answer, columns))
+    relayed = materialize(_together(cells, answers, relay, bigram_grid.ANSWERS))
+    discard(cells)
+    discard(answers)
+    return relayed
 
 
-def _add_up(chain: Chain, blocks: DataFrame, answers: DataFrame, id_type: str) -> DataFrame:
-    totals = chain.history[-1]
+def _add_up(
+    blocks: DataFrame, answers: DataFrame, side: int, totals: Totals, id_type: str
+) -> DataFrame:
     baseline_mass = totals.tokens + _BASELINE_PRIOR * (totals.vocabulary + 1)
 
     def score_block(row: pa.Table, received: pa.Table) -> pa.Table:
-        block = unpack(row["content"][0].as_py())
-        pair_of_token = bigram_grid.distinct_pairs(block, chain.side).of_token
-        parts = [unpack(part.as_py()) for part in received.sort_by("cell")["answer"]]
-        counts = np.concatenate([part.word_count for part in parts])
+        block = bigram_grid.pairs_of(row)
+        per_pair = bigram_grid.collate(block, side, received)
+        counts = per_pair["word_count"]
 
-        def per_document(of_pair: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-            return segment_sums(of_pair[pair_of_token], offsets_of(block.lengths), dtype)
+        def per_document(values: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+            return segment_sums(values[block.pair_of_token], offsets_of(block.lengths), dtype)
 
         return pa.table(
             {
@@ -175,21 +190,32 @@ def _add_up(chain: Chain, blocks: DataFrame, answers: DataFrame, id_type: str) -
                 "n_known": per_document(counts > 0, np.int64),
                 "train_tokens": np.full(len(block.lengths), int(totals.tokens)),
                 "base_score": per_document(np.log10((counts + _BASELINE_PRIOR) / baseline_mass)),
-                "score": per_document(np.concatenate([part.score for part in parts])),
+                "score": per_document(per_pair["score"]),
             }
         )
 
     columns = f"""id {id_type}, learned boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double"""
-    return _together(blocks, answers, "block", score_block, columns)
+    return _together(blocks, answers, score_block, columns)
+
+
+def _each(nodes: DataFrame, handle: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+    """Apply ``handle`` to one node's row at a time, where it is."""
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from handle(pa.table(batch.slice(row, 1))).to_batches()
+
+    return nodes.mapInArrow(one_by_one, columns)
 
 
 def _together(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    combine: Callable[[pa.Table, pa.Table], pa.Table],
+    nodes: DataFrame,
+    messages: DataFrame,
+    handle: Callable[[pa.Table, pa.Table], pa.Table],
     columns: str,
 ) -> DataFrame:
-    both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda ours, theirs: combine(ours, theirs), columns)
+    """Apply ``handle`` to each node's row and the messages for it."""
+    both = nodes.groupBy("node").cogroup(messages.groupBy("node"))
+    return both.applyInArrow(lambda row, received: handle(row, received), columns)

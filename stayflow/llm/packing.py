@@ -38,3 +38,9 @@ def unpack(packed: bytes) -> SimpleNamespace:
             plane[:], planes = planes[:length], planes[length:]
         arrays[name] = values.astype(original, copy=False)
     return SimpleNamespace(**arrays)
+
+
+def concatenate(parts: list[SimpleNamespace]) -> SimpleNamespace:
+    """Join unpacked values array by array."""
+    columns = {name: [getattr(part, name) for part in parts] for name in vars(parts[0])}
+    return SimpleNamespace(**{name: np.concatenate(arrays) for name, arrays in columns.items()})

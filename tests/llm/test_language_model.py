@@ -52,7 +52,8 @@ def test_packed_arrays_come_back_in_their_types():
         assert values.dtype == arrays[name].dtype and values.tolist() == arrays[name].tolist()
 
 
-def test_counts_are_exact_and_word_order_is_learned(spark):
+@pytest.mark.parametrize("fan_out", [256, 4], ids=["one grid", "three grids"])
+def test_counts_are_exact_and_word_order_is_learned(spark, fan_out):
     rng = random.Random(11)
 
     def chain():
@@ -62,8 +63,8 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     unseen = chain()
     docs = odd_documents() + [(n, " ".join(chain())) for n in range(200)]
     docs += [(-1, " ".join(unseen)), (-2, " ".join(reversed(unseen))), (-3, "never seen")]
-    table = table_of(spark, docs)
-    scored = score_documents(table, F.col("doc_id") >= 0, task_tokens=5000).collect()
+    layout = {"task_tokens": 1500, "fan_out": fan_out}
+    scored = score_documents(table_of(spark, docs), F.col("doc_id") >= 0, **layout).collect()
 
     learned = [text for n, text in docs if n is not None and n >= 0]
     counts = Counter(token for text in learned for token in tokens_of(text))
