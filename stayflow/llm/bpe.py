@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from stayflow.llm.arrays import binary_array, by_bytes
 from stayflow.llm.bpe_codec import Codec
-from stayflow.llm.frames import text_of, type_of
+from stayflow.llm.frames import text_of, type_of, use_small_batches
 
-# Larger slices repeat fewer words; this one needs about 150 MB while it is being encoded.
-_SLICE_BYTES = 4 << 20
+# A word is encoded once per slice, so larger slices save time, but take many times their memory.
+_SLICE_BYTES = 2 << 20
 _DECODED_ROWS = 500
 
 
@@ -81,5 +81,6 @@ def _map_texts(
         for part in by_bytes(batches, "text", _SLICE_BYTES):
             yield pa.record_batch([part["id"], *compute(part["text"])], names)
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(id_col, F.make_valid_utf8(text_of(text_col))).toDF("id", "text")
     return texts.mapInArrow(apply, f"`{id_col}` {type_of(texts, 'id')}, {columns}")

@@ -17,12 +17,8 @@ DOCUMENT = ["id", "variant"]
 SALTS = 256
 BROADCAST_ROWS = 1_000_000
 
-_FRUGAL_SETTINGS = {
-    # Free a step's shuffle files when it ends, rather than at some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both Java and Python hold a few Arrow batches at a time, outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(text_col: str) -> Column:
@@ -81,14 +77,23 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size itself.
+
+    Java and Python each hold several batches outside the heap. The setting has to stay, because a
+    result is computed only when its caller asks for it.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def frugal_steps(spark: SparkSession) -> Iterator[None]:
-    """Settings for a run of heavy steps, which hold only inside the block."""
-    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    """Use small batches, and free each step's shuffle files as it ends, not some time later."""
+    use_small_batches(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        for key, value in _FRUGAL_SETTINGS.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

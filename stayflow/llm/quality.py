@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.arrays import by_bytes, list_array
-from stayflow.llm.frames import keyed, text_of
+from stayflow.llm.frames import keyed, text_of, use_small_batches
 from stayflow.llm.nbsvm import Nbsvm, fit_calibrated
 from stayflow.llm.ngram_features import FEATURES, ngram_indicators
 
@@ -39,6 +39,7 @@ def train_classifier(
     their majority, 1 on a tie, and one with several texts takes the first in sort order. With no
     labels at all, every text scores 0.5.
     """
+    use_small_batches(docs.sparkSession)
     texts = keyed(docs, id_col, text_col)
     sample = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
@@ -80,6 +81,7 @@ def drop_low_quality(
     docs: DataFrame, model: Nbsvm, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The whole rows that score at least ``threshold``."""
+    use_small_batches(docs.sparkSession)
     return docs.where(quality_score(model, text_col) >= threshold)
 
 

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stayflow.llm.frames import DOCUMENT, broadcast_if_small, group_totals, keyed, salted, without
+from stayflow.llm.frames import (
+    DOCUMENT,
+    broadcast_if_small,
+    group_totals,
+    keyed,
+    salted,
+    use_small_batches,
+    without,
+)
 from stayflow.llm.pigeonring import Ring, spanning_links
 from stayflow.operators.components import connected_components
 from stayflow.operators.joins import lookup
@@ -147,6 +155,7 @@ def _with_keeper(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
+    use_small_batches(docs.sparkSession)
     hashed = fingerprints(F.col("text").cast("binary")).alias("fingerprint")
     rows = salted(materialize(keyed(docs, id_col, text_col).select(*DOCUMENT, hashed)))
     roots = connected_components(link_fingerprints(rows, max_distance)).toDF("fingerprint", "root")
