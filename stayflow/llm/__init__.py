@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Every operator reads one id column and one text column, and they agree on odd rows: a null text is
-an empty text, ids may be null or repeated, each input row gives one output row, other columns are
-never looked at whatever their names, and an empty table gives an empty result.
+an empty text, ids may be null or repeated, other columns may have any name, and an empty table gives
+an empty result. The ``drop_`` functions return whole rows; the others return one row per input row.
 """
 
 import sys

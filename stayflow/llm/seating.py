@@ -82,6 +82,6 @@ class Restaurant:
             odds -= excess / (1 - discount * np.exp(log_q))
         mean = np.exp(log_rates) * -np.expm1(discount * log_rest) / discount
         variance = mean - customers * np.exp(log_rest) / (1 - discount * np.exp(log_q))
-        # The shift is the first-order effect of conditioning on the exact number of customers.
+        # The saddle point is nearly one table too low, since every dish has at least one.
         drawn = rng.normal(mean + 0.5 + discount / 2, np.sqrt(np.maximum(variance, 0)))
         return np.clip(np.rint(drawn), 1, customers).astype(np.int64)
