@@ -13,12 +13,16 @@ from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from stayflow.llm.arrays import run_heads
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CLASSES = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\p{White_Space}+"}
+# Arrow's Unicode tables are those of the tokenizers library; Python's own lack the newest letters.
+_CLASSES = {_LETTER: pc.utf8_is_alpha, _NUMBER: pc.utf8_is_numeric, _SPACE: pc.utf8_is_space}
+# The ASCII information separators, which are white space to Arrow but not to the pattern.
+_SEPARATORS = slice(0x1C, 0x20)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
@@ -30,9 +34,10 @@ class WordSplitter:
         self._reserved = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
         every_character = "".join(map(chr, range(sys.maxunicode + 1)))
-        for kind, pattern in _CLASSES.items():
-            for run in regex.finditer(pattern, every_character):
-                self._kinds[run.start() : run.end()] = kind
+        characters = pa.array(list(every_character.encode(errors="replace").decode()))
+        for kind, belongs in _CLASSES.items():
+            self._kinds[np.asarray(belongs(characters))] = kind
+        self._kinds[_SEPARATORS] = _OTHER
 
     def word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Where each word starts, and where the last ends. No word crosses between texts."""

@@ -4,6 +4,7 @@ import json
 import os
 import random
 import struct
+import sys
 from collections import Counter
 from hashlib import sha256
 from itertools import product
@@ -15,7 +16,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from stayflow.llm import bpe, jobs
+from stayflow.llm.arrays import flat_bytes
 from stayflow.llm.bpe_codec import Codec
+from stayflow.llm.bpe_words import WordSplitter
 from tests.llm.corpora import bag, odd_documents, plan_of, table_of
 
 FRAGMENTS = [
@@ -43,6 +46,14 @@ def test_awkward_texts_encode_as_in_the_library(codec, library):
     assert codec.decode(encoded).to_pylist() == texts
 
 
+def test_every_unicode_character_is_cut_as_in_the_library(library):
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    texts = [characters[first : first + 4097] for first in range(0, len(characters), 4096)]
+    offsets = WordSplitter().word_offsets(*flat_bytes(pa.array(texts)))
+    words = (word for text in texts for word, _ in library.pre_tokenizer.pre_tokenize_str(text))
+    assert np.diff(offsets).tolist() == list(map(len, words))
+
+
 def test_a_pair_is_compatible_just_when_merging_gives_it_back(codec, library):
     letters = ("".join(chosen) for n in (1, 2, 3, 4) for chosen in product("aest", repeat=n))
     tokens = [token for token in letters if library.token_to_id(token) is not None]
