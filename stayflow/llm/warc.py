@@ -109,8 +109,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> Da
 
     ``payload`` is the HTTP body, or the whole block of a record that holds no HTTP message. A
     revisit has none, and reports the length and digest of the payload that it stands for. A damaged
-    record raises ``ArchiveError``. A payload that is itself a gzipped archive of several records
-    can pass for records when a split starts inside it; read such files with splits of their size.
+    record raises ``ArchiveError``. A payload that is itself a gzipped archive stays one payload,
+    wherever the splits fall.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(str(path))
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))

@@ -12,6 +12,8 @@ _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _WARC_MAGIC = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
+# The longest stretch of a payload that deflate can store verbatim, without a header in between.
+_STORED_BYTES = 65_535
 
 
 class ArchiveError(ValueError):
@@ -44,13 +46,18 @@ def split_message(message: bytes) -> tuple[dict[str, str], bytes]:
 def records_in_range(archive: BinaryIO, start: int, end: int, size: int) -> Iterator[Record]:
     """The records whose first byte lies in ``start:end``, each read to its own end.
 
-    The record after the last one is decoded too. The next range cannot tell a damaged first record
-    from the middle of a sound one and skips it, so the damage has to be reported from here.
+    The records just after the range are checked too. The next range cannot tell damaged records at
+    its start from the inside of a sound one and skips them, so damage has to be reported from here.
     """
-    record = record_at(archive, 0) if start == 0 else _first_record(archive, start, end)
-    while record and record.offset < end:
+    offset = 0 if start == 0 else _first_boundary(archive, start, end, size)
+    if offset is None:
+        return
+    while offset < end:
+        record = record_at(archive, offset)
         yield record
-        record = record_at(archive, record.end) if record.end < size else None
+        offset = record.end
+    if (broken := _break_after(archive, offset, size)) is not None:
+        raise ArchiveError(f"no sound record at byte {broken}")
 
 
 def record_at(archive: BinaryIO, offset: int) -> Record:
@@ -74,17 +81,27 @@ def record_at(archive: BinaryIO, offset: int) -> Record:
     return Record(offset, archive.tell() - len(inflater.unused_data), fields, block)
 
 
-def _first_record(archive: BinaryIO, start: int, end: int) -> Record | None:
-    """The magic bytes also occur by chance, so a candidate counts only if it decodes."""
+def _first_boundary(archive: BinaryIO, start: int, end: int, size: int) -> int | None:
+    """The magic bytes also occur by chance and in payloads, so each candidate is put to a test."""
+    refuted = start
     for offset in _magic_offsets(archive, start, end):
+        if offset >= refuted and (refuted := _break_after(archive, offset, size)) is None:
+            return offset
+    return None
+
+
+def _break_after(archive: BinaryIO, offset: int, size: int) -> int | None:
+    """Where the chain of records from ``offset`` breaks; None if it proves to be the archive's own.
+
+    A payload may itself be an archive. Its records cannot follow each other for longer than one
+    stored block, nor up to the end of the file.
+    """
+    proven = min(offset + _STORED_BYTES + 1, size)
+    while offset < proven:
         try:
-            record = record_at(archive, offset)
+            offset = record_at(archive, offset).end
         except ArchiveError:
-            continue
-        # A member that a blank line follows is the stored payload of another record.
-        archive.seek(record.end)
-        if archive.read(len(_BLANK_LINE)) != _BLANK_LINE:
-            return record
+            return offset
     return None
 
 

@@ -41,6 +41,30 @@ def test_every_split_size_finds_each_record_once_despite_decoys():
         assert read_in_splits(archive, step) == blocks
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("inner_records", [3, 150])
+def test_an_archive_inside_a_payload_is_not_taken_for_records(level, inner_records):
+    rng = random.Random(4)
+
+    def archive_of(blocks):
+        return b"".join(encode_record({"WARC-Type": "resource"}, b, level) for b in blocks)
+
+    nested = archive_of(rng.randbytes(2000) for _ in range(inner_records))
+    blocks = [b"first", nested, *(rng.randbytes(3000) for _ in range(40)), nested]
+    for step in (997, 4096, 65_536, 100_000):
+        assert read_in_splits(archive_of(blocks), step) == blocks
+
+
+def test_damage_far_into_an_archive_is_reported():
+    rng = random.Random(5)
+    sound = b"".join(encode_record({}, rng.randbytes(5000), 6) for _ in range(50))
+    # Corrupted for the test: one flipped byte.
+    archive = sound[:150_000] + bytes([sound[150_000] ^ 0xFF]) + sound[150_001:]
+    for step in (3000, 20_000, 70_000, 149_999):
+        with pytest.raises(ArchiveError):
+            read_in_splits(archive, step)
+
+
 def test_damage_is_reported_wherever_the_splits_fall():
     members = [encode_record({"WARC-Type": "resource"}, b"block %d" % n, 6) for n in range(3)]
     # Corrupted for the test: a flipped byte in the middle record, and a missing tail.
