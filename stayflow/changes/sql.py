@@ -1,6 +1,6 @@
 """The results of taking in the update tables, stated in DuckDB SQL, for cross-checking."""
 
-from stayflow.layers.sql import PRICING_ADVICE, PROPERTY_PERFORMANCE
+from stayflow.layers.sql import PRICING_ADVICE, PROPERTY_PERFORMANCE, reading
 from stayflow.stays.sql import BOOKING_TIES, LATEST_BOOKINGS, REVIEW_TIES, newest_first
 
 _LISTING_TIES = """host_id destination_id title description base_price property_type max_guests
@@ -74,13 +74,6 @@ QUALIFY row_number() OVER (
 """
 
 
-def reading(query: str, **tables: str) -> str:
-    """SQL that runs ``query`` with some source tables replaced by the rows of other queries."""
-    stand_ins = ", ".join(f"other_{name} AS ({rows})" for name, rows in tables.items())
-    renamed = ", ".join(f"{name} AS (FROM other_{name})" for name in tables)
-    return f"WITH {stand_ins} FROM (WITH {renamed} FROM ({query}))"
-
-
 def changed_advice(**tables: str) -> str:
     """SQL for the listings whose advice differs when some source tables are replaced."""
     return f"""

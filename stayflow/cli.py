@@ -10,11 +10,13 @@ from datetime import date, datetime
 from importlib import import_module
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayflow import maintenance
 from stayflow.layers.performance import Revenue
+from stayflow.plans.comparison import compare_targets
 from stayflow.plans.refresh import RefreshError, UnfinishedRefreshError
+from stayflow.reports import on_demand
 from stayflow.session import build_session
 from stayflow.sources.inputs import SourceError
 from stayflow.sources.target import MissingTableError, Target
@@ -53,6 +55,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def report(spark: SparkSession, name: str, target: Target) -> DataFrame:
+    """Answer one report or widget from a target's gold tables, without any source."""
+    return on_demand.answer(target, name)
+
+
+def compare(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """List the records that differ between the stored tables of two targets."""
+    return compare_targets(Target(spark, old), Target(spark, new))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job named in ``argv`` and return the exit status."""
     parser = _parser()
@@ -97,14 +109,25 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--target", required=True, help="folder of the stored tables")
         command.add_argument("--schema", help="catalog schema in which they are registered")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+
+    def add_job(job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         add = command.add_argument
-        add("--source", required=True, help="folder of the raw tables, or catalog:SCHEMA")
         add("--output", help="write the result to this new Parquet folder instead of showing it")
         add("--show", type=int, default=25, help="rows to show (default: %(default)s)")
         add("--master", help="Spark master, unless spark-submit sets it")
+        return command
+
+    add = add_job(report).add_argument
+    add("name", choices=on_demand.CATALOGUE, metavar="NAME", help="one of %(choices)s")
+    add("--target", required=True, help="folder of the stored tables")
+    add = add_job(compare).add_argument
+    add("--old", required=True, help="folder of the tables in use")
+    add("--new", required=True, help="folder of the tables that would replace them")
+    for job in all_jobs().values():
+        add = add_job(job).add_argument
+        add("--source", required=True, help="folder of the raw tables, or catalog:SCHEMA")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name == "target":
                 add("--target", help="folder of the stored tables (default: a temporary one)")

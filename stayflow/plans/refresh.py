@@ -10,7 +10,6 @@ settings unless told otherwise, and readers can tell whether two tables belong t
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Iterable
@@ -37,7 +36,7 @@ from stayflow.sources.target import Target
 
 # Table properties.
 RUN_ID = "refresh_id"
-SOURCE_DIGEST = "source_digest"
+SOURCE_VERSION_PREFIX = "source_version."
 REVENUE_MODE = "revenue_mode"
 PRICING_RULES = "pricing_rules"
 
@@ -140,21 +139,30 @@ def read_refreshed(target: Target, *tables: str) -> list[DataFrame]:
     if run and run.status != "finished":
         problem = "is still running or was killed" if run.status == "running" else "failed"
         raise UnfinishedRefreshError(f"the last refresh of {target.root} {problem}; finish it")
-    gold = {PERFORMANCE.name, PREDICTION.name}.intersection(tables)
-    if len({_properties(target, name).get(SOURCE_DIGEST) for name in gold}) > 1:
+    require_same_sources(target, {PERFORMANCE.name, PREDICTION.name}.intersection(tables))
+    return rows
+
+
+def require_same_sources(target: Target, tables: Iterable[str]) -> None:
+    """Fail if two of the stored tables were built from different states of one source."""
+    versions = {
+        (key, version)
+        for name in tables
+        for key, version in _properties(target, name).items()
+        if key.startswith(SOURCE_VERSION_PREFIX)
+    }
+    if len(versions) > len(dict(versions)):
         raise UnfinishedRefreshError(
-            f"the gold tables in {target.root} come from different sources; refresh them together"
+            f"the tables in {target.root} come from different sources; refresh them together"
         )
-    return rows
 
 
 def _origin(
     table: str, signatures: dict[str, str], revenue: Revenue, rules: PricingRules
 ) -> dict[str, str]:
     """The properties that say what a table is built from."""
-    inputs = with_inputs([table])
-    raw = "".join(signatures[name] for name in sorted(inputs - TABLES.keys()))
-    origin = {SOURCE_DIGEST: hashlib.sha256(raw.encode()).hexdigest()}
+    raw = sorted(with_inputs([table]) - TABLES.keys())
+    origin = {SOURCE_VERSION_PREFIX + name: signatures[name] for name in raw}
     if table == PERFORMANCE.name:
         origin[REVENUE_MODE] = revenue
     if table == PREDICTION.name:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.layers import views
 from stayflow.layers.silver import valid_bookings
-from stayflow.pricing import advice, comparables, segments, settling
+from stayflow.pricing import advice, backtest, comparables, segments, settling
 from stayflow.sources.inputs import Sources
 
 
@@ -30,6 +32,17 @@ def pricing_rule_scenarios(spark: SparkSession, source: str) -> DataFrame:
     return advice.pricing_rule_scenarios(views.peers(Sources(spark, source)))
 
 
+def pricing_backtest(
+    spark: SparkSession,
+    source: str,
+    first_day: date = date(2023, 4, 1),
+    last_day: date = date(2025, 4, 1),
+) -> DataFrame:
+    """The labels that listings would have had at past quarter starts, and how they then sold."""
+    sources, days = Sources(spark, source), backtest.quarter_starts(first_day, last_day)
+    return backtest.backtest(views.located(sources), sources.bookings, sources.reviews, days)
+
+
 def repricing_opportunity(spark: SparkSession, source: str) -> DataFrame:
     """Per destination and label, the value of the booked nights at listed and proposed prices."""
     sources = Sources(spark, source)

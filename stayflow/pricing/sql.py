@@ -1,6 +1,7 @@
 """The pricing studies stated in DuckDB SQL, for cross-checking on small data."""
 
-from stayflow.layers.sql import PRICING_ADVICE, RAW_SCORES, SILVER_PROPERTIES, priced
+from stayflow.layers.sql import PRICING_ADVICE, RAW_SCORES, SILVER_PROPERTIES, priced, reading
+from stayflow.stays.sql import STAYS
 
 HAS_POSITION = """abs(property_latitude) <= 90 AND abs(property_longitude) <= 180
       AND (property_latitude, property_longitude) <> (0, 0)"""
@@ -94,3 +95,24 @@ SELECT property_id,
        comparable_id, distance_m, comparable_price
 FROM pairs WHERE distance_m <= 5000 QUALIFY comparable_rank <= 5
 """
+
+
+def _outcomes_of_advice(day: str) -> str:
+    sources = ("property_listings", "bookings", "reviews")
+    known = {table: f"FROM {table} WHERE created_at < {day}" for table in sources}
+    return f"""
+SELECT {day} AS advice_day, label AS pricing_recommendation,
+       count(DISTINCT advice.property_id) AS property_count,
+       count(DISTINCT stay.property_id) AS booked_properties, count(booking_id) AS stay_count,
+       coalesce(sum(stay_nights), 0)::BIGINT AS nights, coalesce(sum(total_amount), 0) AS revenue
+FROM ({reading(PRICING_ADVICE, **known)}) AS advice
+LEFT JOIN (FROM ({STAYS}) WHERE date_trunc('quarter', created_at) = {day}) AS stay
+       ON stay.property_id = advice.property_id
+GROUP BY label
+"""
+
+
+ADVICE_OUTCOMES = " UNION ALL ".join(
+    _outcomes_of_advice(f"(DATE '2023-04-01' + INTERVAL {3 * quarter} MONTH)::DATE")
+    for quarter in range(9)
+)

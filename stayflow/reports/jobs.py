@@ -2,18 +2,20 @@
 
 With a ``target``, reports and widgets read its stored gold tables and no source, and refuse a
 refresh that has not finished. Without one, a single report is answered straight from the sources,
-while ``gold_report_run`` and ``dashboard_refresh`` first refresh a temporary target.
+while the jobs that run several first refresh a temporary target.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.layers import views
 from stayflow.plans.refresh import read_refreshed, refreshed_temporary_target
 from stayflow.plans.tables import PERFORMANCE, PREDICTION
 from stayflow.pricing.advice import advise
-from stayflow.reports import analyst, dashboard, delivery, hosts, revenue
+from stayflow.reports import analyst, dashboard, delivery, hosts, on_demand, revenue
 from stayflow.sources.inputs import Sources
 from stayflow.sources.target import Target
 
@@ -97,6 +99,13 @@ def dashboard_refresh(spark: SparkSession, source: str, target: Target | None =
     return delivery.dashboard_summary(delivery.deliver_widgets(target))
 
 
+def report_on_demand(spark: SparkSession, source: str, target: Target | None = None) -> DataFrame:
+    """Request each report and widget by itself, and give the size and total of every answer."""
+    target = target or refreshed_temporary_target(Sources(spark, source))
+    receipts = (on_demand.receipt(target, name) for name in on_demand.CATALOGUE)
+    return reduce(DataFrame.union, receipts)
+
+
 def property_performance_exact(spark: SparkSession, source: str) -> DataFrame:
     """The performance table with revenue as the plain sum of each listing's bookings."""
     return views.performance(Sources(spark, source), revenue="exact")

@@ -95,6 +95,30 @@ SELECT 'high_demand_properties', row_number() OVER (ORDER BY demand_index DESC,
 FROM ({HIGH_DEMAND_PROPERTIES})
 """
 
+_ANSWERS = (
+    ("top_properties_by_revenue", TOP_PROPERTIES_BY_REVENUE, 9, "total_revenue"),
+    ("property_type_summary", PROPERTY_TYPE_SUMMARY, 6, "total_revenue"),
+    ("top_destinations", TOP_DESTINATIONS, 6, "total_revenue"),
+    ("recommendation_distribution", RECOMMENDATION_DISTRIBUTION, 5, "property_count"),
+    ("high_demand_properties", HIGH_DEMAND_PROPERTIES, 9, "predicted_optimal_price"),
+    ("kpi_total_revenue", TOTAL_REVENUE, 1, "total_revenue"),
+    ("kpi_property_count", PROPERTY_COUNT, 1, "property_count"),
+    ("kpi_average_rating", AVERAGE_RATING, 1, "average_rating"),
+    ("revenue_by_type", REVENUE_BY_TYPE, 2, "total_revenue"),
+    ("property_revenue_table", PROPERTY_REVENUE_TABLE, 6, "total_revenue"),
+)
+
+ANSWER_RECEIPTS = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS report_name,
+       if(report_name IN ('recommendation_distribution', 'high_demand_properties'),
+          'gold_price_prediction', 'gold_property_performance') AS source_table,
+       count(*) AS row_count, {columns} AS column_count, sum({figure})::DOUBLE AS figure_total
+FROM ({rows})
+"""
+    for name, rows, columns, figure in _ANSWERS
+)
+
 DASHBOARD_SUMMARY = f"""
 WITH chart AS ({REVENUE_BY_TYPE}),
 first_bar AS (FROM chart ORDER BY total_revenue DESC, property_type NULLS LAST LIMIT 1)

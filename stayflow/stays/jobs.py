@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.layers import views
+from stayflow.plans.tables import OWNERSHIP
 from stayflow.pricing.advice import advise
 from stayflow.sources.inputs import Sources
-from stayflow.stays import calendars, lead_time, ratings, revenue
+from stayflow.sources.target import Target
+from stayflow.stays import calendars, guests, lead_time, ratings, revenue
 from stayflow.stays.selection import reservations, stays
 
 
@@ -60,6 +62,21 @@ def guest_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return revenue.cohort_retention(stays(sources.bookings), sources.listings)
 
 
+def guest_value_scores(
+    spark: SparkSession,
+    source: str,
+    target: Target | None = None,
+    report_day: date = date(2025, 7, 1),
+) -> DataFrame:
+    """Store each guest's stays, spend and favourite place, scored against all other guests."""
+    sources, target = Sources(spark, source), target or Target.temporary(spark)
+    scored = guests.guest_values(stays(sources.bookings), views.located(sources), report_day)
+    comment = "Every guest's stays and spend, with scores for recency, frequency and spend"
+    properties = {**OWNERSHIP, "grain": "user_id", "report_day": report_day.isoformat()}
+    target.write(guests.GUEST_VALUES, scored, comment, properties)
+    return target.read(guests.GUEST_VALUES)
+
+
 def cancellation_by_lead_time(spark: SparkSession, source: str) -> DataFrame:
     """Cancelled bookings and revenue by property type and by how early guests booked."""
     sources = Sources(spark, source)

@@ -146,3 +146,26 @@ WINDOW that_day AS (PARTITION BY property_id, review_date),
        recent AS (PARTITION BY property_id ORDER BY review_date RANGE INTERVAL 89 DAY PRECEDING)
 QUALIFY row_number() OVER that_day = 1
 """
+
+
+def _fifth(measure: str) -> str:
+    return f"(1 + 5 * (rank() OVER (ORDER BY {measure}) - 1) // count(*) OVER ())::INT"
+
+
+GUEST_VALUES = f"""
+WITH visits AS (
+    SELECT user_id, destination_id, check_in, total_amount,
+           count(*) OVER (PARTITION BY user_id, destination_id) AS stays_there
+    FROM ({STAYS}) JOIN ({SILVER_PROPERTIES}) USING (property_id)
+    WHERE user_id IS NOT NULL AND check_in < DATE '2025-07-01'
+), guests AS (
+    SELECT user_id, count(*) AS stay_count, max(check_in) AS last_check_in,
+           coalesce(sum(total_amount), 0) AS total_spend,
+           first(destination_id ORDER BY stays_there DESC, destination_id)
+               AS favourite_destination_id
+    FROM visits GROUP BY 1
+)
+SELECT *, {_fifth("last_check_in")} AS recency_score, {_fifth("stay_count")} AS frequency_score,
+       {_fifth("total_spend")} AS spend_score
+FROM guests
+"""

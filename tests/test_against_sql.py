@@ -46,6 +46,7 @@ EXPECTED = {
     reports.dashboard_filter_totals: reports_sql.FILTER_TOTALS,
     reports.gold_report_run: reports_sql.REPORT_INDEX,
     reports.dashboard_refresh: reports_sql.DASHBOARD_SUMMARY,
+    reports.report_on_demand: reports_sql.ANSWER_RECEIPTS,
     reports.property_performance_exact: reports_sql.EXACT_PERFORMANCE,
     reports.property_true_revenue: reports_sql.REVENUE_OVERSTATEMENT,
     reports.top_properties_per_destination: reports_sql.TOP_EARNERS_PER_DESTINATION,
@@ -55,6 +56,7 @@ EXPECTED = {
     pricing.segment_peer_means: pricing_sql.SEGMENT_PEER_MEANS,
     pricing.price_outliers: pricing_sql.PRICE_OUTLIERS,
     pricing.pricing_rule_scenarios: pricing_sql.PRICING_RULE_SCENARIOS,
+    pricing.pricing_backtest: pricing_sql.ADVICE_OUTCOMES,
     pricing.repricing_opportunity: pricing_sql.REPRICING_OPPORTUNITY,
     pricing.repricing_rounds: pricing_sql.SETTLED_PRICES,
     pricing.nearby_comparables: pricing_sql.NEARBY_COMPARABLES,
@@ -76,6 +78,7 @@ EXPECTED = {
     stays.monthly_destination_revenue: stays_sql.MONTHLY_DESTINATION_REVENUE,
     stays.segment_realized_rates: stays_sql.REALIZED_RATES,
     stays.guest_cohort_retention: stays_sql.COHORT_RETENTION,
+    stays.guest_value_scores: stays_sql.GUEST_VALUES,
     stays.cancellation_by_lead_time: stays_sql.CANCELLATIONS,
     stays.booking_pace: stays_sql.BOOKING_PACE,
     stays.property_rating_trend: stays_sql.RATING_TREND,

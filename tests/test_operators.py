@@ -1,6 +1,7 @@
 """The general operators against brute force."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from stayflow.functions import geo
 from stayflow.operators.asof import join_as_of
 from stayflow.operators.components import connected_components
+from stayflow.operators.differences import differing_records
+from stayflow.operators.grades import with_grades
 from stayflow.operators.latest import latest_rows
 from stayflow.operators.nearest import nearest_neighbours
 from stayflow.operators.proximity import proximity_links
@@ -185,3 +188,41 @@ def test_proximity_links_connect_what_all_close_pairs_would(spark, direct_limit)
     close_pairs = np.argwhere(haversine_matrix(places) <= 50).tolist()
     assert smallest_connected(links) == smallest_connected(close_pairs)
     assert len(links) < 2 * len(places)
+
+
+@pytest.mark.parametrize("grades", [1, 5, 12])
+def test_grades_follow_the_share_of_smaller_values(spark, grades):
+    rng = random.Random(21)
+    values = [rng.choice([None, 1, 1, rng.randint(-50, 10**12)]) for _ in range(400)]
+    known = [value for value in values if value is not None]
+    rows = spark.createDataFrame([(value,) for value in values], "amount long")
+    assert Counter(rows_of(with_grades(rows, grades, grade=F.col("amount")))) == Counter(
+        (v, None if v is None else 1 + grades * sum(other < v for other in known) // len(known))
+        for v in values
+    )
+
+
+def test_differences_count_repeats_and_tell_null_from_empty(spark):
+    long = "x" * 5000
+    cases = {
+        1: ([(None, None), ("a", 1)], [("a", 1), (None, None)], None),
+        2: ([], [("a", 1)], ("added", 0, 1, None)),
+        3: ([("a", 1)] * 2, [], ("removed", 2, 0, None)),
+        4: ([("a", 1)], [("a", 1)] * 2, ("changed", 1, 2, "")),
+        5: ([("a", 1), ("b", 2)], [("a", 2), ("b", 1)], ("changed", 2, 2, "")),
+        6: ([(None, 0)], [("", None)], ("changed", 1, 1, "note,amount")),
+        7: ([(long + "a", 1)], [(long + "A", 1)], ("changed", 1, 1, "note")),
+        None: ([(long, 1)], [(long, 2)], ("changed", 1, 1, "amount")),
+    }
+    old, new = (
+        spark.createDataFrame(
+            [(key, *row) for key, case in cases.items() for row in case[side]],
+            "id long, note string, amount int",
+        )
+        for side in (0, 1)
+    )
+    expected = [(key, *found) for key, (_, _, found) in cases.items() if found]
+    assert_same_rows(rows_of(differing_records(old, new, "id")), expected)
+
+    widened = old.withColumn("extra", F.when(F.col("id") == 4, True))
+    assert rows_of(differing_records(old, widened, "id")) == [(4, "changed", 1, 1, "extra")]

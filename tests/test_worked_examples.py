@@ -186,3 +186,43 @@ def test_the_lag_report_calls_late_just_the_new_bookings_that_the_stream_ignores
     )
     assert sorted(rows_of(days)) == [(1, 1, 0, 60), (4, 2, 1, 4320.5), (7, 1, 1, 8640)]
     assert streaming.stream_daily_demand(spark, source).first().new_bookings == 4 - 2
+
+
+def test_guests_are_scored_by_current_stays_and_stored_once(spark, calendar, target):
+    early = stays.guest_value_scores(spark, calendar, target, report_day=FEBRUARY)
+    assert rows_of(early) == [(7, 1, date(2023, 1, 30), 400, 1, 1, 1, 1)]
+    stays.guest_value_scores(spark, calendar, target)
+    assert sorted(rows_of(target.read("guest_value_scores"))) == [
+        (7, 2, date(2024, 1, 3), 500, 1, 3, 3, 3),
+        (8, 1, FEBRUARY, 150, 1, 1, 1, 1),
+    ]
+
+
+def test_a_backtest_labels_by_earlier_rows_and_counts_the_quarter_after(spark, tmp_path):
+    april, july, tick = datetime(2024, 4, 1), datetime(2024, 7, 1), timedelta(microseconds=1)
+    stay = (date(2024, 12, 1), date(2024, 12, 3))
+    source = write_tables(
+        tmp_path,
+        destinations=[{"destination_id": 1}],
+        property_listings=records(
+            "property_id created_at destination_id property_type base_price",
+            (1, april - tick, 1, "villa", 100),
+            (2, april - tick, 1, "villa", 100),
+            (3, april, 1, "villa", 100),
+            (4, None, 1, "villa", 9000),
+        ),
+        bookings=records(
+            "booking_id property_id created_at total_amount status check_in check_out",
+            (1, 1, april, 200, None, *stay),
+            (2, 1, july - tick, None, "confirmed", *stay),
+            (3, 1, april, 999, "cancelled", *stay),
+            (4, 2, july, 50, "confirmed", *stay),
+            (5, 2, None, 999, "confirmed", *stay),
+        ),
+    )
+    # By July the first villa has three times its segment's bookings, and is worth 130.
+    assert sorted(rows_of(pricing.pricing_backtest(spark, source, april.date(), july.date()))) == [
+        (april.date(), "OPTIMALLY PRICED", 2, 1, 2, 4, 200),
+        (july.date(), "OVERPRICED", 2, 1, 1, 2, 50),
+        (july.date(), "UNDERPRICED", 1, 0, 0, 0, 0),
+    ]
