@@ -25,6 +25,8 @@ from stayflow.sources.scratch import materialize, materialize_measured
 MEASURES = ("size", "tokens", "rows")
 # Weights of the measures in the dot product. Where they pull apart, even bytes matter most.
 WEIGHTS = (8.0, 1.0, 1.0)
+# Groups are placed in the order of their largest measure under these weights.
+_ORDER_WEIGHTS = (4.0, 1.0, 1.0)
 # A group is heavy above this share of a shard in any measure: under 3 * 32 groups per shard.
 _HEAVY_SHARE = 1 / 32
 _GROUP = ["digest", "piece"]
@@ -82,11 +84,13 @@ def pack(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
     """The bin of each demand vector, given each bin's free capacity in the same units.
 
     Only bins with room for an item's bytes compete for it; if there is none, the roomiest gets it.
+    Tiny texts, whose largest demand is their row, keep their given order. Sorted by bytes, the very
+    smallest would come last and all go to the few bins that still have room.
     """
     residual = residual.astype(float)
     room, weighted = residual[:, 0], demands * WEIGHTS
     bins = np.empty(len(demands), np.int32)
-    for item in np.argsort(-weighted.sum(axis=1), kind="stable"):
+    for item in np.argsort(-(demands * _ORDER_WEIGHTS).max(axis=1), kind="stable"):
         fits = room >= min(demands[item, 0], room.max())
         alignment = np.maximum(residual, 0) @ weighted[item]
         bins[item] = best = np.where(fits, alignment, -1).argmax()

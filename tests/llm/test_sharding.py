@@ -21,6 +21,16 @@ def test_an_item_goes_where_its_largest_demand_has_most_room():
     assert pack(np.array([[0, 0.1, 0.5], [0, 0.5, 0.1]]), residual).tolist() == [1, 0]
 
 
+def test_many_tiny_texts_do_not_pile_up_where_the_last_bytes_are_free():
+    rng = np.random.default_rng(4)
+    sizes = 16 + rng.lognormal(6.5, 1.5, 20_000) * (rng.random(20_000) > 0.1)
+    demands = np.column_stack([sizes, sizes * rng.uniform(0.8, 1.2, 20_000), np.ones(20_000)])
+    demands /= demands.sum(axis=0) / 40
+    shard = pack(demands, np.ones((40, 3)))
+    size, tokens, rows = (np.ptp(np.bincount(shard, demand)) for demand in demands.T)
+    assert size < 0.002 and tokens < 0.02 and rows < 0.05
+
+
 def test_parallel_lanes_balance_every_measure_and_keep_copies_together(spark):
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(5, 200)) for _ in range(1500)]
