@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.datasets import records, write_tables
 
 JANUARY, FEBRUARY, NEXT_JANUARY = date(2023, 1, 1), date(2023, 2, 1), date(2024, 1, 1)
+UNDER, RIGHT, OVER = "UNDERPRICED", "OPTIMALLY PRICED", "OVERPRICED"
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +135,37 @@ ON_THE_GOLDEN_TABLES = {
         (5, "cabin", 2, 0, None, 0.0, None),
         (8, "loft", 2, 0, None, 0.0, None),
     ],
+    quality.booking_rule_report: [
+        ("valid_checkout", None, 9, 3, 1 / 3),
+        ("positive_amount", None, 9, 1, 1 / 9),
+        ("known_status", None, 9, 0, 0.0),
+        ("within_capacity", None, 9, 9, 1.0),
+        ("booked_ahead", None, 9, 9, 1.0),
+    ],
+    pricing.pricing_rule_scenarios: [
+        (scenario, label, listings, 0, Decimal(total))
+        for scenario, totals in {
+            "standard": ("265.20", "274", "344.27"),
+            "symmetric_rating_cap": ("265.20", "274", "342.54"),
+            "strong_demand": ("326.40", "268", "290.54"),
+            "narrow_band": ("265.20", "274", "344.27"),
+        }.items()
+        for label, listings, total in zip((UNDER, RIGHT, OVER), (1, 3, 2), totals, strict=True)
+    ],
+    pricing.repricing_opportunity: [
+        (1, UNDER, 1, 8, 800, Decimal("2121.60"), Decimal("1321.60")),
+        (1, RIGHT, 1, 2, 400, 388, -12),
+        (1, OVER, 2, 0, 0, 0, 0),
+        (2, RIGHT, 1, 0, 0, 0, 0),
+    ],
+    pricing.repricing_rounds: [
+        (1, 100, Decimal("265.20"), 1, RIGHT),
+        (2, 200, 200, 0, RIGHT),
+        (3, 300, Decimal("171.27"), 1, RIGHT),
+        (4, 200, 173, 1, RIGHT),
+        (5, 80, 80, 0, RIGHT),
+        (8, None, None, 0, RIGHT),
+    ],
 }
 
 
@@ -147,6 +179,54 @@ def test_golden_tables(spark, golden, job):
     assert_same_rows(rows_of(job(spark, golden)), ON_THE_GOLDEN_TABLES[job])
 
 
+def test_a_rejected_booking_gets_its_first_reason(spark, golden):
+    rejected = quality.rejected_bookings(spark, golden).select("booking_id", "reject_reason")
+    reasons = {106: "same_day", 107: "reversed", 108: "null_date", 110: "unknown_property"}
+    assert sorted(rows_of(rejected)) == list(reasons.items())
+
+
+def test_the_profile_of_a_text_a_number_and_an_empty_column(spark, golden):
+    profile = {row[:2]: row[2:] for row in rows_of(quality.source_column_profile(spark, golden))}
+    assert profile["property_listings", "property_type"] == (8, 1, 3, 0, 5)
+    assert profile["bookings", "total_amount"] == (10, 1, 6, None, None)
+    assert profile["reviews", "comment"] == (8, 8, 0, 0, None)
+
+
+def test_folding_two_spellings_of_a_type_relabels_both_listings(spark, tmp_path):
+    listings = records(
+        "property_id destination_id property_type base_price",
+        (1, 1, "villa", 100),
+        (2, 1, "Villa ", 300),
+    )
+    places = [{"destination_id": 1}]
+    source = write_tables(tmp_path, destinations=places, property_listings=listings)
+    assert sorted(rows_of(quality.advice_after_cleaning(spark, source))) == [
+        (1, "relabelled", 100, 100, 100, 200, RIGHT, UNDER),
+        (2, "relabelled", 300, 300, 300, 200, RIGHT, OVER),
+    ]
+
+
+def test_three_homes_44_metres_apart_across_the_date_line_and_a_distant_one(spark, tmp_path):
+    longitudes = (179.9998, -179.9998, -179.9994, -179.9)
+    listings = records(
+        "property_id property_longitude property_latitude host_id destination_id property_type"
+        " base_price",
+        *((n, longitude, 0.0, 1, 1, "hut", 10 * n) for n, longitude in enumerate(longitudes, 1)),
+    )
+    places = [{"destination_id": 1}]
+    source = write_tables(tmp_path, destinations=places, property_listings=listings)
+    groups = sorted(rows_of(quality.relisted_home_groups(spark, source)))
+    assert groups == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+    assert sorted(rows_of(pricing.nearby_comparables(spark, source))) == [
+        (1, 1, 2, 44, 20),
+        (1, 2, 3, 89, 30),
+        (2, 1, 1, 44, 10),
+        (2, 2, 3, 44, 30),
+        (3, 1, 2, 44, 20),
+        (3, 2, 1, 89, 10),
+    ]
+
+
 def test_a_price_on_the_fence_is_no_outlier_but_one_cent_beyond_is(spark, tmp_path):
     prices = (70, 100, 110, 120, Decimal("150.01"))
     listings = records(
