@@ -7,6 +7,7 @@ tokens are then checked at once, and only the words with a failing pair are merg
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -20,6 +21,8 @@ from stayflow.llm.bpe_words import WordSplitter
 
 # A guess for a longer word nearly always fails, so such a word goes straight to exact merging.
 _LONG_WORD_BYTES = 128
+# Exact merging needs some 200 bytes per byte, so a long word is merged one stretch at a time.
+_STRETCH_BYTES = 1 << 12
 
 
 class Codec:
@@ -115,7 +118,32 @@ class Codec:
         self.merges.merge_words(tokens, places, lengths[short])
         for word in np.flatnonzero(chosen & ~short):
             span = slice(offsets[word], offsets[word + 1])
-            tokens[span] = self.merges.merge_long_word(self._byte_tokens[data[span]].tolist())
+            self._merge_in_stretches(tokens[span], data[span])
+
+    def _merge_in_stretches(self, tokens: np.ndarray, word: np.ndarray) -> None:
+        """Extend a word's encoding stretch by stretch, merging its last tokens again each time.
+
+        The result is exact once the pair at the seam is compatible. Until then the seam moves back.
+        """
+
+        @lru_cache(64)
+        def merged(stretch: bytes) -> np.ndarray:
+            singles = self._byte_tokens[np.frombuffer(stretch, np.uint8)]
+            return np.array(self.merges.merge_long_word(singles.tolist()))
+
+        def token_start(place: int) -> int:
+            while place > 0 and tokens[place] == INSIDE:
+                place -= 1
+            return max(place, 0)
+
+        for done in range(0, len(word), _STRETCH_BYTES):
+            seam, end, back = done, done + _STRETCH_BYTES, _STRETCH_BYTES // 64 + 1
+            while True:
+                seam, back = token_start(seam - back), 2 * back
+                tokens[seam:end] = merged(word[seam:end].tobytes())
+                left, right = tokens[[token_start(seam - 1)]], tokens[[seam]]
+                if seam == 0 or self.merges.compatible(left, right)[0]:
+                    break
 
     def _build_trie(self) -> None:
         """Only a token that BPE makes of its own bytes may be proposed; pair checks rely on it."""

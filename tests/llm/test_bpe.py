@@ -15,11 +15,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from stayflow.llm import bpe, jobs
+from stayflow.llm import bpe, bpe_codec, jobs
 from stayflow.llm.arrays import flat_bytes
 from stayflow.llm.bpe_codec import Codec
 from stayflow.llm.bpe_words import WordSplitter
-from tests.llm.corpora import bag, odd_documents, plan_of, table_of
+from tests.llm.corpora import bag, odd_documents, peak_bytes, plan_of, table_of
 
 FRAGMENTS = [
     *"'s ' re ll t 'S a aaa é 中文 😀 1 ² ! ==== <|endoftext|> <| |> the ing Hello".split(),
@@ -46,6 +46,21 @@ def test_awkward_texts_encode_as_in_the_library(codec, library):
     assert codec.decode(encoded).to_pylist() == texts
 
 
+@pytest.mark.parametrize(("stretch", "length"), [(3, 400), (50, 2000), (4096, 20_000)])
+def test_long_words_encode_as_in_the_library(codec, library, monkeypatch, stretch, length):
+    monkeypatch.setattr(bpe_codec, "_STRETCH_BYTES", stretch)
+    rng = random.Random(11)
+    alphabets = ["a", "-", " ", "ab", "01", "=-*", "etaoinshr", "é漢字", ["the", "ing", "tion", "s"]]
+    texts = ["".join(rng.choices(letters, k=length + 1)) for letters in alphabets]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_very_long_word_is_merged_in_little_memory(codec):
+    word = pa.array(["a" * 1_000_000])
+    assert peak_bytes(lambda: codec.encode(word)) < 50_000_000
+
+
 def test_every_unicode_character_is_cut_as_in_the_library(library):
     characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
     texts = [characters[first : first + 4097] for first in range(0, len(characters), 4096)]
