@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_SPACE = re.compile(rb"\s")
+
 
 def by_bytes(
     batches: Iterable[pa.RecordBatch], column: str, limit: int
@@ -32,6 +35,15 @@ def by_bytes(
         yield pa.concat_batches(held)
 
 
+def word_slices(data: bytes | np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ``(start, end)`` over all bytes, each up to the first space beyond ``size``."""
+    start = 0
+    while space := _SPACE.search(data, start + size):
+        yield start, space.start()
+        start = space.start()
+    yield start, len(data)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, and the offsets at which they start and end."""
     values = values.cast(pa.large_binary())

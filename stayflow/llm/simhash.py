@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stayflow.llm.arrays import word_slices
 from stayflow.llm.frames import (
     DOCUMENT,
     broadcast_if_small,
@@ -35,6 +36,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _HASH_SEED = 42
+_SLICE_BYTES = 1 << 18
 _TASK_ENTRIES = 250_000
 
 
@@ -71,12 +73,15 @@ def drop_near_duplicates(
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bitwise majority of the XXH64 hashes of all word shingles, as a signed long."""
-    words = text.lower().split()
-    shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+    votes = voters = 0
+    for words in _word_runs(text, shingle_words):
+        shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    majority = votes > voters // 2
     return int.from_bytes(np.packbits(majority, bitorder="little"), "little", signed=True)
 
 
@@ -102,6 +107,17 @@ def link_fingerprints(
     return materialize(reduce(DataFrame.union, (_compare(*level, ring) for level in levels)))
 
 
+def _word_runs(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """The words a slice at a time, overlapping so that each shingle lies in exactly one run."""
+    words: list[bytes] = []
+    for start, end in word_slices(text, _SLICE_BYTES):
+        if len(words) > shingle_words:
+            yield words[:-1]
+            words = words[-shingle_words:]
+        words += text[start:end].lower().split()
+    yield words
+
+
 def _small_buckets(
     entries: DataFrame, count: int, ring: Ring, limit: int
 ) -> Iterator[tuple[DataFrame, int]]:

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from stayflow.llm import simhash
 from stayflow.llm.pigeonring import Ring
 from stayflow.llm.simhash import find_near_duplicates, link_fingerprints
-from tests.llm.corpora import bag, odd_documents, prose, table_of
+from tests.llm.corpora import bag, odd_documents, peak_bytes, prose, table_of
 
 ALL_BITS = 2**64 - 1
 
@@ -35,6 +36,19 @@ def close_pairs(nodes):
     return ((a, b) for a, b in combinations(set(nodes), 2) if ((a ^ b) & ALL_BITS).bit_count() <= 3)
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, 100])
+def test_a_fingerprint_does_not_depend_on_the_slices(monkeypatch, slice_bytes):
+    monkeypatch.setattr(simhash, "_SLICE_BYTES", slice_bytes)
+    few_words = ["  A  ", "a   b ", "a b c", "a b c     ", "a b c d", "a a a a a b"]
+    for text in [*few_words, *(text or "" for _, text in odd_documents())]:
+        assert simhash.fingerprint(text.encode()) == by_definition(text)
+
+
+def test_a_very_long_text_is_hashed_in_little_memory():
+    text = prose(random.Random(5), 10_000).encode() * 60
+    assert peak_bytes(lambda: simhash.fingerprint(text)) < 15_000_000
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_the_ring_passes_every_close_difference_and_no_other(distance):
     every = (bits for count in range(distance + 2) for bits in combinations(range(64), count))
