@@ -8,11 +8,12 @@ recognised even in words that no labelled document contains.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from stayflow.llm.arrays import flat_bytes, owners_of, run_heads
+from stayflow.llm.arrays import flat_bytes, owners_of, run_heads, word_slices
 
 FEATURE_BITS = 21
 FEATURES = 1 << FEATURE_BITS
@@ -22,6 +23,10 @@ SHAPE_ORDERS = (3, 6)
 _MIX = 0x9E3779B97F4A7C15
 _SPACE, _SYMBOL, _LOWER, _UPPER, _DIGIT = range(5)
 _ECHO = 255
+_SLICE_BYTES = 1 << 19
+
+# The hash, the shape and the text number of each token.
+Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _byte_kinds() -> np.ndarray:
@@ -42,19 +47,32 @@ _BYTE_KINDS = _byte_kinds()
 
 def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text end to end, and the offsets between texts."""
-    tokens, shapes, owners = _tokenize(*flat_bytes(texts))
-    found = [
-        *(_ngrams(tokens, owners, order) for order in TOKEN_ORDERS),
-        *(_ngrams(shapes, owners, order) for order in SHAPE_ORDERS),
-    ]
-    keys = np.sort(np.concatenate(found))
-    keys = keys[run_heads(keys)]
+    keys = np.empty(0, np.int64)
+    for hashes, shapes, owners in _token_runs(*flat_bytes(texts)):
+        found = [
+            *(_ngrams(hashes, owners, order) for order in TOKEN_ORDERS),
+            *(_ngrams(shapes, owners, order) for order in SHAPE_ORDERS),
+        ]
+        keys = np.sort(np.concatenate([keys, *found]))
+        keys = keys[run_heads(keys)]
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS)
     return (keys & (FEATURES - 1)).astype(np.int32), offsets
 
 
-def _tokenize(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the shape and the text number of each token."""
+def _token_runs(data: np.ndarray, offsets: np.ndarray) -> Iterator[Tokens]:
+    """The tokens a slice at a time, overlapping so that every n-gram lies within some run."""
+    overlap = max(*TOKEN_ORDERS, *SHAPE_ORDERS)
+    carried = [np.empty(0, dtype) for dtype in (np.uint64, np.uint64, np.int64)]
+    for start, end in word_slices(data, _SLICE_BYTES):
+        fresh = _tokenize(data[start:end], np.clip(offsets, start, end) - start)
+        hashes, shapes, owners = map(np.concatenate, zip(carried, fresh))
+        # Looking two tokens back finds a repeated word with or without a symbol between its copies.
+        shapes[2:][(hashes[2:] == hashes[:-2]) & (owners[2:] == owners[:-2])] = _ECHO
+        yield hashes, shapes, owners
+        carried = [values[-overlap:] for values in (hashes, shapes, owners)]
+
+
+def _tokenize(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     kinds = _BYTE_KINDS[data]
     cuts = np.append(run_heads(np.minimum(kinds, _LOWER)), True)
     cuts[offsets] = True
@@ -68,8 +86,6 @@ def _tokenize(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
     owners = owners_of(np.searchsorted(starts, offsets))
     shapes = (kinds[starts] * 8 + kinds[ends - 1]).astype(np.uint64)
-    # Looking two tokens back finds a repeated word with or without a symbol between its copies.
-    shapes[2:][(hashes[2:] == hashes[:-2]) & (owners[2:] == owners[:-2])] = _ECHO
     return hashes, shapes, owners
 
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stayflow.llm import jobs, nbsvm, quality
+from stayflow.llm import jobs, nbsvm, ngram_features, quality
 from stayflow.llm.ngram_features import ngram_indicators
-from tests.llm.corpora import bag, odd_documents, plan_of, prose, table_of, whole_rows
+from tests.llm.corpora import bag, odd_documents, peak_bytes, plan_of, prose, table_of, whole_rows
 
 
 def test_descent_finds_the_widest_margin():
@@ -32,6 +32,21 @@ def test_a_text_has_the_same_features_in_any_batch():
         assert ngram_indicators(pa.array([text]))[0].tolist() == own.tolist()
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 9, 200])
+def test_features_do_not_depend_on_the_slices(monkeypatch, slice_bytes):
+    rng = random.Random(3)
+    parts = ["go", "go", "Stop", "42", "!?", "é", " ", " ", " ", "\n"]
+    texts = pa.array(["".join(rng.choices(parts, k=count)) for count in (0, 1, 300, 0, 5, 80, 0)])
+    whole = ngram_indicators(texts)
+    monkeypatch.setattr(ngram_features, "_SLICE_BYTES", slice_bytes)
+    assert all(map(np.array_equal, ngram_indicators(texts), whole))
+
+
+def test_a_very_long_text_is_read_in_little_memory():
+    text = pa.array([prose(random.Random(5), 10_000) * 100])
+    assert peak_bytes(lambda: ngram_indicators(text)) < 30_000_000
+
+
 def test_held_out_accuracy_on_both_classes(spark, sample):
     scores = jobs.quality_scores(spark, sample)
     tested = scores.where("held_out").join(jobs.read_table(spark, sample, "labels"), "doc_id")
