@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,7 +61,7 @@ def running_totals(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     stays, live = valid_bookings(bookings), live_reviews(reviews)
     ids = _stack(stays.select("property_id", "booking_id"), live.select("property_id", "review_id"))
     contributions = _stack(
-        ids.dropDuplicates(),
+        thin_out_copies(ids).dropDuplicates(),
         stays.select("property_id", "total_amount"),
         live.select("property_id", "rating", "is_deleted"),
     )
@@ -72,5 +74,20 @@ def running_totals(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one copy of each row per Arrow batch, without a shuffle and without state.
+
+    A stream's ``dropDuplicates`` has no partial step of its own, so every copy of a much repeated
+    row would otherwise travel to the one task that holds its state.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -90,6 +90,22 @@ def test_a_batch_of_one_review_writes_only_what_it_changes(spark, tmp_path, targ
     assert spark.read.parquet(*stored_files() - before).count() == rows
 
 
+def test_copies_of_one_row_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
+    source = write_tables(tmp_path / "source")
+    columns = "review_id property_id rating is_deleted"
+    deliver(source, "reviews", records(columns, (300, 1, 4.0, False)) * 30_000)
+    sources = Sources(spark, source)
+    totals = performance.running_totals(sources.stream("bookings"), sources.stream("reviews"))
+    writer = totals.writeStream.format("memory").queryName("hot_totals").outputMode("update")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    counts = spark.table("hot_totals").select("review_count", "live_review_rows").collect()
+    assert counts == [(1, 30_000)]
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    (seen_ids,) = (state for state in states if state.operatorName == "dedupe")
+    assert seen_ids.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_file_with_an_old_date_is_not_skipped(spark, feed, target):
     deliver_part(feed, 0, 2)
     jobs.stream_silver_bookings(spark, feed, target)
