@@ -5,24 +5,29 @@ guests share a circle with a chance that grows with the overlap of their histori
 score is the largest share of any of the guest's circles that booked it. One more circle holds
 everybody, so that there is always something to recommend. Neither guests nor listings are compared
 in pairs, and the work is linear in the number of bookings.
+
+The joins here return many times the rows that they read, which adaptive execution cannot foresee.
+So those rows are counted beforehand and dealt out to tasks of a bounded size, and a large circle or
+a very long history is cut into shards.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.operators.joins import lookup
 from stayflow.operators.ranking import largest_first, top_k_per_group
 from stayflow.operators.running import sum_before, with_running
-from stayflow.sources.scratch import materialize
+from stayflow.sources.scratch import materialize, materialize_measured
 
 # Imaginary members who booked nothing, so that a circle of two does not look certain.
 _PRIOR_MEMBERS = 3
 _VOTES_PER_BAND = 20_000
-_FIRST_PAGE = 16
+_ROWS_PER_TASK = 1_000_000
+_PAGE_LENGTH = 16
 _PAIR = ("user_id", "property_id")
 
 
@@ -34,26 +39,37 @@ def booking_history(bookings: DataFrame, listings: DataFrame, before: date) -> D
 
 def recommend(history: DataFrame, n: int = 10, hashes: int = 8) -> DataFrame:
     """For every guest, the ``n`` best-scoring listings that they have not booked."""
-    history = materialize(history)
-    members = materialize(circles(history, hashes))
-    favourites = _ranked_favourites(history, members)
-
+    history, known = materialize_measured(history, pairs=F.count("*"))
+    members, total = materialize_measured(
+        circles(_spread(history, known["pairs"], *_PAIR), hashes),
+        seats=F.count("*"),
+        votes=F.zeroifnull(F.sum("booked")),
+        guests=F.count_if(F.isnull("circle")),
+    )
     # However many of a list's leaders the guest knows, its first n + booked hold n new ones.
-    depth = F.col("booked") + n
-    wanted = members.withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth - 1))))
-    offered = (
-        lookup(wanted, favourites, ["circle", "page"], "inner")
-        .where(F.col("position") < depth)
-        .select(*_PAIR, "score")
+    members = members.withColumn("depth", F.col("booked") + n)
+    sizes = materialize(
+        members.groupBy("circle").agg(
+            F.count("*").alias("members"), F.max("depth").alias("deepest"), _bands(F.sum("booked"))
+        )
     )
+    seats = _with_shard(members, sizes, "circle", by="user_id")
+    favourites = materialize(_ranked_favourites(history, seats, sizes, total["votes"]))
+
+    row_count = known["pairs"] + total["votes"] + n * total["seats"]
+    offered = _offers(seats, favourites, row_count).unionByName(history, allowMissingColumns=True)
+    guests = members.where(F.isnull("circle")).select("user_id", _bands(F.col("booked")))
+    offered = _with_shard(offered, guests, "user_id", by="property_id")
     unseen = (
-        offered.unionByName(history, allowMissingColumns=True)
-        .groupBy(*_PAIR)
+        _spread(offered, row_count, "user_id", "shard")
+        .groupBy(*_PAIR, "shard")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("known"))
         .where(~F.col("known"))
     )
     order = largest_first("score", "property_id")
-    best = top_k_per_group(unseen, ["user_id"], order, n, "recommendation_rank")
+    leaders = top_k_per_group(unseen, ["user_id", "shard"], order, n, "shard_rank")
+    leaders = _spread(leaders, n * total["guests"], "user_id")
+    best = top_k_per_group(leaders, ["user_id"], order, n, "recommendation_rank")
     return best.select("user_id", "recommendation_rank", "property_id", "score")
 
 
@@ -66,26 +82,74 @@ def circles(history: DataFrame, hashes: int) -> DataFrame:
     return guests.select("user_id", "booked", F.explode("in").alias("circle"))
 
 
-def _ranked_favourites(history: DataFrame, members: DataFrame) -> DataFrame:
-    """Every listing booked in a circle, with its score and its position from 0 in that circle."""
-    votes = history.join(members, "user_id").groupBy("circle", "property_id").count()
-    sizes = members.groupBy("circle").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("booked") / _VOTES_PER_BAND).alias("bands")
-    )
-    sized = materialize(lookup(votes, sizes, ["circle"]))
+def _ranked_favourites(
+    history: DataFrame, seats: DataFrame, sizes: DataFrame, vote_count: int
+) -> DataFrame:
+    """Each circle's listings as far as any member reads, with their score and position from 0."""
+    ballots = _spread(history.join(seats, "user_id"), vote_count, "circle", "shard")
+    votes = materialize(ballots.groupBy("circle", "property_id").count())
     # Most listings tie on few votes. A hash orders them, and cuts a large circle's ties into bands.
     draw = F.xxhash64("property_id") / 2.0**64 + 0.5
-    ranked = with_running(
-        sized,
+    order = (-F.col("count"), draw, "property_id")
+    in_large = with_running(
+        lookup(votes, _large(sizes), ["circle"], "inner"),
         ["circle"],
-        order=F.struct(-F.col("count"), draw, "property_id"),
+        order=F.struct(*order),
         band=F.struct(-F.col("count"), F.floor(draw * F.col("bands"))),
         position=sum_before(F.lit(1)),
     )
+    others = lookup(lookup(votes, _large(sizes), ["circle"], "anti"), sizes, ["circle"])
+    in_small = _spread(others, vote_count, "circle").withColumn(
+        "position", F.row_number().over(Window.partitionBy("circle").orderBy(*order)) - 1
+    )
     score = F.col("count") / (F.col("members") + _PRIOR_MEMBERS)
-    return ranked.withColumns({"score": score, "page": _page(F.col("position"))})
+    return (
+        in_large.unionByName(in_small)
+        .where(F.col("position") < F.col("deepest"))
+        .select("circle", "position", "property_id", score.alias("score"))
+    )
+
+
+def _offers(seats: DataFrame, favourites: DataFrame, row_count: int) -> DataFrame:
+    """Each guest with the first ``depth`` favourites of each of their circles."""
+    wanted = seats.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("depth") - 1))))
+    pages = favourites.withColumn("page", _page(F.col("position")))
+    # Every further shard of a circle gets its own copy of the pages that its members ask for.
+    asked = wanted.where(F.col("shard") > 0).select("circle", "page", "shard").distinct()
+    copies = lookup(asked, pages, ["circle", "page"], "inner")
+    pages = pages.withColumn("shard", F.lit(0)).unionByName(copies)
+    # The struct lets the null circle match.
+    circle, address = F.struct("circle").alias("circle"), ["circle", "page", "shard"]
+    readers = wanted.select(circle, "page", "shard", "user_id", "depth")
+    entries = pages.select(circle, "page", "shard", "position", "property_id", "score")
+    return (
+        _spread(readers, row_count, *address)
+        .join(_spread(entries, row_count, *address).hint("shuffle_hash"), address)
+        .where(F.col("position") < F.col("depth"))
+        .select(*_PAIR, "score")
+    )
 
 
 def _page(position: Column) -> Column:
-    """Pages of a list double in length, so even a very long history asks for few of them."""
-    return F.ceil(F.log2(F.floor(position / _FIRST_PAGE) + 1)).cast("int")
+    return F.floor(position / _PAGE_LENGTH)
+
+
+def _bands(votes: Column) -> Column:
+    return F.ceil(votes / _VOTES_PER_BAND).alias("bands")
+
+
+def _large(groups: DataFrame) -> DataFrame:
+    """The groups of several bands. Each holds so many votes that there can only be few."""
+    return F.broadcast(groups.where(F.col("bands") > 1))
+
+
+def _with_shard(rows: DataFrame, groups: DataFrame, key: str, by: str) -> DataFrame:
+    """Add ``shard``, which cuts the rows of each ``key`` into as many parts as it has bands."""
+    banded = lookup(rows, _large(groups.select(key, "bands")), [key])
+    return banded.withColumn("shard", F.zeroifnull(F.pmod(F.xxhash64(by), "bands"))).drop("bands")
+
+
+def _spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into enough tasks for a step that handles ``row_count`` rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, row_count // _ROWS_PER_TASK + 1), *keys)
