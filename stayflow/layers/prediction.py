@@ -13,7 +13,9 @@ from stayflow.layers.performance import DESCRIPTION
 from stayflow.operators.joins import lookup
 from stayflow.pricing.advice import apply_rules
 from stayflow.pricing.rules import STANDARD_RULES, PricingRules
-from stayflow.pricing.segments import SEGMENT, peer_mean, price_quartiles, with_peer_totals
+from stayflow.pricing.segments import SEGMENT, peer_mean, peer_totals, price_quartiles
+from stayflow.session import side_by_side
+from stayflow.sources.scratch import materialize
 
 
 def gold_price_prediction(
@@ -28,8 +30,12 @@ def gold_price_prediction(
         .join(properties.select("property_id", "destination_id"), "property_id")
         .where(F.col("property_type").isNotNull())
     )
-    advice = apply_rules(with_peer_totals(listings), rules)
-    return lookup(advice, price_quartiles(properties), SEGMENT).select(
+    # Spark shuffles the listings by segment unless it knows beforehand that these two are small.
+    totals, quartiles = side_by_side(
+        listings.sparkSession, materialize, [peer_totals(listings), price_quartiles(properties)]
+    )
+    advice = apply_rules(lookup(listings, totals, SEGMENT), rules)
+    return lookup(advice, quartiles, SEGMENT).select(
         *DESCRIPTION,
         "actual_price",
         "booking_count",

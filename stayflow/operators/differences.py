@@ -1,21 +1,28 @@
 """Which records differ between two versions of a table, and in which columns.
 
-A first pass cancels equal rows against each other, and leaves the keys whose rows differ. Only the
-rows of those keys are then compared column by column. Both passes group by values as well as by the
-key, so a key with very many rows is spread over tasks, and no key's rows are gathered in a list.
+A first pass cancels equal rows against each other by their fingerprints, and leaves the keys whose
+rows differ; it shuffles no values. Only keys that changed are then compared column by column, and
+a Bloom filter holds back the rows of the others before the shuffle. The few rows of an ordinary key
+meet in one place. A key with many rows is grouped by its values too, and so is spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from stayflow.operators.joins import lookup
-from stayflow.sources.scratch import materialize
+from stayflow.sources.scratch import materialize, materialize_measured
 
 _DIGEST_CHARACTERS = 64
+_FEW_ROWS = 100
+_MOST_FILTER_WORDS = 2**20
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
 
 
 def differing_records(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -25,6 +32,8 @@ def differing_records(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     ``new_rows`` and ``changed_columns``. The last is null unless the record changed, and names the
     columns whose sets of values differ, joined by commas. It is empty if rows were only repeated or
     their values recombined. A column that one side lacks counts as null there.
+
+    A record is unchanged if both sides have as many rows and the same sum of 96-bit fingerprints.
     """
     both = old.withColumn("_new", F.lit(False)).unionByName(
         new.withColumn("_new", F.lit(True)), allowMissingColumns=True
@@ -33,26 +42,97 @@ def differing_records(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     texts = (name for name, kind in both.dtypes if kind == "string" and name != key)
     both = both.withColumns({name: _shortened(F.col(name)) for name in texts})
 
-    balances = both.groupBy(key, *columns).agg(*_rows_per_side())
-    uneven = balances.where(F.col("_old_rows") != F.col("_new_rows"))
-    affected = lookup(both, materialize(uneven.select(key).distinct()), [key], "left_semi")
-
+    fingerprint = _fingerprint([both.schema[name] for name in (key, *columns)])
+    balance = F.sum(F.when(F.col("_new"), fingerprint).otherwise(-fingerprint))
+    old_rows, new_rows = F.col("_old_rows"), F.col("_new_rows")
     kind = (
-        F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("new_rows") == 0, "removed")
-        .otherwise("changed")
+        F.when(old_rows == 0, "added")
+        .when(new_rows == 0, "removed")
+        .when((old_rows != new_rows) | (F.col("_balance") != 0), "changed")
+    )
+    differs, changed = F.isnotnull("_kind"), F.col("_kind") == "changed"
+    crowded = old_rows + new_rows > _FEW_ROWS
+    records, counts = materialize_measured(
+        both.groupBy(key)
+        .agg(*_rows_per_side(), balance.alias("_balance"))
+        .select(key, kind.alias("_kind"), old_rows, new_rows)
+        .where(differs | crowded),
+        changed=F.count_if(changed),
+        crowded=F.count_if(crowded),
+    )
+
+    suspects = _possibly_among(both, records.where(changed), key, counts["changed"])
+    if counts["crowded"]:
+        # Unchanged crowds are listed too, since one may slip through the filter.
+        crowds = materialize(records.where(crowded))
+        few = lookup(suspects, crowds, [key], "anti")
+        many = lookup(suspects, crowds.where(changed), [key], "semi")
+        compared = _compare_lists(few, key, columns).union(_compare_groups(many, key, columns))
+    else:
+        compared = _compare_lists(suspects, key, columns)
+    return lookup(records.where(differs), compared, [key]).select(
+        F.col(key).alias("record_id"),
+        F.col("_kind").alias("change_kind"),
+        old_rows.alias("old_rows"),
+        new_rows.alias("new_rows"),
+        F.when(changed, F.col("_one_sided")).alias("changed_columns"),
     )
-    return _compare_columns(affected, key, columns).select(
-        "record_id",
-        kind.alias("change_kind"),
-        "old_rows",
-        "new_rows",
-        F.when(kind == "changed", F.col("one_sided")).alias("changed_columns"),
+
+
+def _fingerprint(fields: Sequence[StructField]) -> Column:
+    """96 bits of two hashes of a row, as a decimal that leaves room for sums."""
+    # Spark's hashes skip nulls, also inside nested values, so their places are hashed as well.
+    parts = []
+    for field in fields:
+        value = F.col(field.name)
+        parts += [value.isNull(), value]
+        if isinstance(field.dataType, ArrayType | StructType):
+            parts.append(value.cast("string"))
+    high, low = (F.xxhash64(F.lit(seed), *parts) for seed in range(2))
+    return high.cast("decimal(19,0)") * 2**32 + F.shiftrightunsigned(low, 32)
+
+
+def _possibly_among(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
+    """All rows whose key is in ``wanted`` and a few others, found without shuffling ``rows``.
+
+    The filter's size is bounded. Beyond some millions of keys it lets more of the others through.
+    """
+    words = min(wanted_count // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    places = (F.pmod(F.hash(key, F.lit(i)), F.lit(64)) for i in range(_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), single_bits)
+    raised = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    found = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
+    return rows.join(F.broadcast(raised), found, "semi")
+
+
+def _compare_lists(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key of few rows: the columns with a value that only one side has."""
+    row = F.struct(*columns)
+    sides = (
+        rows.repartition(key)
+        .groupBy(key)
+        .agg(
+            F.collect_list(F.when(~F.col("_new"), row)).alias("_before"),
+            F.collect_list(F.when(F.col("_new"), row)).alias("_after"),
+        )
     )
 
+    def one_sided(name: str) -> Column:
+        before, after = F.col("_before")[name], F.col("_after")[name]
+        return (before != after) & (_has_other(before, after) | _has_other(after, before))
+
+    named = (F.when(one_sided(name), name) for name in columns)
+    return sides.select(key, F.concat_ws(",", *named).alias("_one_sided"))
 
-def _compare_columns(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key: its rows on each side, and the columns with a value that only one side has."""
+
+def _has_other(values: Column, known: Column) -> Column:
+    return F.exists(values, lambda value: ~F.exists(known, lambda other: value.eqNullSafe(other)))
+
+
+def _compare_groups(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The same as ``_compare_lists`` for keys of any size, at a shuffled row per value."""
     sets = [[key], *([key, name] for name in columns)]
     grouped_by = (F.when(F.grouping(name) == 0, name) for name in columns)
     values = rows.groupingSets(sets, key, *columns).agg(
@@ -60,11 +140,7 @@ def _compare_columns(rows: DataFrame, key: str, columns: Sequence[str]) -> DataF
     )
     column, one_sided = F.col("_column"), F.least("_old_rows", "_new_rows") == 0
     named = (F.when(F.bool_or((column == name) & one_sided), name) for name in columns)
-    return values.groupBy(F.col(key).alias("record_id")).agg(
-        F.max(F.when(column == key, F.col("_old_rows"))).alias("old_rows"),
-        F.max(F.when(column == key, F.col("_new_rows"))).alias("new_rows"),
-        F.concat_ws(",", *named).alias("one_sided"),
-    )
+    return values.groupBy(key).agg(F.concat_ws(",", *named).alias("_one_sided"))
 
 
 def _rows_per_side() -> tuple[Column, Column]:

@@ -36,13 +36,17 @@ def with_peer_totals(listings: DataFrame, keys: Sequence[str] = SEGMENT) -> Data
     Listings with a null key have no peers, and get null totals. The totals are aggregated and
     joined back, because a window would move a whole segment into one task.
     """
+    return lookup(listings, peer_totals(listings, keys), keys)
+
+
+def peer_totals(listings: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
+    """One row per segment with the totals that ``with_peer_totals`` hands out."""
     members = listings.dropna(subset=list(keys))
-    totals = members.groupBy(*keys).agg(
+    return members.groupBy(*keys).agg(
         *mean_parts("price", cents(F.col("actual_price"))),
         *mean_parts("bookings", F.col("booking_count")),
         *mean_parts("rating", whole_units(F.col("avg_review_rating"), 2)),
     )
-    return lookup(listings, totals, keys)
 
 
 def segment_peer_means(peers: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ from stayflow.sources.scratch import scratch_folder
 
 _PART = "_part"
 _WHOLE_TABLE = ""
+# Unless the session names a codec. Tables are about a third smaller than with Spark's default.
+_CODEC = "zstd"
 
 
 class MissingTableError(LookupError):
@@ -171,12 +173,13 @@ class Target:
     def _write_files(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
         folder = OwnFolder(self.spark, self.path(table), "data")
         self._made[data := folder.name] = folder
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
         if partition is None:
-            rows.write.parquet(self.path(table, data))
+            rows.write.parquet(self.path(table, data), compression=codec)
             return {_WHOLE_TABLE: data}
         # Rebalancing gives few files to a small partition and still splits a large one.
         labelled = rows.withColumn(_PART, partition.cast("string")).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(self.path(table, data))
+        labelled.write.partitionBy(_PART).parquet(self.path(table, data), compression=codec)
         names = (name for name in self.folder(table, data).names() if name.startswith(f"{_PART}="))
         return {unquote(name.partition("=")[2]): f"{data}/{name}" for name in names}
 

@@ -226,3 +226,31 @@ def test_differences_count_repeats_and_tell_null_from_empty(spark):
 
     widened = old.withColumn("extra", F.when(F.col("id") == 4, True))
     assert rows_of(differing_records(old, widened, "id")) == [(4, "changed", 1, 1, "extra")]
+
+
+@pytest.mark.parametrize("repeats", [1, 150])
+def test_differences_are_the_same_for_records_of_few_and_of_many_rows(spark, repeats):
+    nan = float("nan")
+    cases = {
+        1: ([(0.0, nan), (1.0, None)], [(1.0, None), (-0.0, nan)], None),
+        2: ([(None, 1.0)], [(1.0, None)], "low,high"),
+        3: ([(0.0, 1.0), (nan, 1.0)], [(-0.0, 1.0), (nan, 2.0)], "high"),
+        4: ([(1.0, 1.0), (1.0, 1.0), (2.0, 2.0)], [(1.0, 1.0), (2.0, 2.0), (2.0, 2.0)], ""),
+        5: ([(1.0, 1.0)] * 2, [(2.0, 1.0)] * 2, "low"),
+        None: ([(1.0, 1.0), (None, 1.0)], [(1.0, 1.0)], "low"),
+    }
+    old, new = (
+        spark.createDataFrame(
+            [(key, *row) for key, case in cases.items() for row in case[side] * repeats]
+            + [(6, 1.0, float(side))],
+            "id long, low double, high double",
+        )
+        for side in (0, 1)
+    )
+    expected = [
+        (key, "changed", len(before) * repeats, len(after) * repeats, columns)
+        for key, (before, after, columns) in cases.items()
+        if columns is not None
+    ]
+    found = rows_of(differing_records(old, new, "id"))
+    assert_same_rows(found, [*expected, (6, "changed", 1, 1, "high")])

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from stayflow.changes import jobs as changes
 from stayflow.changes.history import listing_history
 from stayflow.changes.notifications import updated_listings
 from stayflow.layers import views
+from stayflow.layers.prediction import gold_price_prediction
+from stayflow.operators.differences import differing_records
 from stayflow.operators.joins import lookup
 from stayflow.pricing import jobs as pricing
 from stayflow.quality import jobs as quality
@@ -40,6 +43,17 @@ def final_plan(frame) -> str:
     return explained(frame).partition("== Initial Plan ==")[0]
 
 
+def shuffle_files(spark) -> dict[Path, int]:
+    """The size of every shuffle file that the session holds."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disks.localDirs():
+        for file in Path(folder.getPath()).rglob("shuffle_*.data"):
+            with contextlib.suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -89,6 +103,12 @@ def test_pricing_reads_bookings_and_reviews_once_and_uses_no_window(spark, sampl
     assert "Window" not in plan
 
 
+def test_price_prediction_does_not_shuffle_listings_by_segment(spark, golden):
+    sources = Sources(spark, golden)
+    plan = explained(gold_price_prediction(views.performance(sources), views.located(sources)))
+    assert not re.search("Exchange hashpartitioning.*property_type", plan)
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, sample):
     assert "TakeOrderedAndProject" in explained(reports.top_properties_by_revenue(spark, sample))
     per_group = explained(reports.top_properties_per_destination(spark, sample))
@@ -102,3 +122,18 @@ def test_lookup_splits_a_key_with_a_third_of_the_rows(spark):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         plan = final_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
     assert "skew=true" in plan
+
+
+def test_comparing_tables_shuffles_no_values_of_unchanged_records(spark):
+    row_count, width = 20_000, 20
+    values = (F.xxhash64("id", F.lit(i)).alias(f"value_{i}") for i in range(width))
+    old = spark.range(row_count).select("id", *values)
+    new = old.withColumn("value_3", F.when(F.col("id") % 100 != 0, F.col("value_3")))
+    earlier = shuffle_files(spark)
+    with settings(spark, NO_BROADCASTS):
+        differences = differing_records(old, new, "id")
+        found = sorted(differences.collect())
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
+    assert found == [(key, "changed", 1, 1, "value_3") for key in range(0, row_count, 100)]
+    value_bytes = 2 * row_count * width * 8
+    assert 0 < shuffled < value_bytes / 4

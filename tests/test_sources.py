@@ -15,7 +15,7 @@ from stayflow.sources import schemas
 from stayflow.sources.inputs import SourceError
 from stayflow.sources.scratch import discard, materialize, materialize_measured, shared_folder
 from stayflow.sources.target import MissingTableError
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, settings
 from tests.datasets import deliver, write_tables
 
 
@@ -154,3 +154,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, target, partitioned):
+    def codecs() -> set[str]:
+        target.write("numbers", spark.range(9), partition=F.col("id") % 2 if partitioned else None)
+        return {file.split(".")[-2] for file in target.read("numbers").inputFiles()}
+
+    assert codecs() == {"zstd"}
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs() == {"snappy"}
