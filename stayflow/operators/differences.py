@@ -39,10 +39,11 @@ def differing_records(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         new.withColumn("_new", F.lit(True)), allowMissingColumns=True
     )
     columns = [name for name in both.columns if name not in (key, "_new")]
-    texts = (name for name, kind in both.dtypes if kind == "string" and name != key)
-    both = both.withColumns({name: _shortened(F.col(name)) for name in texts})
+    fields = [both.schema[name] for name in (key, *columns)]
 
-    fingerprint = _fingerprint([both.schema[name] for name in (key, *columns)])
+    # As a column of its own, the fingerprint is taken at the scan and no values cross the union.
+    hashed = both.select(key, "_new", _fingerprint(fields).alias("_fingerprint"))
+    fingerprint = F.col("_fingerprint")
     balance = F.sum(F.when(F.col("_new"), fingerprint).otherwise(-fingerprint))
     old_rows, new_rows = F.col("_old_rows"), F.col("_new_rows")
     kind = (
@@ -53,7 +54,7 @@ def differing_records(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     differs, changed = F.isnotnull("_kind"), F.col("_kind") == "changed"
     crowded = old_rows + new_rows > _FEW_ROWS
     records, counts = materialize_measured(
-        both.groupBy(key)
+        hashed.groupBy(key)
         .agg(*_rows_per_side(), balance.alias("_balance"))
         .select(key, kind.alias("_kind"), old_rows, new_rows)
         .where(differs | crowded),
@@ -62,6 +63,8 @@ def differing_records(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
     suspects = _possibly_among(both, records.where(changed), key, counts["changed"])
+    texts = (name for name, dtype in both.dtypes if dtype == "string" and name != key)
+    suspects = suspects.withColumns({name: _shortened(F.col(name)) for name in texts})
     if counts["crowded"]:
         # Unchanged crowds are listed too, since one may slip through the filter.
         crowds = materialize(records.where(crowded))

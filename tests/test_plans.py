@@ -19,6 +19,7 @@ from stayflow.operators.joins import lookup
 from stayflow.pricing import jobs as pricing
 from stayflow.quality import jobs as quality
 from stayflow.reports import jobs as reports
+from stayflow.sources.scratch import materialize_measured
 from stayflow.stays import jobs as stays
 from tests.compare import settings
 
@@ -137,3 +138,21 @@ def test_comparing_tables_shuffles_no_values_of_unchanged_records(spark):
     assert found == [(key, "changed", 1, 1, "value_3") for key in range(0, row_count, 100)]
     value_bytes = 2 * row_count * width * 8
     assert 0 < shuffled < value_bytes / 4
+
+
+def test_comparing_tables_takes_fingerprints_at_the_scan(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, **metrics):
+        plans.append(explained(rows))
+        return materialize_measured(rows, **metrics)
+
+    monkeypatch.setattr("stayflow.operators.differences.materialize_measured", recording)
+    long, columns = "x" * 100, "id long, note string"
+    old = spark.createDataFrame([(1, long), (2, None), (2, None), (None, long + "a")], columns)
+    new = spark.createDataFrame([(1, long), (2, None), (2, ""), (None, long + "b")], columns)
+    found = set(differing_records(old, new, "id").collect())
+    assert found == {(2, "changed", 2, 2, "note"), (None, "changed", 1, 1, "note")}
+    above_union, _, at_scans = plans[0].partition("Union")
+    assert "xxhash64" in at_scans and "xxhash64" not in above_union
+    assert "sha2" not in plans[0]
