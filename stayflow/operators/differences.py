@@ -4,6 +4,9 @@ A first pass cancels equal rows against each other by their fingerprints, and le
 rows differ; it shuffles no values. Only keys that changed are then compared column by column, and
 a Bloom filter holds back the rows of the others before the shuffle. The few rows of an ordinary key
 meet in one place. A key with many rows is grouped by its values too, and so is spread over tasks.
+
+Added and removed records come straight from the first pass, and ordinary changed ones straight from
+the second, so neither is joined to the other.
 """
 
 from __future__ import annotations
@@ -70,15 +73,16 @@ def differing_records(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         crowds = materialize(records.where(crowded))
         few = lookup(suspects, crowds, [key], "anti")
         many = lookup(suspects, crowds.where(changed), [key], "semi")
-        compared = _compare_lists(few, key, columns).union(_compare_groups(many, key, columns))
+        large = lookup(crowds.where(changed), _compare_groups(many, key, columns), [key])
+        compared = _compare_lists(few, key, columns).unionByName(large)
     else:
         compared = _compare_lists(suspects, key, columns)
-    return lookup(records.where(differs), compared, [key]).select(
+    return compared.unionByName(records.where(~changed), allowMissingColumns=True).select(
         F.col(key).alias("record_id"),
         F.col("_kind").alias("change_kind"),
         old_rows.alias("old_rows"),
         new_rows.alias("new_rows"),
-        F.when(changed, F.col("_one_sided")).alias("changed_columns"),
+        F.col("_one_sided").alias("changed_columns"),
     )
 
 
@@ -111,7 +115,7 @@ def _possibly_among(rows: DataFrame, wanted: DataFrame, key: str, wanted_count:
 
 
 def _compare_lists(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key of few rows: the columns with a value that only one side has."""
+    """The changed keys of few rows, with the columns that have a value on only one side."""
     row = F.struct(*columns)
     sides = (
         rows.repartition(key)
@@ -127,7 +131,16 @@ def _compare_lists(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFra
         return (before != after) & (_has_other(before, after) | _has_other(after, before))
 
     named = (F.when(one_sided(name), name) for name in columns)
-    return sides.select(key, F.concat_ws(",", *named).alias("_one_sided"))
+    old_rows, new_rows = F.size("_before").cast("long"), F.size("_after").cast("long")
+    # The filter also lets a few added, removed and unchanged keys through.
+    changed = (old_rows > 0) & (new_rows > 0) & (F.sort_array("_before") != F.sort_array("_after"))
+    return sides.where(changed).select(
+        key,
+        old_rows.alias("_old_rows"),
+        new_rows.alias("_new_rows"),
+        F.lit("changed").alias("_kind"),
+        F.concat_ws(",", *named).alias("_one_sided"),
+    )
 
 
 def _has_other(values: Column, known: Column) -> Column:
@@ -135,7 +148,7 @@ def _has_other(values: Column, known: Column) -> Column:
 
 
 def _compare_groups(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The same as ``_compare_lists`` for keys of any size, at a shuffled row per value."""
+    """The columns of ``_compare_lists`` for keys of any size, at a shuffled row per value."""
     sets = [[key], *([key, name] for name in columns)]
     grouped_by = (F.when(F.grouping(name) == 0, name) for name in columns)
     values = rows.groupingSets(sets, key, *columns).agg(

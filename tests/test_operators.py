@@ -254,3 +254,28 @@ def test_differences_are_the_same_for_records_of_few_and_of_many_rows(spark, rep
     ]
     found = rows_of(differing_records(old, new, "id"))
     assert_same_rows(found, [*expected, (6, "changed", 1, 1, "high")])
+
+
+@pytest.mark.parametrize("repeats", [1, 150])
+def test_differences_are_exact_when_the_filter_lets_every_key_through(spark, monkeypatch, repeats):
+    monkeypatch.setattr("stayflow.operators.differences._MOST_FILTER_WORDS", 1)
+    nan = float("nan")
+    cases = {
+        -1: ([(None, 0.0), ("", nan), ("", None)], [("", None), ("", nan), (None, -0.0)], None),
+        -2: ([("a", 1.0)] * repeats, [("a", 1.0)] * repeats, None),
+        -3: ([], [(None, None)] * repeats, ("added", 0, repeats, None)),
+        -4: ([(None, None)] * repeats, [], ("removed", repeats, 0, None)),
+        -5: ([(None, None)], [(None, None)] * 2 * repeats, ("changed", 1, 2 * repeats, "")),
+        None: ([], [("a", 1.0)], ("added", 0, 1, None)),
+        **{key: ([("a", 1.0)], [(None, 1.0)], ("changed", 1, 1, "note")) for key in range(500)},
+    }
+    old, new = (
+        spark.createDataFrame(
+            [(key, *row) for key, case in cases.items() for row in case[side]],
+            "id long, note string, amount double",
+        )
+        for side in (0, 1)
+    )
+    expected = [(key, *found) for key, (_, _, found) in cases.items() if found]
+    assert_same_rows(rows_of(differing_records(old, new, "id")), expected)
+    assert differing_records(old.limit(0), new.limit(0), "id").isEmpty()

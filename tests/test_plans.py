@@ -156,3 +156,12 @@ def test_comparing_tables_takes_fingerprints_at_the_scan(spark, monkeypatch):
     above_union, _, at_scans = plans[0].partition("Union")
     assert "xxhash64" in at_scans and "xxhash64" not in above_union
     assert "sha2" not in plans[0]
+
+
+def test_comparing_tables_does_not_join_its_two_passes(spark):
+    old = spark.range(100).select("id", F.lit(0).alias("value"))
+    new = spark.range(1, 101).select("id", (F.col("id") == 50).cast("int").alias("value"))
+    with settings(spark, NO_BROADCASTS):
+        plan = final_plan(differing_records(old, new, "id"))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
