source_column_profile: count distinct values as narrow rows

Symptom: Profiling large sources filled each task's memory and spilled to disk.
Evidence: With one count_distinct per column, Spark held every distinct value with a slot for every other column and every other figure. A task peaked at 235 MB on 0.11 GB; on a ten times larger copy, run locally with the same splits and heap per core, it peaked at 487 MB and 133 MB spilled.
Fix: Count (column, value) rows with one slot per data type, still in a single scan, and derive rows, nulls, blanks and lengths from those counts.
Effect: at 1 GB of input CPU 1042 -> 501 s, shuffle 1.62 -> 2.04 GB, spill 1.66 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 919 -> 872 MB; at 6 GB of input CPU 5076 -> 3774 s, shuffle 8.40 -> 7.91 GB, spill 10.91 -> 7.08 GB, read 6.65 -> 6.65 GB, longest task 64 -> 46 s, peak JVM execution memory of a task 2080 -> 940 MB; with hot keys, at 1 GB of input CPU 934 -> 646 s, shuffle 1.59 -> 1.99 GB, spill 1.63 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 919 -> 839 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,17 @@ from stayflow.operators.quantiles import exact_quantiles
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls and exact distinct values, and for text the blanks and the longest.
 
-    The table is read once. Distinct values are spread over the cluster by column and value.
+    The table is read once. Distinct values are spread over the cluster by column and value, and
+    all figures follow from their counts. Several ``count_distinct`` in one aggregation would hold
+    each value with a slot for every other column and every other figure.
     """
-    profiles = (_profile(name, kind == "string") for name, kind in table.dtypes)
-    return table.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    slots = {kind: f"_value_{position}" for position, (_, kind) in enumerate(table.dtypes)}
+    counted = _value_counts(table, slots)
+    profiles = (
+        _profile(position, name, slots[kind], kind == "string")
+        for position, (name, kind) in enumerate(table.dtypes)
+    )
+    return counted.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
@@ -105,15 +112,34 @@ def _daily_delays(
     )
 
 
-def _profile(name: str, is_text: bool) -> Column:
-    value = F.col(name)
-    blanks = F.count_if(F.trim(value) == "") if is_text else F.lit(None)
+def _value_counts(table: DataFrame, slots: Mapping[str, str]) -> DataFrame:
+    """The ``_copies`` of each value of each ``_column``. A value stands in the slot of its type."""
+
+    def cell(position: int, name: str, kind: str) -> Column:
+        values = {slot: F.lit(None) for slot in slots.values()} | {slots[kind]: F.col(name)}
+        named = (value.alias(slot) for slot, value in values.items())
+        return F.struct(F.lit(position).alias("_column"), *named)
+
+    row = (cell(position, name, kind) for position, (name, kind) in enumerate(table.dtypes))
+    cells = table.select(F.inline(F.array(*row)))
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("_copies"))
+
+
+def _profile(position: int, name: str, slot: str, is_text: bool) -> Column:
+    """Aggregate: the figures of one column, from ``_value_counts``."""
+    in_column = F.col("_column") == position
+    value = F.when(in_column, F.col(slot))
+    blanks = _rows_where(F.trim(value) == "") if is_text else F.lit(None)
     longest = F.max(F.length(value)) if is_text else F.lit(None)
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(value)).alias("null_count"),
-        F.count_distinct(value).alias("distinct_count"),
+        _rows_where(in_column).alias("row_count"),
+        _rows_where(in_column & F.isnull(slot)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
         blanks.cast("bigint").alias("blank_count"),
         longest.cast("int").alias("max_length"),
     )
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))

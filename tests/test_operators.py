@@ -18,6 +18,7 @@ from stayflow.operators.nearest import nearest_neighbours
 from stayflow.operators.proximity import proximity_links
 from stayflow.operators.quantiles import exact_quantiles
 from stayflow.operators.running import max_before, min_after, sum_before, sum_overall, with_running
+from stayflow.quality.audits import column_profile
 from tests.compare import assert_same_rows, rows_of
 
 DEGREES_PER_METRE = 1 / 111_194.93
@@ -279,3 +280,30 @@ def test_differences_are_exact_when_the_filter_lets_every_key_through(spark, mon
     expected = [(key, *found) for key, (_, _, found) in cases.items() if found]
     assert_same_rows(rows_of(differing_records(old, new, "id")), expected)
     assert differing_records(old.limit(0), new.limit(0), "id").isEmpty()
+
+
+def test_a_profile_counts_repeats_nulls_and_lookalike_values_per_column(spark):
+    nan, large = float("nan"), 2**62
+    table = spark.createDataFrame(
+        [
+            (large, large, 0.0, "", None),
+            (large, large, -0.0, "", None),
+            (large + 1, large, nan, "  ", None),
+            (None, large, nan, "\t", None),
+            (None, None, None, None, None),
+            (1, None, 1.0, "éé", None),
+            (1, None, 1.0, "éé", None),
+        ],
+        "id long, other long, amount double, note string, unused string",
+    )
+    assert rows_of(column_profile(table)) == [
+        ("id", 7, 2, 3, None, None),
+        ("other", 7, 3, 1, None, None),
+        ("amount", 7, 1, 3, None, None),
+        ("note", 7, 1, 5, 3, 4),
+        ("unused", 7, 7, 0, 0, None),
+    ]
+    assert rows_of(column_profile(table.select("id", "note").limit(0))) == [
+        ("id", 0, 0, 0, None, None),
+        ("note", 0, 0, 0, 0, None),
+    ]

@@ -18,6 +18,7 @@ from stayflow.operators.differences import differing_records
 from stayflow.operators.joins import lookup
 from stayflow.pricing import jobs as pricing
 from stayflow.quality import jobs as quality
+from stayflow.quality.audits import column_profile
 from stayflow.reports import jobs as reports
 from stayflow.sources.scratch import materialize_measured
 from stayflow.stays import jobs as stays
@@ -165,3 +166,12 @@ def test_comparing_tables_does_not_join_its_two_passes(spark):
         plan = final_plan(differing_records(old, new, "id"))
     assert "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_profile_holds_each_distinct_value_in_a_narrow_row(spark):
+    numbers = ((F.col("id") + i).alias(f"number_{i}") for i in range(10))
+    texts = (F.hex(F.col("id") + i).alias(f"text_{i}") for i in range(10))
+    plan = explained(column_profile(spark.range(100).select(*numbers, *texts)))
+    keys, functions = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions=\[(.*?)\]", plan)[-1]
+    assert len(keys.split(", ")) == 3 and functions == "partial_count(1)"
+    assert plan.count("Range (") == 1
